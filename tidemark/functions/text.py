@@ -8,15 +8,23 @@ Python worker.
 
 from __future__ import annotations
 
-from functools import lru_cache
+import sys
+from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions import porter
 from tidemark.functions.porter import stem
 
+# Ship the stemmer with the UDF itself, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(porter)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Split points: the six ASCII white-space characters (space, tab, line feed,
 # vertical tab, form feed, carriage return), as in Java's ``\s``.
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
@@ -58,16 +66,21 @@ def without_stop_words(words: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     return F.filter(words, lambda t: ~t.isin(listed))
 
 
-@lru_cache(maxsize=1 << 20)
-def _cached_stem(word: str) -> str:
-    return stem(word)
+def _stem_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # One cache per task: every distinct word is stemmed once per partition.
+    cache: dict[str, str] = {}
 
+    def one(word: str) -> str:
+        s = cache.get(word)
+        if s is None:
+            s = cache[word] = stem(word)
+        return s
 
-def _stem_series(batch: pd.Series) -> pd.Series:
-    return batch.map(lambda ws: None if ws is None else [_cached_stem(w) for w in ws])
+    for batch in batches:
+        yield batch.map(lambda ws: None if ws is None else [one(w) for w in ws])
 
 
-stem_words = F.pandas_udf(_stem_series, T.ArrayType(T.StringType()))
+stem_words = F.pandas_udf(_stem_batches, T.ArrayType(T.StringType()))
 stem_words.__doc__ = "Porter-stem every word of an array<string> column (Arrow batches)."
 
 
