@@ -15,10 +15,16 @@ DIGITS = r"^[0-9]+$"
 INTEGER = r"^-?[0-9]+$"
 
 
-def finite_double(text: Column) -> Column:
-    """Nearest double of a decimal-number text; null unless finite."""
-    d = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+def number_or_null(text: Column) -> Column:
+    """Nearest double of a decimal-number text, else null (may be infinite
+    when the text overflows; see ``is_finite``)."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
+def is_finite(value: Column | str) -> Column:
+    """True for a non-null, finite double."""
+    v = F.col(value) if isinstance(value, str) else value
+    return v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
 
 
 def epoch_seconds_timestamp(text: Column) -> Column:

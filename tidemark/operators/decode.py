@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.fields import (
     epoch_millis_timestamp,
     epoch_seconds_timestamp,
-    finite_double,
     integer_or_null,
+    is_finite,
+    number_or_null,
 )
 from tidemark.schemas import (
     CORRUPT,
@@ -39,57 +40,77 @@ def _utf8_text(value: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", value), value.cast("string"))
 
 
-def _is_object(text_ok: Column, parsed: Column, corrupt: Column) -> Column:
-    """Valid UTF-8 text that parsed as one JSON object."""
-    return text_ok & parsed.isNotNull() & corrupt.isNull()
+def _parsed(feed: DataFrame, schema, renamed: str | None = None) -> DataFrame:
+    """Feed columns plus ``_m`` (the parsed message) and ``_obj`` (the payload
+    is UTF-8 text of one JSON object).  The parse is its own projection, so
+    every field below reads it once instead of re-parsing."""
+    text = _utf8_text(F.col("value"))
+    msg = F.from_json(text, schema, _JSON_OPTIONS)
+    if renamed:
+        msg = msg.cast(renamed)
+    corrupt = "corrupt" if renamed else CORRUPT
+    parsed = feed.select(*feed.columns, text.isNotNull().alias("_utf8"), msg.alias("_m"))
+    return parsed.withColumn(
+        "_obj", F.col("_utf8") & F.col("_m").isNotNull() & F.col(f"_m.{corrupt}").isNull()
+    )
+
+
+def _typed(parsed: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Convert message fields once, behind a one-row ``explode``.
+
+    Validity filters are written on the converted columns; without the
+    generator, Spark would push such a filter below the parse and substitute
+    the parse into every field reference of the condition.
+    """
+    return parsed.select(*keep, F.explode(F.array(F.struct(*fields))).alias("_t")).select(*keep, "_t.*")
+
+
+PRICES = ["ask_price", "ask_qty", "bid_price", "bid_qty"]
 
 
 def parse_quotes(feed: DataFrame) -> DataFrame:
     """Feed rows with typed quote fields and a ``reason`` column."""
-    text = _utf8_text(F.col("value"))
-    msg = F.from_json(text, QUOTE_MESSAGE, _JSON_OPTIONS).cast(QUOTE_MESSAGE_RENAMED)
-    df = feed.withColumn("_msg", msg).withColumn("_text_ok", text.isNotNull())
-    m = F.col("_msg")
-    prices = {c: finite_double(m[c]) for c in ["ask_price", "ask_qty", "bid_price", "bid_qty"]}
-    ts = epoch_seconds_timestamp(m["timestamp"])
-    any_bad_price = None
-    for p in prices.values():
-        any_bad_price = p.isNull() if any_bad_price is None else (any_bad_price | p.isNull())
-    reason = (
-        F.when(~_is_object(F.col("_text_ok"), m, m["corrupt"]), "not_json")
-        .when(m["symbol"].isNull(), "no_symbol")
-        .when(any_bad_price, "bad_price")
-        .when(ts.isNull(), "no_time")
+    typed = _typed(
+        _parsed(feed, QUOTE_MESSAGE, QUOTE_MESSAGE_RENAMED),
+        feed.columns,
+        [
+            F.col("_obj"),
+            F.col("_m.symbol").alias("symbol"),
+            *[number_or_null(F.col(f"_m.{c}")).alias(c) for c in PRICES],
+            epoch_seconds_timestamp(F.col("_m.timestamp")).alias("ts"),
+        ],
     )
-    return df.select(
-        *feed.columns,
-        m["symbol"].alias("symbol"),
-        *[v.alias(k) for k, v in prices.items()],
-        ts.alias("ts"),
-        reason.alias("reason"),
+    prices_ok = F.lit(True)
+    for c in PRICES:
+        prices_ok = prices_ok & is_finite(c)
+    reason = (
+        F.when(~F.col("_obj"), "not_json")
+        .when(F.col("symbol").isNull(), "no_symbol")
+        .when(~prices_ok, "bad_price")
+        .when(F.col("ts").isNull(), "no_time")
     )
+    return typed.select(*feed.columns, "symbol", *PRICES, "ts", reason.alias("reason"))
 
 
 def parse_posts(feed: DataFrame) -> DataFrame:
     """Feed rows with typed post fields and a ``reason`` column."""
-    text = _utf8_text(F.col("value"))
-    msg = F.from_json(text, POST_MESSAGE, _JSON_OPTIONS)
-    df = feed.withColumn("_msg", msg).withColumn("_text_ok", text.isNotNull())
-    m = F.col("_msg")
-    ts = epoch_millis_timestamp(m["timestamp_ms"])
-    reason = (
-        F.when(~_is_object(F.col("_text_ok"), m, m[CORRUPT]), "not_json")
-        .when(m["text"].isNull(), "no_text")
-        .when(ts.isNull(), "bad_time")
+    typed = _typed(
+        _parsed(feed, POST_MESSAGE),
+        feed.columns,
+        [
+            F.col("_obj"),
+            integer_or_null(F.col("_m.id")).alias("source_id"),
+            epoch_millis_timestamp(F.col("_m.timestamp_ms")).alias("ts"),
+            epoch_seconds_timestamp(F.col("_m.receivedat")).alias("received_at"),
+            F.col("_m.text").alias("text"),
+        ],
     )
-    return df.select(
-        *feed.columns,
-        integer_or_null(m["id"]).alias("source_id"),
-        ts.alias("ts"),
-        epoch_seconds_timestamp(m["receivedat"]).alias("received_at"),
-        m["text"].alias("text"),
-        reason.alias("reason"),
+    reason = (
+        F.when(~F.col("_obj"), "not_json")
+        .when(F.col("text").isNull(), "no_text")
+        .when(F.col("ts").isNull(), "bad_time")
     )
+    return typed.select(*feed.columns, "source_id", "ts", "received_at", "text", reason.alias("reason"))
 
 
 QUOTE_COLUMNS = ["feed_part", "feed_offset", "ts", "symbol", "ask_price", "ask_qty", "bid_price", "bid_qty"]
@@ -98,10 +119,15 @@ REJECT_COLUMNS = ["feed_part", "feed_offset", "reason", "value"]
 
 
 def valid_rows(parsed: DataFrame, columns: list[str], distinct: bool = True) -> DataFrame:
-    """Valid decoded rows, one per feed record when ``distinct``."""
-    good = parsed.filter(F.col("reason").isNull()).select("topic", *columns)
+    """Valid decoded rows, one per feed record when ``distinct``.
+
+    Copies of a record carry the same payload, so they decode to equal rows and
+    a hash ``distinct`` (partial aggregation before the shuffle) removes them.
+    """
+    keep = list(dict.fromkeys(["topic", *columns]))
+    good = parsed.filter(F.col("reason").isNull()).select(*keep)
     if distinct:
-        good = good.dropDuplicates(FEED_KEY)
+        good = good.distinct()
     return good.select(*columns)
 
 
@@ -109,7 +135,7 @@ def rejected_rows(parsed: DataFrame, distinct: bool = True) -> DataFrame:
     """Invalid records with their first failing reason and the raw payload."""
     bad = parsed.filter(F.col("reason").isNotNull()).select("topic", *REJECT_COLUMNS)
     if distinct:
-        bad = bad.dropDuplicates(FEED_KEY)
+        bad = bad.distinct()
     return bad.select(*REJECT_COLUMNS)
 
 
@@ -123,7 +149,7 @@ def reject_summary(*parsed_feeds: DataFrame) -> DataFrame:
     for p in parsed_feeds:
         k = p.select(*FEED_KEY, "reason")
         keyed = k if keyed is None else keyed.unionByName(k)
-    counts = keyed.dropDuplicates(FEED_KEY).groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    counts = keyed.distinct().groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("rejects"))
     per_topic = Window.partitionBy("topic")
     return (
         counts.withColumn("records", F.sum("rejects").over(per_topic))

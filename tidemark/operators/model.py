@@ -76,7 +76,23 @@ def fit_classifier(df: DataFrame, max_iter: int = 1000, features: str = "feature
     lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0,
                             standardization=True, fitIntercept=True,
                             featuresCol=features, labelCol=label)
-    return lr.fit(df.withColumn(label, F.col(label).cast("double")))
+    return lr.fit(sized_for_iterations(df.withColumn(label, F.col(label).cast("double"))))
+
+
+ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_iterations(df: DataFrame) -> DataFrame:
+    """Cached input with about ``ROWS_PER_PARTITION`` rows per partition.
+
+    Each solver iteration is one Spark job over every partition, so a small
+    training set in many partitions pays task overhead hundreds of times;
+    a large one keeps (at least) its current parallelism.
+    """
+    n = df.count()
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, min(current, -(-n // ROWS_PER_PARTITION)))
+    return df.coalesce(wanted) if wanted < current else df
 
 
 def classifier_terms(model: LogisticRegressionModel, spark: SparkSession) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS
-from tidemark.schemas import FEED, FEED_KEY
+from tidemark.schemas import FEED
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -39,10 +39,11 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = N
 def compact_feed(feed: DataFrame) -> DataFrame:
     """One row per feed record: replayed copies dropped, retries kept.
 
-    ``dropDuplicates`` aggregates partially before the shuffle, so a record
+    Copies of a record are equal in every column, so a hash ``distinct``
+    removes them; it aggregates partially before the shuffle, so a record
     replayed many times collapses map-side instead of loading one task.
     """
-    return feed.dropDuplicates(FEED_KEY)
+    return feed.distinct()
 
 
 def _epoch_seconds_number(ts_col: str):
