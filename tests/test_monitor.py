@@ -53,3 +53,31 @@ def test_hard_auc(spark):
     assert hard_auc(const).first()["auc"] == 0.5
     one_class = spark.createDataFrame([(1, True)], "label int, prediction boolean")
     assert hard_auc(one_class).first()["auc"] is None
+
+
+def test_quote_feed_lag_against_brute_force(spark):
+    import json
+
+    from tests.conftest import data_dir
+    from tidemark.plans.monitor import quote_feed_lag
+
+    d = data_dir("odd")
+    seen = {}
+    for r in spark.read.parquet(f"{d}/quote_feed.parquet").collect():
+        try:
+            m = json.loads(bytes(r["value"]).decode("utf-8"))
+            ts = float(m["timestamp"])
+            prices = [float(m[k]) for k in ("a", "A", "b", "B")]
+            assert isinstance(m["s"], str) and all(abs(p) < float("inf") for p in prices)
+        except Exception:
+            continue
+        seen[(r["topic"], r["feed_part"], r["feed_offset"])] = (ts, r["sent_at"].replace(tzinfo=None).timestamp()
+                                                                 if r["sent_at"].tzinfo else r["sent_at"].timestamp())
+    want = {}
+    for ts, sent in seen.values():
+        minute = int(ts // 60) * 60
+        want.setdefault(minute, []).append(sent - ts)
+    got = {int(r["minute"].timestamp()): (r["messages"], r["max_lag_s"]) for r in quote_feed_lag(spark, d).collect()}
+    assert set(got) == set(want)
+    for m, lags in want.items():
+        assert got[m][0] == len(lags) and abs(got[m][1] - max(lags)) < 1e-3

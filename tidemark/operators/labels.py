@@ -1,6 +1,6 @@
 """Label posts with the trend of the minute they were published in.
 
-The reference condition ``trend.ts <= post.ts < trend.ts + 1 minute`` is a
+The defining condition ``trend.ts <= post.ts < trend.ts + 1 minute`` is a
 range join; because trend rows start on whole minutes and are unique, it is
 the same as the equi-join ``bucket_start(post.ts) = trend.ts``, which Spark
 runs as a hash join instead of a nested loop.

@@ -147,3 +147,22 @@ SELECT n AS posts, (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS au
 
 
 STORED_PREDICTION_AUC_SQL = _stored_auc_sql()
+
+
+def quote_feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute of receipt, how long valid quote messages took from receipt at
+    the feed client (their ``timestamp``) to entering the feed (``sent_at``):
+    the upstream part of the delay that the processing-delay series leaves out.
+    Each feed record counts once."""
+    from tidemark.functions.time import bucket_start, seconds_between
+    from tidemark.operators.decode import parse_quotes, valid_rows
+    from tidemark.plans.common import feed
+
+    rows = valid_rows(parse_quotes(feed(spark, tables_dir, "quote_feed")),
+                      ["feed_part", "feed_offset", "ts", "sent_at"])
+    lag = seconds_between("sent_at", "ts")
+    return (
+        rows.groupBy(bucket_start("ts").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.avg(lag).alias("mean_lag_s"), F.max(lag).alias("max_lag_s"))
+        .orderBy("minute")
+    )

@@ -17,7 +17,7 @@ from tidemark.sources.tables import append_table, create_table, read_table
 
 TREND_COLUMNS = ["ts", "avg_ask", "is_up"]
 
-# Shared SQL pieces for the reference queries below (DuckDB).
+# Shared pieces of the DuckDB statements that state these jobs' results.
 _MINUTE = "to_timestamp((epoch_us(ts) // 60000000) * 60)"
 _UNITS = "CAST(round(CAST(ask_price AS DECIMAL(38,18)), 8) * 100000000 AS HUGEINT)"
 
