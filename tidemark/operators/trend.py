@@ -70,20 +70,23 @@ def next_bucket_trend(buckets: DataFrame, width: str = "1 minute",
     """Trend rows from bucket averages: each bucket against the one right after.
 
     Each bucket row also stands in as the "next" half of the bucket before it,
-    and one small aggregation pairs them; buckets without both halves drop out.
+    and one small aggregation pairs them (no self-join, one scan); buckets
+    without both halves drop out.
     """
     keys = ["ts", *by]
-    own = buckets.select(
-        *keys, "avg_ask", F.col("quotes").alias("n"), "units",
-        F.lit(None).cast("long").alias("next_n"), F.lit(None).cast("decimal(38,0)").alias("next_units"),
+    null_long = F.lit(None).cast("long")
+    null_units = F.lit(None).cast("decimal(38,0)")
+    halves = F.array(
+        F.struct(F.col("ts").alias("ts"), F.col("avg_ask"), F.col("quotes").alias("n"), F.col("units"),
+                 null_long.alias("next_n"), null_units.alias("next_units")),
+        F.struct(shift("ts", width, -1).alias("ts"), F.lit(None).cast("double").alias("avg_ask"),
+                 null_long.alias("n"), null_units.alias("units"),
+                 F.col("quotes").alias("next_n"), F.col("units").alias("next_units")),
     )
-    nxt = buckets.select(
-        shift("ts", width, -1).alias("ts"), *by,
-        F.lit(None).cast("double").alias("avg_ask"), F.lit(None).cast("long").alias("n"),
-        F.lit(None).cast("decimal(38,0)").alias("units"),
-        F.col("quotes").alias("next_n"), F.col("units").alias("next_units"),
-    )
-    paired = own.unionByName(nxt).groupBy(*keys).agg(
+    # One pass over the buckets: each stands for itself and, shifted back one
+    # width, for the "next" half of the bucket before it.
+    both = buckets.select(*by, F.explode(halves).alias("_h")).select(*by, "_h.*")
+    paired = both.groupBy(*keys).agg(
         F.max("avg_ask").alias("avg_ask"), F.max("n").alias("n"), F.max("units").alias("units"),
         F.max("next_n").alias("next_n"), F.max("next_units").alias("next_units"),
     )

@@ -39,3 +39,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings these jobs are planned for on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones at run time; ``shuffle_partitions`` should give roughly 128-256 MB per
+    partition at the largest shuffle (about 2,000 for 500 GB of shuffled rows).
+    Streaming state lives in RocksDB so replay-dedup state can exceed memory.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
