@@ -49,6 +49,33 @@ def rows_of_sql(con, sql: str, digits: int = 6):
     return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def _split(row):
+    key = tuple(v if not isinstance(v, float) else None for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
+
+
+def same_rows(a, b, rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
+    """Equal as multisets, floats compared with a tolerance."""
+    if len(a) != len(b):
+        return False
+    groups_a, groups_b = {}, {}
+    for rows, groups in ((a, groups_a), (b, groups_b)):
+        for r in rows:
+            k, f = _split(r)
+            groups.setdefault(repr(k), []).append(f)
+    if groups_a.keys() != groups_b.keys():
+        return False
+    for k, fa in groups_a.items():
+        fb = groups_b[k]
+        if len(fa) != len(fb):
+            return False
+        for x, y in zip(sorted(fa), sorted(fb)):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=abs_tol) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def diff(spark_rows, sql_rows, limit: int = 5) -> str:
     a, b = set(spark_rows), set(sql_rows)
     only_a = sorted(a - b, key=repr)[:limit]

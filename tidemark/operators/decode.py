@@ -33,7 +33,15 @@ from tidemark.schemas import (
     QUOTE_MESSAGE_RENAMED,
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Strict JSON: no single quotes, no bare NaN/Infinity tokens.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+# The parser stops after the first value, so an object must also end the text.
+_ENDS_OBJECT = r"\}[ \t\n\r]*$"
 
 
 def _utf8_text(value: Column) -> Column:
@@ -49,7 +57,8 @@ def _parsed(feed: DataFrame, schema, renamed: str | None = None) -> DataFrame:
     if renamed:
         msg = msg.cast(renamed)
     corrupt = "corrupt" if renamed else CORRUPT
-    parsed = feed.select(*feed.columns, text.isNotNull().alias("_utf8"), msg.alias("_m"))
+    whole = text.isNotNull() & text.rlike(_ENDS_OBJECT)
+    parsed = feed.select(*feed.columns, F.coalesce(whole, F.lit(False)).alias("_utf8"), msg.alias("_m"))
     return parsed.withColumn(
         "_obj", F.col("_utf8") & F.col("_m").isNotNull() & F.col(f"_m.{corrupt}").isNull()
     )

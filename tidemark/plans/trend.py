@@ -242,3 +242,64 @@ def label_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = table(spark, tables_dir, "trend").select(*TREND_COLUMNS)
     trend = cut_lineage(stored.unionByName(caught_up_rows(spark, tables_dir)))
     return _label(posts, trend, keep=("feed_part", "feed_offset", "ts", "text"))
+
+
+def _catch_up_sql() -> str:
+    from tidemark.plans.ingest import DECODE_QUOTE_FEED_SQL
+
+    source = (
+        "SELECT ts, symbol, ask_price FROM quotes UNION ALL "
+        f"SELECT ts, symbol, ask_price FROM ({DECODE_QUOTE_FEED_SQL})"
+    )
+    return _trend_sql(
+        f"SELECT * FROM ({source}) WHERE rtrim(symbol, ' ') = 'ZOLUSDX' AND "
+        "((SELECT max(ts) FROM trend) IS NULL OR ts >= (SELECT max(ts) FROM trend) + INTERVAL 1 MINUTE)"
+    )
+
+
+CATCH_UP_TREND_SQL = _catch_up_sql()
+
+
+def _label_feed_sql() -> str:
+    from tidemark.plans.ingest import DECODE_POST_FEED_SQL
+
+    return f"""
+SELECT p.feed_part, p.feed_offset, p.ts, p.text, CAST(t.is_up AS INTEGER) AS label
+FROM ({DECODE_POST_FEED_SQL}) p
+JOIN (SELECT ts, is_up FROM trend UNION ALL SELECT ts, is_up FROM ({CATCH_UP_TREND_SQL})) t
+  ON t.ts <= p.ts AND p.ts < t.ts + INTERVAL 1 MINUTE
+"""
+
+
+LABEL_FEED_POSTS_SQL = _label_feed_sql()
+
+REPLAY_TREND_TIMER_SQL = f"""
+WITH mark AS (SELECT max(ts) AS mk FROM trend),
+q AS (
+  SELECT ts, ask_price, coalesce(processed_at, ts) AS vis, {_MINUTE} AS m, {_UNITS} AS u
+  FROM quotes, mark
+  WHERE rtrim(symbol, ' ') = 'ZOLUSDX' AND (mk IS NULL OR ts >= mk + INTERVAL 1 MINUTE)
+),
+seen AS (SELECT m, min(vis) AS first_vis FROM q GROUP BY m),
+cand AS (
+  SELECT a.m, greatest(a.m + INTERVAL 2 MINUTE,
+         to_timestamp((epoch_us(greatest(a.first_vis, b.first_vis)) // 60000000) * 60) + INTERVAL 1 MINUTE) AS tick
+  FROM seen a JOIN seen b ON b.m = a.m + INTERVAL 1 MINUTE
+),
+last_tick AS (SELECT to_timestamp((epoch_us(max(vis)) // 60000000) * 60) + INTERVAL 1 MINUTE AS lt FROM q),
+ticks AS (
+  SELECT m, tick, min(tick) OVER (ORDER BY m ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+  FROM cand, last_tick WHERE tick <= lt
+),
+written AS (SELECT m, tick FROM ticks WHERE later IS NULL OR tick <= later),
+agg AS (
+  SELECT w.m,
+    avg(q.ask_price) FILTER (WHERE q.m = w.m) AS avg_ask,
+    count(*) FILTER (WHERE q.m = w.m) AS n, sum(q.u) FILTER (WHERE q.m = w.m) AS u,
+    count(*) FILTER (WHERE q.m = w.m + INTERVAL 1 MINUTE) AS next_n,
+    sum(q.u) FILTER (WHERE q.m = w.m + INTERVAL 1 MINUTE) AS next_u
+  FROM written w JOIN q ON (q.m = w.m OR q.m = w.m + INTERVAL 1 MINUTE) AND q.vis < w.tick
+  GROUP BY w.m
+)
+SELECT m AS ts, avg_ask, (next_u * n >= u * next_n) AS is_up FROM agg WHERE n > 0 AND next_n > 0
+"""
