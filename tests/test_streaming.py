@@ -102,3 +102,31 @@ def test_stream_trend_equals_batch_on_closed_windows(spark, scratch_dir):
     batch = D.valid_rows(D.parse_quotes(spark.read.parquet(f"{feed_dir}/*")), D.QUOTE_COLUMNS)
     want = {r["ts"]: r["is_up"] for r in minute_trend(symbol_rows(batch, "ZOLUSDX")).collect()}
     assert got and all(want[k] == v for k, v in got.items())
+
+
+def test_ingest_with_restarts_equals_batch_decode(spark, scratch_dir):
+    """Land the odd quote feed in three files, ingest after each, and compare
+    the final table with batch decoding of the whole feed."""
+    d = f"{__import__('os').environ['TEST_DATA_DIR']}/odd"
+    feed = spark.read.parquet(f"{d}/quote_feed.parquet")
+    feed_dir, work = f"{scratch_dir}/feed", f"{scratch_dir}/work"
+    bounds = feed.selectExpr("percentile_approx(feed_offset, array(0.33, 0.66))").first()[0]
+    pieces = [feed.filter(F.col("feed_offset") < bounds[0]),
+              feed.filter((F.col("feed_offset") >= bounds[0]) & (F.col("feed_offset") < bounds[1])),
+              feed.filter(F.col("feed_offset") >= bounds[1]).unionByName(feed.limit(50))]  # replays
+    ckpt = f"{work}/ckpt"
+    floor = S.id_floor(spark, ckpt, None, "quote_id", 1)
+    for i, piece in enumerate(pieces):
+        piece.coalesce(1).write.parquet(f"{feed_dir}/part{i}")
+        S.ingest_quotes(read_feed_stream(spark, f"{feed_dir}/*"), f"{work}/quotes", f"{work}/rejects",
+                        ckpt, floor).awaitTermination()
+    got = read_table(spark, f"{work}/quotes")
+    cols = ["ts", "symbol", "ask_price", "ask_qty", "bid_price", "bid_qty"]
+    want = D.valid_rows(D.parse_quotes(feed), D.QUOTE_COLUMNS).select(*cols)
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want).count() == 0
+    assert got.select("quote_id").distinct().count() == got.count()
+    bad = D.rejected_rows(D.parse_quotes(feed))
+    assert read_table(spark, f"{work}/rejects").select("feed_part", "feed_offset", "reason") \
+        .exceptAll(bad.select("feed_part", "feed_offset", "reason")).count() == 0
+    assert read_table(spark, f"{work}/rejects").count() == bad.count()
