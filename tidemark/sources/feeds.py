@@ -36,6 +36,34 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.load(folder)
 
 
+def read_feed_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+                    starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                    options: dict | None = None) -> DataFrame:
+    """Stream one message-bus topic with the feed columns.
+
+    Needs Spark's Kafka connector on the classpath.  Kafka's partition, offset
+    and append time become feed_part, feed_offset and sent_at, so every
+    decoder and ingest job runs unchanged on it.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("offset").alias("feed_offset"),
+        F.col("partition").alias("feed_part"),
+        F.col("topic"),
+        F.col("timestamp").alias("sent_at"),
+        F.col("value"),
+    )
+
+
 def compact_feed(feed: DataFrame) -> DataFrame:
     """One row per feed record: replayed copies dropped, retries kept.
 

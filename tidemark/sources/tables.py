@@ -125,13 +125,17 @@ def time_range(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
-def write_by_day(df: DataFrame, path: str, ts: str = "ts", day: str = "day") -> str:
+def write_by_day(df: DataFrame, path: str, ts: str = "ts", day: str = "day",
+                 partitions: int | None = None) -> str:
     """Write rows to a new folder split by the UTC day of ``ts``.
 
-    Rows are clustered by day before the write so each task writes few files.
+    Rows are range-partitioned on ``ts`` first: each task holds a contiguous,
+    sampled-to-balance time range, so it writes files for one or two days and
+    a busy day is spread over many tasks instead of landing in one.
     """
-    out = df.withColumn(day, utc_day(ts))
-    out.repartition(day).write.mode("errorifexists").partitionBy(day).parquet(path)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartitionByRange(n, ts).withColumn(day, utc_day(ts))
+    out.write.mode("errorifexists").partitionBy(day).parquet(path)
     return path
 
 
