@@ -3,7 +3,6 @@
 import random
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from tidemark.operators import model as ML
 

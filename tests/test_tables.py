@@ -1,6 +1,5 @@
 """Tables: appends, snapshot replacement, day layout with pruned reads."""
 
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.plans.stored import read_quote_range

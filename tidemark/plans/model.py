@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import model_words
 from tidemark.operators import model as ML
 from tidemark.operators.monitor import hard_auc
-from tidemark.plans.common import table, table_path
+from tidemark.plans.common import table_path
 from tidemark.plans.text import training_rows
 from tidemark.session import cut_lineage, new_workspace
 from tidemark.sources.tables import read_table, replace_table

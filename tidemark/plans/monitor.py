@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import monitor as M
-from tidemark.plans.common import table
+from tidemark.functions.time import bucket_start, seconds_between
+from tidemark.operators.decode import parse_quotes, valid_rows
+from tidemark.operators.labels import label_posts
+from tidemark.plans.common import feed, table
+from tidemark.plans.trend import CURRENT_TREND_SQL, current_trend_rows
 
 
 def quote_delay_series(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -117,9 +121,6 @@ FROM posts WHERE received_at IS NOT NULL GROUP BY 1
 
 def stored_prediction_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC of the predictions stored with posts against caught-up trend labels."""
-    from tidemark.operators.labels import label_posts
-    from tidemark.plans.trend import current_trend_rows
-
     posts = table(spark, tables_dir, "posts").filter(F.col("prediction").isNotNull())
     labelled = label_posts(posts, current_trend_rows(spark, tables_dir),
                            keep=("post_id", "prediction"))
@@ -127,8 +128,6 @@ def stored_prediction_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_auc_sql() -> str:
-    from tidemark.plans.trend import CURRENT_TREND_SQL
-
     return f"""
 WITH l AS (
   SELECT p.prediction, CAST(t.is_up AS INTEGER) AS label
@@ -154,10 +153,6 @@ def quote_feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     the feed client (their ``timestamp``) to entering the feed (``sent_at``):
     the upstream part of the delay that the processing-delay series leaves out.
     Each feed record counts once."""
-    from tidemark.functions.time import bucket_start, seconds_between
-    from tidemark.operators.decode import parse_quotes, valid_rows
-    from tidemark.plans.common import feed
-
     rows = valid_rows(parse_quotes(feed(spark, tables_dir, "quote_feed")),
                       ["feed_part", "feed_offset", "ts", "sent_at"])
     lag = seconds_between("sent_at", "ts")

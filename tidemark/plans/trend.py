@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tidemark import MAIN_SYMBOL
 from tidemark.functions.time import bucket_start, shift, ts_literal
 from tidemark.operators import trend as T
-from tidemark.operators.decode import QUOTE_COLUMNS, parse_quotes, valid_rows
+from tidemark.operators.decode import POST_COLUMNS, QUOTE_COLUMNS, parse_posts, parse_quotes, valid_rows
 from tidemark.operators.labels import label_posts as _label
-from tidemark.plans.common import feed, table, table_path
+from tidemark.plans.common import feed, table
+from tidemark.plans.ingest import DECODE_POST_FEED_SQL, DECODE_QUOTE_FEED_SQL
 from tidemark.session import cut_lineage, new_workspace
 from tidemark.sources.tables import append_table, create_table, read_table
 
@@ -236,8 +237,6 @@ FROM posts p JOIN ({CURRENT_TREND_SQL}) t ON t.ts <= p.ts AND p.ts < t.ts + INTE
 
 def label_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backlog posts labelled with the trend caught up from the quote backlog."""
-    from tidemark.operators.decode import POST_COLUMNS, parse_posts
-
     posts = valid_rows(parse_posts(feed(spark, tables_dir, "post_feed")), POST_COLUMNS)
     stored = table(spark, tables_dir, "trend").select(*TREND_COLUMNS)
     trend = cut_lineage(stored.unionByName(caught_up_rows(spark, tables_dir)))
@@ -245,8 +244,6 @@ def label_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catch_up_sql() -> str:
-    from tidemark.plans.ingest import DECODE_QUOTE_FEED_SQL
-
     source = (
         "SELECT ts, symbol, ask_price FROM quotes UNION ALL "
         f"SELECT ts, symbol, ask_price FROM ({DECODE_QUOTE_FEED_SQL})"
@@ -261,8 +258,6 @@ CATCH_UP_TREND_SQL = _catch_up_sql()
 
 
 def _label_feed_sql() -> str:
-    from tidemark.plans.ingest import DECODE_POST_FEED_SQL
-
     return f"""
 SELECT p.feed_part, p.feed_offset, p.ts, p.text, CAST(t.is_up AS INTEGER) AS label
 FROM ({DECODE_POST_FEED_SQL}) p
