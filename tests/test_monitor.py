@@ -81,3 +81,28 @@ def test_quote_feed_lag_against_brute_force(spark):
     assert set(got) == set(want)
     for m, lags in want.items():
         assert got[m][0] == len(lags) and abs(got[m][1] - max(lags)) < 1e-3
+
+
+def test_post_feed_lag_against_brute_force(spark):
+    import json
+
+    from tests.conftest import data_dir
+    from tidemark.plans.monitor import post_feed_lag
+
+    d = data_dir("odd")
+    seen = {}
+    for r in spark.read.parquet(f"{d}/post_feed.parquet").collect():
+        try:
+            m = json.loads(bytes(r["value"]).decode("utf-8"))
+            assert isinstance(m, dict) and isinstance(m["text"], str) and str(m["timestamp_ms"]).isdigit()
+            rcv = float(m["receivedat"])
+        except Exception:
+            continue
+        seen[(r["topic"], r["feed_part"], r["feed_offset"])] = (rcv, r["sent_at"].timestamp())
+    want = {}
+    for rcv, sent in seen.values():
+        want.setdefault(int(rcv // 60) * 60, []).append(sent - rcv)
+    got = {int(r["minute"].timestamp()): (r["messages"], r["max_lag_s"]) for r in post_feed_lag(spark, d).collect()}
+    assert set(got) == set(want)
+    for m, lags in want.items():
+        assert got[m][0] == len(lags) and abs(got[m][1] - max(lags)) < 1e-3

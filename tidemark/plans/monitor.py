@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import monitor as M
 from tidemark.functions.time import bucket_start, seconds_between
-from tidemark.operators.decode import parse_quotes, valid_rows
+from tidemark.operators.decode import parse_posts, parse_quotes, valid_rows
 from tidemark.operators.labels import label_posts
 from tidemark.plans.common import feed, table
 from tidemark.plans.trend import CURRENT_TREND_SQL, current_trend_rows
@@ -148,6 +148,16 @@ SELECT n AS posts, (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS au
 STORED_PREDICTION_AUC_SQL = _stored_auc_sql()
 
 
+def _feed_lag(decoded: DataFrame, received: str) -> DataFrame:
+    lag = seconds_between("sent_at", received)
+    return (
+        decoded.filter(F.col(received).isNotNull())
+        .groupBy(bucket_start(received).alias("minute"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.avg(lag).alias("mean_lag_s"), F.max(lag).alias("max_lag_s"))
+        .orderBy("minute")
+    )
+
+
 def quote_feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute of receipt, how long valid quote messages took from receipt at
     the feed client (their ``timestamp``) to entering the feed (``sent_at``):
@@ -155,9 +165,13 @@ def quote_feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each feed record counts once."""
     rows = valid_rows(parse_quotes(feed(spark, tables_dir, "quote_feed")),
                       ["feed_part", "feed_offset", "ts", "sent_at"])
-    lag = seconds_between("sent_at", "ts")
-    return (
-        rows.groupBy(bucket_start("ts").alias("minute"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.avg(lag).alias("mean_lag_s"), F.max(lag).alias("max_lag_s"))
-        .orderBy("minute")
-    )
+    return _feed_lag(rows, "ts")
+
+
+def post_feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute of receipt, how long valid post messages took from receipt at
+    the feed client (``receivedat``) to entering the feed (``sent_at``); posts
+    without a receipt time are left out.  Each feed record counts once."""
+    rows = valid_rows(parse_posts(feed(spark, tables_dir, "post_feed")),
+                      ["feed_part", "feed_offset", "received_at", "sent_at"])
+    return _feed_lag(rows, "received_at")
