@@ -26,19 +26,25 @@ VECTOR_SIZE = 3
 VERSION_PREFIX = "version="
 
 
+ROWS_PER_VECTOR_PARTITION = 1_000_000
+
+
 def fit_word_vectors(rows: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0,
-                     seed: int = WORD_VECTOR_SEED, num_partitions: int = 1,
+                     seed: int = WORD_VECTOR_SEED, num_partitions: int | None = None,
                      words: str = "words") -> Word2VecModel | None:
     """Learn word vectors from every row's words (None when there are no words).
 
-    Rows are taken in ``post_id`` order so the same input and seed give the
-    same vectors.  ``num_partitions`` trades exactness of the single-pass SGD
-    for parallelism on large corpora.
+    Rows are taken in ``post_id`` order and the training partitions follow
+    from the row count (one per ``ROWS_PER_VECTOR_PARTITION`` rows unless
+    ``num_partitions`` is given), so the same input and seed give the same
+    vectors, and a large corpus is not trained in a single task.
     """
     ordered = rows.select(words, "post_id").orderBy("post_id").select(words)
-    if ordered.filter(F.size(words) > 0).isEmpty():
+    n = ordered.filter(F.size(words) > 0).count()
+    if n == 0:
         return None
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=num_partitions,
+    parts = num_partitions or max(1, -(-n // ROWS_PER_VECTOR_PARTITION))
+    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=parts,
                    inputCol=words, outputCol="_features")
     return w2v.fit(ordered)
 
