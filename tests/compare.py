@@ -10,9 +10,9 @@ import duckdb
 TABLES = ("quotes", "posts", "trend", "quote_feed", "post_feed")
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(tables_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con

@@ -86,6 +86,7 @@ def replay_posts_as_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements of the feed jobs' results.  A payload is valid JSON when
 # DuckDB's parser accepts all of it and its top level is an object.
+_EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
 _NUMBER_RE = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
@@ -94,8 +95,8 @@ def _finite(x: str) -> str:
 
 
 def _epoch_seconds(x: str) -> str:
-    return (f"CASE WHEN regexp_matches({x}, {_NUMBER_RE}) THEN make_timestamp(TRY_CAST(round("
-            f"TRY_CAST({x} AS DECIMAL(38,12)) * 1000000) AS BIGINT))::TIMESTAMPTZ END")
+    return (f"CASE WHEN regexp_matches({x}, {_NUMBER_RE}) THEN {_EPOCH} + to_microseconds(TRY_CAST(round("
+            f"TRY_CAST({x} AS DECIMAL(38,12)) * 1000000) AS BIGINT)) END")
 
 
 def _messages_sql(feed_table: str) -> str:
@@ -146,7 +147,7 @@ x AS (
 y AS (
   SELECT *, CASE WHEN regexp_matches(id, '^-?[0-9]+$') THEN TRY_CAST(id AS BIGINT) END AS source_id,
     CASE WHEN regexp_matches(ms, '^[0-9]+$') AND TRY_CAST(ms AS BIGINT) < 9223372036854775
-         THEN epoch_ms(TRY_CAST(ms AS BIGINT))::TIMESTAMPTZ END AS ts,
+         THEN {_EPOCH} + to_milliseconds(TRY_CAST(ms AS BIGINT)) END AS ts,
     {_epoch_seconds('rcv')} AS received_at
   FROM x
 )
