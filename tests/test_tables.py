@@ -27,3 +27,31 @@ def test_day_layout_bounded_reads(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_dedupe_in_place(spark, scratch_dir):
+    from tidemark.plans.stored import dedupe_table_job
+
+    d = data_dir("odd")
+    loc = f"{scratch_dir}/quotes"
+    quotes = spark.read.parquet(f"{d}/quotes.parquet")
+    create_table(quotes, loc)
+    kept = dedupe_table_job(spark, loc, loc, "quote_id")
+    others = [c for c in quotes.columns if c != "quote_id"]
+    assert kept.count() == quotes.select(*others).distinct().count()
+    assert read_table(spark, loc).count() == kept.count()
+    # Running again keeps the same rows.
+    assert dedupe_table_job(spark, loc, loc, "quote_id").exceptAll(kept).count() == 0
+
+
+def test_backfill_in_place(spark, scratch_dir):
+    from tidemark.plans import model, text
+
+    d = data_dir("odd")
+    loc = f"{scratch_dir}/posts"
+    create_table(spark.read.parquet(f"{d}/posts.parquet"), loc)
+    model.train_price_model_job(spark, text.training_rows(spark, d), f"{scratch_dir}/models")
+    scored = model.score_unscored_job(spark, loc, loc, f"{scratch_dir}/models")
+    assert scored.count() > 0
+    assert read_table(spark, loc).filter("prediction IS NULL").count() == 0
+    assert model.score_unscored_job(spark, loc, loc, f"{scratch_dir}/models").count() == 0

@@ -125,3 +125,20 @@ def test_symbol_match_is_exact_after_trailing_spaces(spark):
         quotes_df(spark, [(at(0), 3.0, None)], symbol="zolusdx")).unionByName(
         quotes_df(spark, [(at(0), 4.0, None)], symbol="ZOLUSDXX"))
     assert [r["ask_price"] for r in T.symbol_rows(q, "ZOLUSDX").collect()] == [1.0]
+
+
+def test_append_new_trend_rows_rerun_appends_nothing(spark, scratch_dir):
+    from tests.conftest import data_dir
+    from tidemark.plans.trend import append_new_trend_rows_job
+
+    d = data_dir("sf0.01")
+    loc = f"{scratch_dir}/trend"
+    stored = spark.read.parquet(f"{d}/trend.parquet")
+    create_table(stored, loc)
+    quotes = spark.read.parquet(f"{d}/quotes.parquet")
+    first = append_new_trend_rows_job(spark, quotes, loc).count()
+    assert first > 0
+    assert append_new_trend_rows_job(spark, quotes, loc).count() == 0
+    table = read_table(spark, loc)
+    assert table.count() == stored.count() + first
+    assert stored.exceptAll(table).count() == 0

@@ -146,14 +146,22 @@ def refresh_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBO
 REFRESH_TREND_SQL = _REFRESH_SQL
 
 
+def append_new_trend_rows_job(spark: SparkSession, quotes: DataFrame, trend_loc: str,
+                              symbol: str = MAIN_SYMBOL) -> DataFrame:
+    """Append to the trend table at ``trend_loc`` the recomputed minutes it lacks
+    (stored minutes keep their values); return the appended rows.  A second
+    run appends nothing."""
+    cand = T.minute_trend(T.symbol_rows(quotes, symbol)).select(*TREND_COLUMNS)
+    rows = cut_lineage(T.new_rows(cand, read_table(spark, trend_loc)))
+    if rows.isEmpty():
+        return rows
+    return spark.read.parquet(append_table(rows, trend_loc)).select(*TREND_COLUMNS)
+
+
 def append_new_trend_rows(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
     """Append recomputed trend minutes the trend table lacks (never rewriting one)."""
     loc = _workspace_trend(spark, tables_dir)
-    cand = T.minute_trend(_symbol_quotes(spark, tables_dir, symbol)).select(*TREND_COLUMNS)
-    rows = cut_lineage(T.new_rows(cand, read_table(spark, loc)))
-    if rows.isEmpty():
-        return rows
-    return spark.read.parquet(append_table(rows, loc)).select(*TREND_COLUMNS)
+    return append_new_trend_rows_job(spark, table(spark, tables_dir, "quotes"), loc, symbol)
 
 
 APPEND_NEW_TREND_ROWS_SQL = f"""
