@@ -75,13 +75,14 @@ def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_quotes(batch).persist()
         try:
-            good = D.valid_rows(parsed, ["topic", *D.QUOTE_COLUMNS]).select(
+            # Replays were already removed by the stateful step above.
+            good = D.valid_rows(parsed, ["topic", *D.QUOTE_COLUMNS], distinct=False).select(
                 _position_id(floor).alias("quote_id"), "ts",
                 F.current_timestamp().alias("processed_at"),
                 "ask_price", "ask_qty", "bid_price", "bid_qty", "symbol",
             )
             commit_segment_once(good, quotes_loc, _segment(tag, batch_id))
-            commit_segment_once(D.rejected_rows(parsed), quarantine_loc, _segment(tag, batch_id))
+            commit_segment_once(D.rejected_rows(parsed, distinct=False), quarantine_loc, _segment(tag, batch_id))
         finally:
             parsed.unpersist()
 
@@ -99,7 +100,7 @@ def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoin
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_posts(batch).persist()
         try:
-            good = D.valid_rows(parsed, ["topic", *D.POST_COLUMNS])
+            good = D.valid_rows(parsed, ["topic", *D.POST_COLUMNS], distinct=False)
             if models is None:
                 good = good.withColumn("prediction", F.lit(None).cast("boolean"))
             else:
@@ -109,7 +110,7 @@ def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoin
                 F.current_timestamp().alias("processed_at"), "text", "prediction",
             )
             commit_segment_once(rows, posts_loc, _segment(tag, batch_id))
-            commit_segment_once(D.rejected_rows(parsed), quarantine_loc, _segment(tag, batch_id))
+            commit_segment_once(D.rejected_rows(parsed, distinct=False), quarantine_loc, _segment(tag, batch_id))
         finally:
             parsed.unpersist()
 
