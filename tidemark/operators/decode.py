@@ -58,9 +58,9 @@ def _parsed(feed: DataFrame, schema, renamed: str | None = None) -> DataFrame:
         msg = msg.cast(renamed)
     corrupt = "corrupt" if renamed else CORRUPT
     whole = text.isNotNull() & text.rlike(_ENDS_OBJECT)
-    parsed = feed.select(*feed.columns, F.coalesce(whole, F.lit(False)).alias("_utf8"), msg.alias("_m"))
+    parsed = feed.select(*feed.columns, F.coalesce(whole, F.lit(False)).alias("_text_ok"), msg.alias("_m"))
     return parsed.withColumn(
-        "_obj", F.col("_utf8") & F.col("_m").isNotNull() & F.col(f"_m.{corrupt}").isNull()
+        "_obj", F.col("_text_ok") & F.col("_m").isNotNull() & F.col(f"_m.{corrupt}").isNull()
     )
 
 

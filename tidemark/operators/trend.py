@@ -156,10 +156,14 @@ def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minut
     q = q.withColumn("minute", bucket_start("ts", width)).withColumn(
         "visible", F.coalesce("processed_at", "ts")
     )
-    first_seen = q.groupBy("minute").agg(F.min("visible").alias("seen"))
+    # One row per minute: first and last visibility (materialised; it is small).
+    per_minute = cut_lineage(
+        q.groupBy("minute").agg(F.min("visible").alias("seen"), F.max("visible").alias("last_seen"))
+    )
+    first_seen = per_minute.select("minute", "seen")
     nxt = first_seen.select(shift("minute", width, -1).alias("minute"), F.col("seen").alias("next_seen"))
     cand = first_seen.join(nxt, "minute")
-    latest = q.agg(F.max("visible").alias("v")).first()["v"]
+    latest = per_minute.agg(F.max("last_seen").alias("v")).first()["v"]
     if latest is None:
         return trend.limit(0).select("ts", "avg_ask", "is_up")
     last_tick = shift(bucket_start(ts_literal(latest), width), width)
