@@ -175,3 +175,36 @@ def post_feed_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = valid_rows(parse_posts(feed(spark, tables_dir, "post_feed")),
                       ["feed_part", "feed_offset", "received_at", "sent_at"])
     return _feed_lag(rows, "received_at")
+
+
+def prediction_auc_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of publication: stored predictions against the caught-up trend
+    labels, as posts, AUC of the hard predictions and the share predicted up,
+    to spot hours where the live model drifted or was off."""
+    posts = table(spark, tables_dir, "posts").filter(F.col("prediction").isNotNull())
+    labelled = label_posts(posts, current_trend_rows(spark, tables_dir),
+                           keep=("post_id", "ts", "prediction"))
+    hourly = labelled.withColumn("hour", bucket_start("ts", "1 hour"))
+    out = M.hard_auc(hourly, by=["hour"])
+    return out.select(
+        "hour", F.col("n").alias("posts"), "auc",
+        ((F.col("tp") + F.col("fp")) / F.col("n")).alias("up_share"),
+    ).orderBy("hour")
+
+
+PREDICTION_AUC_BY_HOUR_SQL = f"""
+WITH l AS (
+  SELECT to_timestamp((epoch_us(p.ts) // 3600000000) * 3600) AS hour, p.prediction, CAST(t.is_up AS INTEGER) AS label
+  FROM posts p JOIN ({CURRENT_TREND_SQL}) t ON t.ts <= p.ts AND p.ts < t.ts + INTERVAL 1 MINUTE
+  WHERE p.prediction IS NOT NULL
+), c AS (
+  SELECT hour, count(*) AS n,
+    count(*) FILTER (WHERE label = 1 AND prediction) AS tp,
+    count(*) FILTER (WHERE label = 1 AND NOT prediction) AS fn,
+    count(*) FILTER (WHERE label = 0 AND prediction) AS fp,
+    count(*) FILTER (WHERE label = 0 AND NOT prediction) AS tn
+  FROM l GROUP BY hour
+)
+SELECT hour, n AS posts, (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS auc, (tp + fp) / n AS up_share
+FROM c ORDER BY hour
+"""
