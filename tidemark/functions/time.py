@@ -43,6 +43,18 @@ def shift(ts: Column | str, width: str = "1 minute", times: int = 1) -> Column:
     return F.timestamp_micros(us + F.lit(times * width_seconds(width) * MICROS))
 
 
+def micros_between(later: Column | str, earlier: Column | str) -> Column:
+    """``later - earlier`` in whole microseconds (exact); null if either is null.
+
+    Averages of durations are taken over these integers and scaled to seconds
+    at the end, so sums are exact and the result does not depend on the order
+    in which rows are added.
+    """
+    a = F.col(later) if isinstance(later, str) else later
+    b = F.col(earlier) if isinstance(earlier, str) else earlier
+    return F.unix_micros(a) - F.unix_micros(b)
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in fractional seconds; null if either is null."""
     a = F.col(later) if isinstance(later, str) else later

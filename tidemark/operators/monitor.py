@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import bucket_start, seconds_between
+from tidemark.functions.time import MICROS, bucket_start, micros_between
 from tidemark.operators.ids import row_index
 from tidemark.sources.tables import time_range
 
@@ -26,7 +26,7 @@ def feed_summary(df: DataFrame, time_col: str, width: str = "1 minute") -> DataF
     """Headline figures over rows with a ``time_col``: non-empty minutes, mean
     and peak rows per minute, the earliest peak minute, and the mean of
     ``processed_at - time_col`` in seconds over stamped rows."""
-    delay = seconds_between("processed_at", time_col)
+    delay = micros_between("processed_at", time_col)
     per_minute = (
         df.filter(F.col(time_col).isNotNull())
         .groupBy(bucket_start(time_col, width).alias("minute"))
@@ -42,7 +42,7 @@ def feed_summary(df: DataFrame, time_col: str, width: str = "1 minute") -> DataF
         F.count(F.lit(1)).alias("minutes"),
         F.try_divide(F.sum("n").cast("double"), F.count(F.lit(1))).alias("mean_per_minute"),
         peak.alias("_peak"),
-        F.try_divide(F.sum("delay_sum"), F.sum("delay_n")).alias("mean_delay_s"),
+        (F.try_divide(F.sum("delay_sum"), F.sum("delay_n")) / F.lit(float(MICROS))).alias("mean_delay_s"),
     ).select(
         "minutes",
         "mean_per_minute",
@@ -82,19 +82,20 @@ def delay_series(df: DataFrame, time_col: str, id_col: str, preceding: int,
     (time, id) order, one point per row with a time in range, in that order."""
     rows = time_range(df.filter(F.col(time_col).isNotNull()), time_col, start, end)
     rows = rows.select(id_col, time_col, "processed_at")
-    delay = seconds_between("processed_at", time_col)
-    out = moving_average(rows, delay, [time_col, id_col], preceding, "avg_delay", block_rows)
-    return out.orderBy("_i").select(id_col, time_col, "avg_delay")
+    delay = micros_between("processed_at", time_col)
+    out = moving_average(rows, delay, [time_col, id_col], preceding, "_avg_us", block_rows)
+    return out.orderBy("_i").select(id_col, time_col, (F.col("_avg_us") / F.lit(float(MICROS))).alias("avg_delay"))
 
 
 def arrival_lag(posts: DataFrame) -> DataFrame:
     """Publication-to-receipt lag of posts with a receipt time, in seconds."""
-    lag = seconds_between("received_at", "ts")
+    lag = micros_between("received_at", "ts")
+    scale = F.lit(float(MICROS))
     return posts.filter(F.col("received_at").isNotNull()).agg(
         F.count(F.lit(1)).alias("posts"),
-        F.avg(lag).alias("mean_lag_s"),
-        F.min(lag).alias("min_lag_s"),
-        F.max(lag).alias("max_lag_s"),
+        (F.avg(lag) / scale).alias("mean_lag_s"),
+        (F.min(lag) / scale).alias("min_lag_s"),
+        (F.max(lag) / scale).alias("max_lag_s"),
     )
 
 

@@ -32,6 +32,18 @@ def exact_units(price: Column | str) -> Column:
     return (F.round(p.cast("decimal(38,18)"), 8) * F.lit(PRICE_UNITS)).cast("decimal(38,0)")
 
 
+def exact_mean(units: Column | str, n: Column | str) -> Column:
+    """Mean price from an exact sum of 1e-8 units and a count.
+
+    The sum is exact, so the mean is the same whatever order rows were added
+    in (a running double sum is not): one rounding to double, then two
+    divisions.
+    """
+    u = F.col(units) if isinstance(units, str) else units
+    c = F.col(n) if isinstance(n, str) else n
+    return u.cast("double") / c / F.lit(float(PRICE_UNITS))
+
+
 def symbol_rows(quotes: DataFrame, symbols) -> DataFrame:
     """Quotes whose symbol without trailing spaces equals one of ``symbols``.
 
@@ -53,16 +65,14 @@ def bucket_average(quotes: DataFrame, value: str = "ask_price", width: str = "1
                    by: tuple[str, ...] = ()) -> DataFrame:
     """Mean of ``value`` per tumbling bucket (and ``by`` keys); empty buckets give no row.
 
-    Keeps the exact integer sum and the count for the trend comparison.
+    Keeps the exact integer sum and the count for the trend comparison; the
+    mean is taken from them (``exact_mean``).
     """
-    return (
-        quotes.groupBy(bucket_start("ts", width).alias("ts"), *by)
-        .agg(
-            F.avg(value).alias("avg_ask"),
-            F.count(F.lit(1)).alias("quotes"),
-            F.sum(exact_units(value)).alias("units"),
-        )
+    agg = quotes.groupBy(bucket_start("ts", width).alias("ts"), *by).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.sum(exact_units(value)).alias("units"),
     )
+    return agg.withColumn("avg_ask", exact_mean("units", "quotes"))
 
 
 def next_bucket_trend(buckets: DataFrame, width: str = "1 minute",
@@ -190,7 +200,6 @@ def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minut
     )
     units = exact_units("ask_price")
     agg = joined.groupBy("row").agg(
-        F.avg(F.when(F.col("own"), F.col("ask_price"))).alias("avg_ask"),
         F.count(F.when(F.col("own"), 1)).alias("n"),
         F.sum(F.when(F.col("own"), units)).alias("units"),
         F.count(F.when(~F.col("own"), 1)).alias("next_n"),
@@ -202,7 +211,7 @@ def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minut
     )
     return new_rows(
         agg.filter((F.col("n") > 0) & (F.col("next_n") > 0)).select(
-            F.col("row").alias("ts"), "avg_ask", is_up.alias("is_up")
+            F.col("row").alias("ts"), exact_mean("units", "n").alias("avg_ask"), is_up.alias("is_up")
         ),
         trend,
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import monitor as M
-from tidemark.functions.time import bucket_start, seconds_between
+from tidemark.functions.time import MICROS, bucket_start, micros_between
 from tidemark.operators.decode import parse_posts, parse_quotes, valid_rows
 from tidemark.operators.labels import label_posts
 from tidemark.plans.common import feed, table
@@ -22,8 +22,8 @@ def quote_delay_series(spark: SparkSession, tables_dir: str, start=None, end=Non
 
 QUOTE_DELAY_SERIES_SQL = """
 SELECT quote_id, ts,
-  avg((epoch_us(processed_at) - epoch_us(ts)) / 1e6)
-    OVER (ORDER BY ts, quote_id ROWS BETWEEN 90 PRECEDING AND CURRENT ROW) AS avg_delay
+  avg(epoch_us(processed_at) - epoch_us(ts))
+    OVER (ORDER BY ts, quote_id ROWS BETWEEN 90 PRECEDING AND CURRENT ROW) / 1e6 AS avg_delay
 FROM quotes ORDER BY ts, quote_id
 """
 
@@ -37,8 +37,8 @@ def post_delay_series(spark: SparkSession, tables_dir: str, start=None, end=None
 
 POST_DELAY_SERIES_SQL = """
 SELECT post_id, received_at,
-  avg((epoch_us(processed_at) - epoch_us(received_at)) / 1e6)
-    OVER (ORDER BY received_at, post_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS avg_delay
+  avg(epoch_us(processed_at) - epoch_us(received_at))
+    OVER (ORDER BY received_at, post_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) / 1e6 AS avg_delay
 FROM posts WHERE received_at IS NOT NULL ORDER BY received_at, post_id
 """
 
@@ -69,11 +69,11 @@ def _summary_sql(tbl: str, time_col: str) -> str:
     return f"""
 WITH m AS (
   SELECT to_timestamp((epoch_us({time_col}) // 60000000) * 60) AS minute, count(*) AS n,
-         sum((epoch_us(processed_at) - epoch_us({time_col})) / 1e6) AS ds, count(processed_at) AS dn
+         sum(epoch_us(processed_at) - epoch_us({time_col})) AS ds, count(processed_at) AS dn
   FROM {tbl} WHERE {time_col} IS NOT NULL GROUP BY 1
 )
 SELECT count(*) AS minutes, sum(n) / count(*) AS mean_per_minute, max(n) AS peak_per_minute,
-       (SELECT minute FROM m ORDER BY n DESC, minute LIMIT 1) AS peak_minute, sum(ds) / nullif(sum(dn), 0) AS mean_delay_s
+       (SELECT minute FROM m ORDER BY n DESC, minute LIMIT 1) AS peak_minute, sum(ds) / nullif(sum(dn), 0) / 1e6 AS mean_delay_s
 FROM m
 """
 
@@ -100,9 +100,9 @@ def post_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 POST_ARRIVAL_LAG_SQL = """
-SELECT count(*) AS posts, avg((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS mean_lag_s,
-       min((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS min_lag_s,
-       max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_lag_s
+SELECT count(*) AS posts, avg(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS mean_lag_s,
+       min(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS min_lag_s,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_lag_s
 FROM posts WHERE received_at IS NOT NULL
 """
 
@@ -149,11 +149,13 @@ STORED_PREDICTION_AUC_SQL = _stored_auc_sql()
 
 
 def _feed_lag(decoded: DataFrame, received: str) -> DataFrame:
-    lag = seconds_between("sent_at", received)
+    lag = micros_between("sent_at", received)
+    scale = F.lit(float(MICROS))
     return (
         decoded.filter(F.col(received).isNotNull())
         .groupBy(bucket_start(received).alias("minute"))
-        .agg(F.count(F.lit(1)).alias("messages"), F.avg(lag).alias("mean_lag_s"), F.max(lag).alias("max_lag_s"))
+        .agg(F.count(F.lit(1)).alias("messages"), (F.avg(lag) / scale).alias("mean_lag_s"),
+             (F.max(lag) / scale).alias("max_lag_s"))
         .orderBy("minute")
     )
 

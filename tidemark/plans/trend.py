@@ -33,7 +33,7 @@ def minute_ask_average(spark: SparkSession, tables_dir: str, symbol: str = MAIN_
 
 
 MINUTE_ASK_AVERAGE_SQL = f"""
-SELECT {_MINUTE} AS ts, avg(ask_price) AS avg_ask, count(*) AS quotes
+SELECT {_MINUTE} AS ts, CAST(sum({_UNITS}) AS DOUBLE) / count(*) / 1e8 AS avg_ask, count(*) AS quotes
 FROM quotes WHERE rtrim(symbol, ' ') = 'ZOLUSDX' GROUP BY 1
 """
 
@@ -48,7 +48,8 @@ def _trend_sql(source: str, by: str = "") -> str:
     join_by = f"a.{by} = b.{by} AND " if by else ""
     return f"""
 WITH m AS (
-  SELECT {keys}{_MINUTE} AS ts, avg(ask_price) AS avg_ask, count(*) AS n, sum({_UNITS}) AS u
+  SELECT {keys}{_MINUTE} AS ts, CAST(sum({_UNITS}) AS DOUBLE) / count(*) / 1e8 AS avg_ask,
+         count(*) AS n, sum({_UNITS}) AS u
   FROM ({source}) GROUP BY ALL
 )
 SELECT {'a.' + by + ', ' if by else ''}a.ts, a.avg_ask, (b.u * a.n >= a.u * b.n) AS is_up
@@ -297,12 +298,12 @@ ticks AS (
 written AS (SELECT m, tick FROM ticks WHERE later IS NULL OR tick <= later),
 agg AS (
   SELECT w.m,
-    avg(q.ask_price) FILTER (WHERE q.m = w.m) AS avg_ask,
     count(*) FILTER (WHERE q.m = w.m) AS n, sum(q.u) FILTER (WHERE q.m = w.m) AS u,
     count(*) FILTER (WHERE q.m = w.m + INTERVAL 1 MINUTE) AS next_n,
     sum(q.u) FILTER (WHERE q.m = w.m + INTERVAL 1 MINUTE) AS next_u
   FROM written w JOIN q ON (q.m = w.m OR q.m = w.m + INTERVAL 1 MINUTE) AND q.vis < w.tick
   GROUP BY w.m
 )
-SELECT m AS ts, avg_ask, (next_u * n >= u * next_n) AS is_up FROM agg WHERE n > 0 AND next_n > 0
+SELECT m AS ts, CAST(u AS DOUBLE) / n / 1e8 AS avg_ask, (next_u * n >= u * next_n) AS is_up
+FROM agg WHERE n > 0 AND next_n > 0
 """

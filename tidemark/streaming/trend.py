@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import bucket_start, width_seconds
-from tidemark.operators.trend import exact_units, symbol_rows
+from tidemark.operators.trend import exact_mean, exact_units, symbol_rows
 
 
 def stream_trend(quotes: DataFrame, symbol: str = "ZOLUSDX", lateness: str = "2 minutes",
@@ -36,7 +36,6 @@ def stream_trend(quotes: DataFrame, symbol: str = "ZOLUSDX", lateness: str = "2
     w = F.window("ts", span, step)
     first = F.col("_minute") == F.col("window.start")
     agg = q.groupBy(w).agg(
-        F.avg(F.when(first, F.col("ask_price"))).alias("avg_ask"),
         F.count(F.when(first, 1)).alias("n"),
         F.sum(F.when(first, F.col("_units"))).alias("units"),
         F.count(F.when(~first, 1)).alias("next_n"),
@@ -47,5 +46,5 @@ def stream_trend(quotes: DataFrame, symbol: str = "ZOLUSDX", lateness: str = "2
         >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
     )
     return agg.filter((F.col("n") > 0) & (F.col("next_n") > 0)).select(
-        F.col("window.start").alias("ts"), "avg_ask", is_up.alias("is_up")
+        F.col("window.start").alias("ts"), exact_mean("units", "n").alias("avg_ask"), is_up.alias("is_up")
     )
