@@ -10,6 +10,7 @@ from tidemark.functions.time import MICROS, bucket_start, micros_between
 from tidemark.operators.decode import parse_posts, parse_quotes, valid_rows
 from tidemark.operators.labels import label_posts
 from tidemark.plans.common import feed, table
+from tidemark.plans.ingest import POST_CLASSIFIED_SQL, QUOTE_CLASSIFIED_SQL
 from tidemark.plans.trend import CURRENT_TREND_SQL, current_trend_rows
 
 
@@ -210,3 +211,16 @@ WITH l AS (
 SELECT hour, n AS posts, (tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2 AS auc, (tp + fp) / n AS up_share
 FROM c ORDER BY hour
 """
+
+
+def _feed_lag_sql(classified: str, received: str) -> str:
+    return f"""
+SELECT to_timestamp((epoch_us({received}) // 60000000) * 60) AS minute, count(*) AS messages,
+       avg(epoch_us(sent_at) - epoch_us({received})) / 1e6 AS mean_lag_s,
+       max(epoch_us(sent_at) - epoch_us({received})) / 1e6 AS max_lag_s
+FROM ({classified}) WHERE reason IS NULL AND {received} IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
+QUOTE_FEED_LAG_SQL = _feed_lag_sql(QUOTE_CLASSIFIED_SQL, "ts")
+POST_FEED_LAG_SQL = _feed_lag_sql(POST_CLASSIFIED_SQL, "received_at")
