@@ -130,3 +130,44 @@ def test_ingest_with_restarts_equals_batch_decode(spark, scratch_dir):
     assert read_table(spark, f"{work}/rejects").select("feed_part", "feed_offset", "reason") \
         .exceptAll(bad.select("feed_part", "feed_offset", "reason")).count() == 0
     assert read_table(spark, f"{work}/rejects").count() == bad.count()
+
+
+def _odd_post_feed(spark, scratch_dir):
+    d = f"{__import__('os').environ['TEST_DATA_DIR']}/odd"
+    feed = spark.read.parquet(f"{d}/post_feed.parquet")
+    feed.coalesce(1).write.parquet(f"{scratch_dir}/feed/part0")
+    return d, feed
+
+
+def test_post_ingest_equals_batch_decode(spark, scratch_dir):
+    d, feed = _odd_post_feed(spark, scratch_dir)
+    work = f"{scratch_dir}/work"
+    S.ingest_posts(read_feed_stream(spark, f"{scratch_dir}/feed/*"), f"{work}/posts", f"{work}/rejects",
+                   f"{work}/ckpt", 1).awaitTermination()
+    got = read_table(spark, f"{work}/posts")
+    want = D.valid_rows(D.parse_posts(feed), D.POST_COLUMNS)
+    cols = ["ts", "received_at", "text"]
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.filter("prediction IS NOT NULL OR processed_at IS NULL").count() == 0
+    assert got.select("post_id").distinct().count() == got.count()
+
+
+def test_scored_stream_equals_batch_scoring(spark, scratch_dir):
+    from tidemark.functions.text import model_words
+    from tidemark.operators import model as ML
+    from tidemark.plans import model, text
+
+    d, feed = _odd_post_feed(spark, scratch_dir)
+    work = f"{scratch_dir}/work"
+    model.train_price_model_job(spark, text.training_rows(spark, d), f"{work}/models")
+    S.score_posts(spark, read_feed_stream(spark, f"{scratch_dir}/feed/*"), f"{work}/posts", f"{work}/rejects",
+                  f"{work}/ckpt", 1, f"{work}/models").awaitTermination()
+    got = read_table(spark, f"{work}/posts").select(
+        F.shiftright(F.col("post_id") - 1, S.PART_SHIFT).cast("int").alias("feed_part"),
+        ((F.col("post_id") - 1).bitwiseAND(F.lit((1 << S.PART_SHIFT) - 1))).alias("feed_offset"),
+        "prediction")
+    assert got.filter("prediction IS NULL").count() == 0
+    batch = D.valid_rows(D.parse_posts(feed), D.POST_COLUMNS).withColumn("words", model_words(F.col("text")))
+    want = ML.score(batch, *ML.load_models(spark, f"{work}/models")).select("feed_part", "feed_offset", "prediction")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
