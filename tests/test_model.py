@@ -68,3 +68,20 @@ def test_planted_signal_is_learned_and_survives_reload(spark, scratch_dir):
     after = ML.score(rows, *loaded).select("post_id", "prediction")
     assert before.exceptAll(after).count() == 0
     assert ML.load_models(spark, f"{scratch_dir}/none") is None
+
+
+def test_probability_auc_ranks_scores(spark):
+    rows = [(1, 0.9), (1, 0.8), (0, 0.7), (1, 0.6), (0, 0.2), (0, 0.1)]
+    df = spark.createDataFrame(rows, "label int, probability double")
+    # 3 positives x 3 negatives; one pair (0.7 over 0.6) is out of order.
+    assert abs(ML.probability_auc(df) - 8 / 9) < 1e-9
+    assert ML.probability_auc(df.filter("label = 1")) is None
+
+
+def test_evaluate_with_probability(spark):
+    from tests.conftest import data_dir
+    from tidemark.plans.model import evaluate_model_auc
+
+    rows = {r["split"]: r for r in evaluate_model_auc(spark, data_dir("odd"), score="probability").collect()}
+    assert rows["train"]["n_posts"] + rows["test"]["n_posts"] == rows["all"]["n_posts"]
+    assert all(r["auc"] is None or 0 <= r["auc"] <= 1 for r in rows.values())

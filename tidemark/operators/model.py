@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,11 +110,29 @@ def classifier_terms(model: LogisticRegressionModel, spark: SparkSession) -> Dat
 
 
 def predict(df: DataFrame, model: LogisticRegressionModel, features: str = "features",
-            out: str = "prediction") -> DataFrame:
-    """Hard prediction as a boolean: true when P(label 1) > 0.5."""
+            out: str = "prediction", probability: str | None = None) -> DataFrame:
+    """Hard prediction as a boolean: true when P(label 1) > 0.5.
+
+    With ``probability``, P(label 1) is kept in that column as well.
+    """
     m = model.copy().setFeaturesCol(features).setPredictionCol("_pred") \
         .setProbabilityCol("_prob").setRawPredictionCol("_raw")
-    return m.transform(df).withColumn(out, F.col("_pred") > 0.5).drop("_pred", "_prob", "_raw")
+    scored = m.transform(df).withColumn(out, F.col("_pred") > 0.5)
+    if probability:
+        scored = scored.withColumn(probability, vector_to_array("_prob")[1])
+    return scored.drop("_pred", "_prob", "_raw")
+
+
+def probability_auc(df: DataFrame, label: str = "label", probability: str = "probability") -> float | None:
+    """Area under the ROC curve of a probability score (MLlib's evaluator,
+    which sorts scores in a distributed way); None when a label is absent."""
+    counts = df.agg(F.count(F.when(F.col(label) == 1, 1)).alias("p"),
+                    F.count(F.when(F.col(label) == 0, 1)).alias("n")).first()
+    if not counts["p"] or not counts["n"]:
+        return None
+    ev = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=label,
+                                       metricName="areaUnderROC")
+    return float(ev.evaluate(df.select(F.col(probability).cast("double"), F.col(label).cast("double"))))
 
 
 def save_models(spark: SparkSession, root: str, vectors: Word2VecModel,

@@ -80,9 +80,22 @@ def auc_by_split(predictions: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC of the classifier's hard predictions per split."""
-    return auc_by_split(predict_post_direction(spark, tables_dir))
+def evaluate_model_auc(spark: SparkSession, tables_dir: str, score: str = "prediction") -> DataFrame:
+    """AUC of the classifier per split: of its hard predictions (the default),
+    or with ``score="probability"`` of its predicted probability of label 1."""
+    if score == "prediction":
+        return auc_by_split(predict_post_direction(spark, tables_dir))
+    if score != "probability":
+        raise ValueError(f"unknown score {score!r}")
+    _, feats, classifier = _fitted(spark, tables_dir)
+    scored = cut_lineage(ML.predict(feats, classifier, probability="probability")) if classifier else feats
+    rows = []
+    for split in SPLITS:
+        part = scored if split == "all" else scored.filter(F.col("split") == split)
+        n = part.count()
+        auc = ML.probability_auc(part) if classifier is not None and n else None
+        rows.append((split, n, auc))
+    return spark.createDataFrame(rows, "split string, n_posts long, auc double")
 
 
 def train_price_model_job(spark: SparkSession, rows: DataFrame, model_root: str) -> DataFrame:
