@@ -171,3 +171,16 @@ def test_scored_stream_equals_batch_scoring(spark, scratch_dir):
     batch = D.valid_rows(D.parse_posts(feed), D.POST_COLUMNS).withColumn("words", model_words(F.col("text")))
     want = ML.score(batch, *ML.load_models(spark, f"{work}/models")).select("feed_part", "feed_offset", "prediction")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_append_stream_restarts_exactly_once(spark, scratch_dir):
+    from tidemark.streaming.sinks import append_stream
+
+    src = f"{scratch_dir}/src"
+    spark.range(0, 5).write.parquet(f"{src}/a")
+    stream = spark.readStream.schema("id long").parquet(f"{src}/*")
+    append_stream(stream, f"{scratch_dir}/t", f"{scratch_dir}/ck", "ids").awaitTermination()
+    spark.range(5, 8).write.parquet(f"{src}/b")
+    stream = spark.readStream.schema("id long").parquet(f"{src}/*")
+    append_stream(stream, f"{scratch_dir}/t", f"{scratch_dir}/ck", "ids").awaitTermination()
+    assert sorted(r.id for r in read_table(spark, f"{scratch_dir}/t").collect()) == list(range(8))

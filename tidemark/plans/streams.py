@@ -24,6 +24,7 @@ from tidemark.sources import fs
 from tidemark.sources.feeds import read_feed_stream
 from tidemark.sources.tables import append_table, create_table, read_table
 from tidemark.streaming import ingest as S
+from tidemark.streaming.sinks import append_stream
 from tidemark.streaming.trend import stream_trend as _stream_trend
 
 
@@ -93,16 +94,15 @@ def score_post_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL,
                  lateness: str = "2 minutes") -> DataFrame:
-    """Live trend over the quote feed, drained with the exactly-once file sink."""
+    """Live trend over the quote feed, appended exactly once to a trend table;
+    returns the appended rows."""
     work = new_workspace(spark, "stream-trend")
     parsed = D.parse_quotes(_feed_stream(spark, tables_dir, "quote_feed")).filter(F.col("reason").isNull())
     rows = _stream_trend(parsed.select("topic", "feed_part", "feed_offset", "ts", "symbol", "ask_price"),
                          symbol, lateness, dedupe_keys=["topic", "feed_part", "feed_offset"])
-    q = (rows.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-         .start(f"{work}/trend"))
-    q.awaitTermination()
-    return spark.read.schema("ts timestamp, avg_ask double, is_up boolean").parquet(f"{work}/trend")
+    append_stream(rows, f"{work}/trend", f"{work}/checkpoint", "stream-trend").awaitTermination()
+    out = _written(spark, f"{work}/trend", TREND_COLUMNS)
+    return out if out is not None else spark.createDataFrame([], "ts timestamp, avg_ask double, is_up boolean")
 
 
 def retrain_after_stop(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
