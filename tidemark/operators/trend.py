@@ -6,7 +6,8 @@ minute gets no row, and the open (last) minute gets none.
 
 Means are compared exactly: prices are rounded to 8 decimals and summed as
 integers of 1e-8, and ``next_sum * n >= sum * next_n`` decides, so ties are
-always up.  The reported ``avg_ask`` is the plain double mean.
+always up.  The reported ``avg_ask`` is taken from the same exact sum, so it
+does not depend on the order in which partitions are added.
 
 Everything after the first aggregation works on one row per minute, whose
 count grows with the covered time span, not with the number of quotes.
