@@ -37,3 +37,16 @@ def test_published_stems():
 def test_model_words_in_spark(spark):
     got = run(spark, model_words, ["Ponies are HOPPING, ponies hopping", "", None])
     assert got == [["poni", "hopping,", "poni", "hop"], [], []]
+
+
+def test_keyword_matching(spark):
+    from tidemark.operators.filters import track_keywords
+
+    # Made-up posts.
+    texts = ["#zolcoin up", "ZolCoin!", "(zolcoin)", "zolcoin's", "zolcoins", "zolcoin2", "@zolcoin_news",
+             "ézolcoin", "", "a.b (x+y)"]
+    df = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    got = sorted(r.post_id for r in track_keywords(df).collect())
+    assert got == [0, 1, 2, 3]
+    assert sorted(r.post_id for r in track_keywords(df, ["x+y"]).collect()) == [9]
+    assert track_keywords(df, []).count() == 0 and track_keywords(df, [""]).count() == 0
