@@ -142,3 +142,7 @@ def test_append_new_trend_rows_rerun_appends_nothing(spark, scratch_dir):
     table = read_table(spark, loc)
     assert table.count() == stored.count() + first
     assert stored.exceptAll(table).count() == 0
+
+
+def test_no_symbols_selects_nothing(spark):
+    assert T.symbol_rows(fixture_quotes(spark), []).count() == 0

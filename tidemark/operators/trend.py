@@ -54,6 +54,8 @@ def symbol_rows(quotes: DataFrame, symbols) -> DataFrame:
     if isinstance(symbols, str):
         symbols = [symbols]
     symbols = list(symbols)
+    if not symbols:
+        return quotes.limit(0)
     prefix = None
     exact = F.rtrim("symbol").isin(symbols)
     for s in symbols:
