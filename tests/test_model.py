@@ -85,3 +85,14 @@ def test_evaluate_with_probability(spark):
     rows = {r["split"]: r for r in evaluate_model_auc(spark, data_dir("odd"), score="probability").collect()}
     assert rows["train"]["n_posts"] + rows["test"]["n_posts"] == rows["all"]["n_posts"]
     assert all(r["auc"] is None or 0 <= r["auc"] <= 1 for r in rows.values())
+
+
+def test_unreadable_model_raises(spark, scratch_dir):
+    import pytest
+
+    root = f"{scratch_dir}/models"
+    # A made-up, broken model version: the folders exist but hold no model.
+    spark.range(1).write.parquet(f"{root}/version=20990101T000000000000/word_vectors")
+    spark.range(1).write.parquet(f"{root}/version=20990101T000000000000/classifier")
+    with pytest.raises(Exception):
+        ML.load_models(spark, root)
