@@ -75,6 +75,10 @@ def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_quotes(batch).persist()
         try:
+            # Running the batch once (into the cache) also commits the dedup
+            # state; a batch without rows (a watermark step) writes nothing.
+            if parsed.count() == 0:
+                return
             # Replays were already removed by the stateful step above.
             good = D.valid_rows(parsed, ["topic", *D.QUOTE_COLUMNS], distinct=False).select(
                 _position_id(floor).alias("quote_id"), "ts",
@@ -100,6 +104,8 @@ def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoin
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_posts(batch).persist()
         try:
+            if parsed.count() == 0:
+                return
             good = D.valid_rows(parsed, ["topic", *D.POST_COLUMNS], distinct=False)
             if models is None:
                 good = good.withColumn("prediction", F.lit(None).cast("boolean"))

@@ -20,7 +20,14 @@ def append_stream(df: DataFrame, table_loc: str, checkpoint: str, tag: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_segment_once(batch, table_loc, f"{tag}-batch-{batch_id:012d}")
+        # Run the batch once (stateful steps commit their state), then write
+        # it unless it is empty.
+        rows = batch.persist()
+        try:
+            if rows.count() > 0:
+                commit_segment_once(rows, table_loc, f"{tag}-batch-{batch_id:012d}")
+        finally:
+            rows.unpersist()
 
     writer = (
         df.writeStream.outputMode(output_mode)
