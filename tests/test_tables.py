@@ -55,3 +55,13 @@ def test_backfill_in_place(spark, scratch_dir):
     assert scored.count() > 0
     assert read_table(spark, loc).filter("prediction IS NULL").count() == 0
     assert model.score_unscored_job(spark, loc, loc, f"{scratch_dir}/models").count() == 0
+
+
+def test_plain_parquet_is_not_written_into(spark, scratch_dir):
+    import pytest
+
+    plain = f"{scratch_dir}/plain"
+    spark.range(3).write.parquet(plain)
+    with pytest.raises(ValueError):
+        append_table(spark.range(1), plain)
+    assert read_table(spark, plain).count() == 3

@@ -34,6 +34,15 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_visible_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of ``path`` that readers see (not ``_`` or ``.``)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(p))
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically move ``src`` to a new name ``dst``; False if ``dst`` exists."""
     fs, s = _fs_and_path(spark, src)

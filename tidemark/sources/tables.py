@@ -40,6 +40,17 @@ def current_snapshot(spark: SparkSession, loc: str) -> str | None:
     return f"{loc}/{max(snaps)}" if snaps else None
 
 
+def _writable_snapshot(spark: SparkSession, loc: str) -> str:
+    """The snapshot new segments go to; refuses a plain Parquet location,
+    whose files a snapshot would hide from readers."""
+    snap = current_snapshot(spark, loc)
+    if snap is not None:
+        return snap
+    if fs.exists(spark, loc) and (not fs.is_dir(spark, loc) or fs.list_visible_names(spark, loc)):
+        raise ValueError(f"{loc} holds data but is not a table; copy it with create_table first")
+    return f"{loc}/{SNAPSHOT_PREFIX}{0:06d}"
+
+
 def read_table(spark: SparkSession, loc: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the current image of a table (or a plain Parquet location)."""
     snap = current_snapshot(spark, loc)
@@ -56,7 +67,7 @@ def create_table(df: DataFrame, loc: str) -> str:
     spark = df.sparkSession
     if current_snapshot(spark, loc) is not None:
         raise FileExistsError(f"table already exists at {loc}")
-    target = f"{loc}/{SNAPSHOT_PREFIX}{0:06d}/{_segment_name('base')}"
+    target = f"{_writable_snapshot(spark, loc)}/{_segment_name('base')}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -82,8 +93,7 @@ def commit_segment_once(df: DataFrame, loc: str, segment: str) -> bool:
     written.  This makes micro-batch writes idempotent.
     """
     spark = df.sparkSession
-    snap = current_snapshot(spark, loc) or f"{loc}/{SNAPSHOT_PREFIX}{0:06d}"
-    target = f"{snap}/{segment}"
+    target = f"{_writable_snapshot(spark, loc)}/{segment}"
     if fs.exists(spark, target):
         return False
     staging = f"{loc}/_staging-{uuid.uuid4().hex}"
