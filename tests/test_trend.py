@@ -146,3 +146,15 @@ def test_append_new_trend_rows_rerun_appends_nothing(spark, scratch_dir):
 
 def test_no_symbols_selects_nothing(spark):
     assert T.symbol_rows(fixture_quotes(spark), []).count() == 0
+
+
+def test_later_minimum_across_chunks(spark):
+    rnd = random.Random(9)
+    minutes = sorted(rnd.sample(range(0, 4 * 1440), 300))
+    rows = [(at(m), rnd.randint(0, 1000)) for m in minutes]
+    df = spark.createDataFrame(rows, "minute timestamp, tick long")
+    for chunk in ("1 day", "1 hour", "10 minutes"):
+        got = {r["minute"]: r["later"] for r in T.with_later_minimum(df, "minute", "tick", "later", chunk).collect()}
+        for i, (m, _) in enumerate(rows):
+            rest = [t for _, t in rows[i + 1:]]
+            assert got[m] == (min(rest) if rest else None), (chunk, m)

@@ -151,6 +151,30 @@ def refresh_rows(quotes: DataFrame, trend: DataFrame, as_of=None, width: str = "
     return new_rows(minute_trend(pending, width), trend)
 
 
+def with_later_minimum(rows: DataFrame, order: str, value: str, out: str,
+                       chunk: str = "1 day") -> DataFrame:
+    """Add ``out`` = the minimum of ``value`` over all rows later in ``order``
+    (a timestamp), null for the last row.
+
+    A suffix minimum over every row would be one unpartitioned window.  Here
+    rows are cut into time chunks: a window partitioned by chunk covers the
+    rest of each row's own chunk, and one row per chunk gives the minimum over
+    all later chunks.
+    """
+    keyed = rows.withColumn("_chunk", bucket_start(order, chunk))
+    per_chunk = keyed.groupBy("_chunk").agg(F.min(value).alias("_chunk_min"))
+    # One row per chunk (per day): tiny, whatever the number of rows.
+    after = Window.orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    later_chunks = per_chunk.select("_chunk", F.min("_chunk_min").over(after).alias("_later_chunks"))
+    inside = Window.partitionBy("_chunk").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    return (
+        keyed.withColumn("_later_inside", F.min(value).over(inside))
+        .join(F.broadcast(later_chunks), "_chunk")
+        .withColumn(out, F.least("_later_inside", "_later_chunks"))
+        .drop("_chunk", "_later_inside", "_later_chunks")
+    )
+
+
 def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minute") -> DataFrame:
     """Rows a refresh run at every whole minute would have appended over time.
 
@@ -161,8 +185,8 @@ def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minut
     earlier tick (the mark then passed it), i.e. iff ``T(m) <= T(m')`` for every
     later candidate m'.  Its values use the quotes visible at ``T(m)``.
 
-    This closes the tick-by-tick loop into two aggregations and one window over
-    one row per minute.
+    This closes the tick-by-tick loop into two aggregations and a suffix
+    minimum over one row per minute (partitioned by day).
     """
     mark = high_water_mark(trend)
     q = pending_quotes(quotes, mark, None, width)
@@ -185,8 +209,7 @@ def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minut
         shift(bucket_start(F.greatest("seen", "next_seen"), width), width),
     )
     cand = cand.withColumn("tick", tick).filter(F.col("tick") <= last_tick)
-    later = Window.orderBy("minute").rowsBetween(1, Window.unboundedFollowing)
-    written = cand.withColumn("later_tick", F.min("tick").over(later)).filter(
+    written = with_later_minimum(cand, "minute", "tick", "later_tick").filter(
         F.col("later_tick").isNull() | (F.col("tick") <= F.col("later_tick"))
     ).select("minute", "tick")
     written = broadcast_if_small(cut_lineage(written))
