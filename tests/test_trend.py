@@ -158,3 +158,33 @@ def test_later_minimum_across_chunks(spark):
         for i, (m, _) in enumerate(rows):
             rest = [t for _, t in rows[i + 1:]]
             assert got[m] == (min(rest) if rest else None), (chunk, m)
+
+
+def test_refresh_by_symbol_steps_equal_one_run(spark):
+    from pyspark.sql import types as Ty
+
+    rnd = random.Random(21)
+    rows = []
+    for sym in ("AAA", "BBB", "CCC"):
+        for m in range(50):
+            if rnd.random() < 0.75:
+                for _ in range(rnd.randint(1, 3)):
+                    rows.append((at(m, rnd.randint(0, 59)), float(rnd.choice([10, 11, 12])), sym))
+    q = spark.createDataFrame(rows, "ts timestamp, ask_price double, symbol string")
+    schema = Ty.StructType([Ty.StructField("symbol", Ty.StringType())] + TREND.fields)
+    # One symbol already has stored rows up to minute 9.
+    stored = T.minute_trend(q.filter("symbol = 'BBB' AND ts < '2024-01-01 00:10:00'"), by=("symbol",))
+    trend = spark.createDataFrame(stored.select("symbol", "ts", "avg_ask", "is_up").collect(), schema)
+    grown = trend
+    for m in range(5, 60, 9):
+        grown = grown.unionByName(T.refresh_rows(q, grown, at(m, 30), by=("symbol",)).select(*schema.names))
+        grown = spark.createDataFrame(grown.collect(), schema)
+    once = trend.unionByName(T.refresh_rows(q, trend, at(59, 30), by=("symbol",)).select(*schema.names))
+    key = lambda df: sorted((r["symbol"], r["ts"], r["avg_ask"], r["is_up"]) for r in df.collect())
+    assert key(grown) == key(once)
+    # Each symbol continues from its own mark: BBB adds nothing at or before its mark.
+    added = T.refresh_rows(q, trend, at(59, 30), by=("symbol",))
+    mark = trend.agg(F.max("ts")).first()[0]
+    assert added.filter(F.col("symbol") == "BBB").filter(F.col("ts") <= mark).count() == 0
+    assert added.filter(F.col("symbol") == "BBB").count() > 0
+    assert added.filter("symbol = 'AAA' AND ts < '2024-01-01 00:10:00'").count() > 0

@@ -143,12 +143,28 @@ def new_rows(candidates: DataFrame, existing: DataFrame, keys=("ts",)) -> DataFr
     return candidates.join(existing.select(*keys), list(keys), "left_anti")
 
 
-def refresh_rows(quotes: DataFrame, trend: DataFrame, as_of=None, width: str = "1 minute") -> DataFrame:
+def refresh_rows(quotes: DataFrame, trend: DataFrame, as_of=None, width: str = "1 minute",
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """Trend rows a refresh at ``as_of`` appends: minutes after the mark whose
-    next minute has closed.  ``quotes`` is one instrument's quotes."""
-    mark = high_water_mark(trend)
-    pending = pending_quotes(quotes, mark, as_of, width)
-    return new_rows(minute_trend(pending, width), trend)
+    next minute has closed.
+
+    Without ``by``, ``quotes`` is one instrument's quotes and the mark is one
+    literal bound that reaches the scan.  With ``by`` (such as the symbol), the
+    trend table holds one series per key, each key continues from its own mark
+    (keys without rows start from their first quote), and the marks, one row
+    per key, are joined to the quotes.
+    """
+    if not by:
+        mark = high_water_mark(trend)
+        pending = pending_quotes(quotes, mark, as_of, width)
+        return new_rows(minute_trend(pending, width), trend)
+    keys = list(by)
+    marks = broadcast_if_small(cut_lineage(trend.groupBy(*keys).agg(F.max("ts").alias("_mark"))))
+    pending = quotes.join(marks, keys, "left").filter(
+        F.col("_mark").isNull() | (F.col("ts") >= shift("_mark", width))
+    ).drop("_mark")
+    pending = pending_quotes(pending, None, as_of, width)
+    return new_rows(minute_trend(pending, width, by), trend, keys=(*keys, "ts"))
 
 
 def with_later_minimum(rows: DataFrame, order: str, value: str, out: str,
