@@ -184,3 +184,27 @@ def test_append_stream_restarts_exactly_once(spark, scratch_dir):
     stream = spark.readStream.schema("id long").parquet(f"{src}/*")
     append_stream(stream, f"{scratch_dir}/t", f"{scratch_dir}/ck", "ids").awaitTermination()
     assert sorted(r.id for r in read_table(spark, f"{scratch_dir}/t").collect()) == list(range(8))
+
+
+def test_stream_trend_by_symbol_equals_batch(spark, scratch_dir):
+    from tidemark.operators.trend import minute_trend
+
+    feed_dir = f"{scratch_dir}/feed"
+    base = 1704067200
+    rows, off = [], 0
+    for sym, prices in (("AAA", [1, 2, 2, 3, 1, 5]), ("BBB", [7, 6, 6, 8, 9, 9])):
+        for m, p in enumerate(prices):
+            msg = (f'{{"s": "{sym}", "b": "1", "B": "1", "a": "{p}", "A": "1", "timestamp": {base + 60 * m + 5}}}')
+            rows.append((off, 0, "book-ticker", SENT, msg.encode()))
+            off += 1
+    rows.append((off, 0, "book-ticker", SENT, quote_msg(off, ts=base + 3600)))  # moves the watermark on
+    land(spark, feed_dir, "f1", rows)
+    parsed = D.parse_quotes(read_feed_stream(spark, f"{feed_dir}/*")).filter("reason IS NULL")
+    out = f"{scratch_dir}/trend"
+    (stream_trend(parsed, symbol=None, lateness="1 minute", by=("symbol",))
+     .writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck")
+     .trigger(availableNow=True).start(out).awaitTermination())
+    got = {(r["symbol"], r["ts"]): r["is_up"] for r in spark.read.parquet(out).collect()}
+    batch = D.valid_rows(D.parse_quotes(spark.read.parquet(f"{feed_dir}/*")), D.QUOTE_COLUMNS)
+    want = {(r["symbol"], r["ts"]): r["is_up"] for r in minute_trend(batch, by=("symbol",)).collect()}
+    assert got == want and len(got) == 10

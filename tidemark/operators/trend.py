@@ -122,6 +122,11 @@ def high_water_mark(trend: DataFrame) -> datetime | None:
     return trend.agg(F.max("ts").alias("mark")).first()["mark"]
 
 
+def high_water_marks(trend: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Latest stored minute per key (one row per key), as ``mark``."""
+    return trend.groupBy(*by).agg(F.max("ts").alias("mark"))
+
+
 def pending_quotes(quotes: DataFrame, mark: datetime | None, as_of=None,
                    width: str = "1 minute") -> DataFrame:
     """Quotes a refresh still has to read: ``mark + width <= ts < floor(as_of)``.
@@ -159,7 +164,7 @@ def refresh_rows(quotes: DataFrame, trend: DataFrame, as_of=None, width: str = "
         pending = pending_quotes(quotes, mark, as_of, width)
         return new_rows(minute_trend(pending, width), trend)
     keys = list(by)
-    marks = broadcast_if_small(cut_lineage(trend.groupBy(*keys).agg(F.max("ts").alias("_mark"))))
+    marks = broadcast_if_small(cut_lineage(high_water_marks(trend, by).withColumnRenamed("mark", "_mark")))
     pending = quotes.join(marks, keys, "left").filter(
         F.col("_mark").isNull() | (F.col("ts") >= shift("_mark", width))
     ).drop("_mark")

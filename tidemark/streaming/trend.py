@@ -18,10 +18,14 @@ from tidemark.functions.time import bucket_start, width_seconds
 from tidemark.operators.trend import exact_mean, exact_units, symbol_rows
 
 
-def stream_trend(quotes: DataFrame, symbol: str = "ZOLUSDX", lateness: str = "2 minutes",
-                 width: str = "1 minute", dedupe_keys: list[str] | None = None) -> DataFrame:
-    """Streaming trend rows (ts, avg_ask, is_up) from a stream of quotes with
-    ``ts``, ``symbol`` and ``ask_price``.
+def stream_trend(quotes: DataFrame, symbol: str | None = "ZOLUSDX", lateness: str = "2 minutes",
+                 width: str = "1 minute", dedupe_keys: list[str] | None = None,
+                 by: tuple[str, ...] = ()) -> DataFrame:
+    """Streaming trend rows (``by`` keys, ts, avg_ask, is_up) from a stream of
+    quotes with ``ts``, ``symbol`` and ``ask_price``.
+
+    ``symbol`` keeps one instrument (None keeps all); ``by`` keeps one series
+    per key, as in the batch trend.
 
     With ``dedupe_keys`` (such as the feed record key), repeated records within
     the lateness allowance count once; both stateful steps share the one
@@ -29,13 +33,13 @@ def stream_trend(quotes: DataFrame, symbol: str = "ZOLUSDX", lateness: str = "2
     """
     span = f"{2 * width_seconds(width)} seconds"
     step = f"{width_seconds(width)} seconds"
-    q = symbol_rows(quotes, symbol).withWatermark("ts", lateness)
+    q = (quotes if symbol is None else symbol_rows(quotes, symbol)).withWatermark("ts", lateness)
     if dedupe_keys:
         q = q.dropDuplicatesWithinWatermark(dedupe_keys)
     q = q.withColumn("_minute", bucket_start("ts", width)).withColumn("_units", exact_units("ask_price"))
     w = F.window("ts", span, step)
     first = F.col("_minute") == F.col("window.start")
-    agg = q.groupBy(w).agg(
+    agg = q.groupBy(w, *by).agg(
         F.count(F.when(first, 1)).alias("n"),
         F.sum(F.when(first, F.col("_units"))).alias("units"),
         F.count(F.when(~first, 1)).alias("next_n"),
@@ -46,5 +50,5 @@ def stream_trend(quotes: DataFrame, symbol: str = "ZOLUSDX", lateness: str = "2
         >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
     )
     return agg.filter((F.col("n") > 0) & (F.col("next_n") > 0)).select(
-        F.col("window.start").alias("ts"), exact_mean("units", "n").alias("avg_ask"), is_up.alias("is_up")
+        *by, F.col("window.start").alias("ts"), exact_mean("units", "n").alias("avg_ask"), is_up.alias("is_up")
     )
