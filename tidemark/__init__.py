@@ -15,5 +15,3 @@ Layout:
 
 MAIN_SYMBOL = "ZOLUSDX"
 MAIN_KEYWORD = "zolcoin"
-QUOTE_TOPIC = "book-ticker"
-POST_TOPIC = "posts-zolcoin"
