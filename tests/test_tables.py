@@ -65,3 +65,19 @@ def test_plain_parquet_is_not_written_into(spark, scratch_dir):
     with pytest.raises(ValueError):
         append_table(spark.range(1), plain)
     assert read_table(spark, plain).count() == 3
+
+
+def test_compact_keeps_rows_in_fewer_files(spark, scratch_dir):
+    import glob
+
+    from tidemark.sources.tables import compact_table
+
+    loc = f"{scratch_dir}/t"
+    create_table(spark.range(0, 10), loc)
+    for i in range(1, 6):
+        append_table(spark.range(i * 10, i * 10 + 10).repartition(3), loc)
+    before = len(glob.glob(f"{loc}/snapshot=000000/**/*.parquet", recursive=True))
+    compact_table(spark, loc, rows_per_file=100)
+    after = len(glob.glob(f"{loc}/snapshot=000001/**/*.parquet", recursive=True))
+    assert sorted(r.id for r in read_table(spark, loc).collect()) == list(range(60))
+    assert after == 1 < before

@@ -158,3 +158,15 @@ def read_by_day(spark: SparkSession, path: str, ts: str = "ts", start=None, end=
     if end is not None:
         df = df.filter(F.col(day) <= utc_day(ts_literal(end)))
     return time_range(df, ts, start, end)
+
+
+def compact_table(spark: SparkSession, loc: str, rows_per_file: int = 5_000_000) -> str:
+    """Rewrite the current image of a table as a new snapshot in files of about
+    ``rows_per_file`` rows (streaming appends leave one small segment per
+    micro-batch).  Run it while no job appends to the table: rows committed to
+    the old snapshot after the read would not be carried over.
+    """
+    current = read_table(spark, loc)
+    n = current.count()
+    files = max(1, -(-n // rows_per_file))
+    return replace_table(current.repartition(files), loc)
