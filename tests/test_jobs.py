@@ -113,3 +113,20 @@ def test_score_unscored_posts(spark, scratch_dir):
     with_words = scored.join(text.post_words(spark, d), "post_id").groupBy(F.col("words").cast("string")).agg(
         F.countDistinct("prediction").alias("k"))
     assert with_words.filter("k > 1").count() == 0
+
+
+def test_retrain_after_stop_counts_stored_and_backlog_posts(spark):
+    from tidemark.operators.decode import POST_COLUMNS, parse_posts, valid_rows
+    from tidemark.operators.labels import label_posts
+    from tidemark.plans.streams import retrain_after_stop
+
+    d = data_dir("odd")
+    metrics = {r["split"]: (r["n_posts"], r["auc"]) for r in retrain_after_stop(spark, d).collect()}
+    stored = spark.read.parquet(f"{d}/posts.parquet").select("post_id", "ts", "text")
+    backlog = valid_rows(parse_posts(spark.read.parquet(f"{d}/post_feed.parquet")), POST_COLUMNS)
+    caught_up = spark.read.parquet(f"{d}/trend.parquet").select("ts", "avg_ask", "is_up") \
+        .unionByName(trend.caught_up_rows(spark, d))
+    want = label_posts(stored, caught_up).count() + label_posts(backlog, caught_up, keep=("ts", "text")).count()
+    assert metrics["all"][0] == want
+    assert metrics["train"][0] + metrics["test"][0] == want
+    assert all(a is None or 0 <= a <= 1 for _, a in metrics.values())
