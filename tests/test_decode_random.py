@@ -102,3 +102,69 @@ def test_random_quotes_follow_the_rules(spark):
             mismatches.append((payloads[r["feed_offset"]], r["reason"], reason, got_row, want_row))
     assert not mismatches, mismatches[:3]
     assert {r["reason"] for r in parsed} == {None, "not_json", "no_symbol", "bad_price", "no_time"}
+
+
+def expected_post(payload):
+    if payload is None:
+        return "not_json", None
+    try:
+        m = json.loads(payload.decode("utf-8"), parse_constant=_reject_constant)
+    except (UnicodeDecodeError, ValueError):
+        return "not_json", None
+    if not isinstance(m, dict):
+        return "not_json", None
+    text = field_text(m.get("text"))
+    if text is None:
+        return "no_text", None
+    ms = field_text(m.get("timestamp_ms"))
+    if ms is None or not re.fullmatch(r"[0-9]+", ms):
+        return "bad_time", None
+    ts = datetime(1970, 1, 1) + timedelta(milliseconds=int(ms))
+    rcv_text = field_text(m.get("receivedat"))
+    rcv = None
+    if rcv_text is not None and NUMBER.match(rcv_text) and math.isfinite(float(rcv_text)):
+        micros = int((Decimal(rcv_text) * 1_000_000).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        rcv = datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    sid = field_text(m.get("id"))
+    sid = int(sid) if sid is not None and re.fullmatch(r"-?[0-9]+", sid) and abs(int(sid)) < 2**63 else None
+    return None, (sid, ts, rcv, text)
+
+
+def random_post(rnd):
+    # Made-up post messages: texts with escapes, raw Unicode and white space; notices; broken fields.
+    text = rnd.choice(['"zolcoin up"', '"caf\\u00e9  \\t x"', '"m\\u00fcnze \\ud83e\\udd21"', '"raw müll 💎"',
+                       '""', '"   "', "null", '"RT @a: $ZOL\\nnext"'])
+    parts = {"id": rnd.choice([str(rnd.randint(1, 2**62)), '"123"', "null", "1.5"]),
+             "text": text,
+             "timestamp_ms": rnd.choice(['"%d"' % rnd.randint(1_700_000_000_000, 1_800_000_000_000), "%d" % rnd.randint(1_700_000_000_000, 1_800_000_000_000),
+                                         '"17x"', "null", "1.7e12", '" 1700000000000"']),
+             "receivedat": rnd.choice(["%.6f" % rnd.uniform(1.7e9, 1.8e9), '"%.2f"' % rnd.uniform(1.7e9, 1.8e9),
+                                       '"abc"', "null", "1e400"]),
+             "user": '{"name": "u1", "id": 5}'}
+    for k in list(parts):
+        if rnd.random() < 0.07:
+            del parts[k]
+    body = "{" + ", ".join(f'"{k}": {v}' for k, v in parts.items()) + "}"
+    shape = rnd.random()
+    if shape < 0.03:
+        return None
+    if shape < 0.06:
+        return body[: rnd.randint(0, len(body) - 1)].encode()
+    if shape < 0.09:
+        return rnd.choice([b'{"limit": {"track": 3}}', b'{"delete": {"status": {"id": 1}}}', b"[]", b""])
+    return body.encode("utf-8")
+
+
+def test_random_posts_follow_the_rules(spark):
+    rnd = random.Random(77)
+    payloads = [random_post(rnd) for _ in range(3000)]
+    feed = spark.createDataFrame([(i, 0, "posts-zolcoin", SENT, p) for i, p in enumerate(payloads)], FEED)
+    parsed = D.parse_posts(feed).collect()
+    mismatches = []
+    for r in parsed:
+        reason, row = expected_post(payloads[r["feed_offset"]])
+        got = None if r["reason"] else (r["source_id"], r["ts"], r["received_at"], r["text"])
+        if r["reason"] != reason or got != row:
+            mismatches.append((payloads[r["feed_offset"]], r["reason"], reason, got, row))
+    assert not mismatches, mismatches[:3]
+    assert {r["reason"] for r in parsed} == {None, "not_json", "no_text", "bad_time"}
