@@ -130,3 +130,38 @@ def test_retrain_after_stop_counts_stored_and_backlog_posts(spark):
     assert metrics["all"][0] == want
     assert metrics["train"][0] + metrics["test"][0] == want
     assert all(a is None or 0 <= a <= 1 for _, a in metrics.values())
+
+
+def test_embedding_equals_join_on_word_vectors(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    d = data_dir("odd")
+    rows = text.training_rows(spark, d)
+    vectors = ML.fit_word_vectors(rows)
+    vec = ML.word_vectors(vectors, spark)
+    # Average by hand: explode the words, join their vectors, sum, divide by all words.
+    exploded = rows.select("post_id", F.size("words").alias("n"), F.explode_outer("words").alias("word"))
+    joined = exploded.join(vec, "word", "left")
+    summed = joined.groupBy("post_id", "n").agg(*[
+        F.sum(F.coalesce(F.col("vector")[i], F.lit(0.0))).alias(f"s{i}") for i in range(3)])
+    manual = {r["post_id"]: [0.0 if r["n"] == 0 else r[f"s{i}"] / r["n"] for i in range(3)]
+              for r in summed.collect()}
+    got = {r["post_id"]: r["f"] for r in
+           ML.embed(rows, vectors).select("post_id", vector_to_array("features").alias("f")).collect()}
+    assert set(got) == set(manual)
+    assert all(abs(a - b) < 1e-6 for k in got for a, b in zip(got[k], manual[k]))
+
+
+def test_predictions_equal_the_linear_rule(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    d = data_dir("odd")
+    rows = text.training_rows(spark, d)
+    vectors, feats = model.featurised(spark, rows)
+    clf = ML.fit_classifier(feats)
+    w = {r["term"]: r["weight"] for r in ML.classifier_terms(clf, spark).collect()}
+    got = ML.predict(feats, clf).select("post_id", vector_to_array("features").alias("f"), "prediction").collect()
+    for r in got:
+        margin = w["intercept"] + sum(w[f"f{i}"] * r["f"][i] for i in range(3))
+        if abs(margin) > 1e-9:
+            assert r["prediction"] == (margin > 0), r["post_id"]
