@@ -165,3 +165,30 @@ def test_predictions_equal_the_linear_rule(spark):
         margin = w["intercept"] + sum(w[f"f{i}"] * r["f"][i] for i in range(3))
         if abs(margin) > 1e-9:
             assert r["prediction"] == (margin > 0), r["post_id"]
+
+
+def test_classifier_weights_maximise_training_likelihood(spark):
+    import math
+
+    from pyspark.ml.functions import vector_to_array
+
+    d = data_dir("odd")
+    _, feats = model.featurised(spark, text.training_rows(spark, d))
+    train = feats.filter("split = 'train'")
+    clf = ML.fit_classifier(train)
+    w = {r["term"]: r["weight"] for r in ML.classifier_terms(clf, spark).collect()}
+    data = [(r["f"], r["label"]) for r in train.select(vector_to_array("features").alias("f"), "label").collect()]
+
+    def loglik(weights):
+        total = 0.0
+        for f, y in data:
+            m = weights["intercept"] + sum(weights[f"f{i}"] * f[i] for i in range(3))
+            total += -math.log1p(math.exp(-m)) if y == 1 else -math.log1p(math.exp(m))
+        return total
+
+    best = loglik(w)
+    for term in w:
+        for step in (1e-3, -1e-3):
+            moved = dict(w)
+            moved[term] += step * (1 + abs(w[term]))
+            assert loglik(moved) <= best + 1e-6 * len(data), (term, step)
