@@ -184,13 +184,14 @@ def with_later_minimum(rows: DataFrame, order: str, value: str, out: str,
     """
     keyed = rows.withColumn("_chunk", bucket_start(order, chunk))
     per_chunk = keyed.groupBy("_chunk").agg(F.min(value).alias("_chunk_min"))
-    # One row per chunk (per day): tiny, whatever the number of rows.
+    # One row per chunk (per day): its size follows the covered time span.
     after = Window.orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
-    later_chunks = per_chunk.select("_chunk", F.min("_chunk_min").over(after).alias("_later_chunks"))
+    later_chunks = broadcast_if_small(cut_lineage(
+        per_chunk.select("_chunk", F.min("_chunk_min").over(after).alias("_later_chunks"))))
     inside = Window.partitionBy("_chunk").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
     return (
         keyed.withColumn("_later_inside", F.min(value).over(inside))
-        .join(F.broadcast(later_chunks), "_chunk")
+        .join(later_chunks, "_chunk")
         .withColumn(out, F.least("_later_inside", "_later_chunks"))
         .drop("_chunk", "_later_inside", "_later_chunks")
     )
