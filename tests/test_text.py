@@ -50,3 +50,15 @@ def test_keyword_matching(spark):
     assert got == [0, 1, 2, 3]
     assert sorted(r.post_id for r in track_keywords(df, ["x+y"]).collect()) == [9]
     assert track_keywords(df, []).count() == 0 and track_keywords(df, [""]).count() == 0
+
+
+def test_random_texts_tokenize_like_the_rule(spark):
+    import random
+    import re
+
+    rnd = random.Random(5)
+    alphabet = ["a", "B", "z", " ", "\t", "\n", "\x0b", "\x0c", "\r", "\xa0", "É", "ß", "💎", ".", "#", "$", "'", "Ü"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(2000)]
+    got = run(spark, tokens, texts)
+    want = [[w for w in re.split(r"[ \t\n\x0b\x0c\r]", t.lower()) if w] for t in texts]
+    assert got == want
