@@ -208,3 +208,25 @@ def test_stream_trend_by_symbol_equals_batch(spark, scratch_dir):
     batch = D.valid_rows(D.parse_quotes(spark.read.parquet(f"{feed_dir}/*")), D.QUOTE_COLUMNS)
     want = {(r["symbol"], r["ts"]): r["is_up"] for r in minute_trend(batch, by=("symbol",)).collect()}
     assert got == want and len(got) == 10
+
+
+def test_unbounded_replay_dedup_across_restarts(spark, scratch_dir):
+    from datetime import timedelta
+
+    feed_dir, work = f"{scratch_dir}/feed", f"{scratch_dir}/work"
+    first = [(i, 0, "book-ticker", SENT, quote_msg(i)) for i in range(6)]
+    land(spark, feed_dir, "f1", first)
+    ckpt = f"{work}/ckpt"
+
+    def run():
+        S.ingest_quotes(read_feed_stream(spark, f"{feed_dir}/*"), f"{work}/quotes", f"{work}/rejects",
+                        ckpt, 1, replay_window=None).awaitTermination()
+
+    run()
+    # Made-up replays sent much later than any window: still recognised.
+    late = SENT + timedelta(days=30)
+    land(spark, feed_dir, "f2", [(i, 0, "book-ticker", late, quote_msg(i + 100)) for i in range(6, 9)])
+    run()
+    land(spark, feed_dir, "f3", first)
+    run()
+    assert read_table(spark, f"{work}/quotes").count() == 9

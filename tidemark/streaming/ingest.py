@@ -3,7 +3,7 @@
 Each query reads a feed as a stream and, per micro-batch:
 
 1. drops replayed copies of a feed record (stream state keyed on the record,
-   kept for ``replay_window`` of feed time);
+   kept for ``replay_window`` of feed time, or for good with None);
 2. decodes and validates messages; rejects go to a quarantine table with the
    first failing check;
 3. stamps ``processed_at`` (the batch's processing time) and gives each row an
@@ -59,7 +59,16 @@ def id_floor(spark: SparkSession, checkpoint: str, table_loc: str | None, id_col
     return int(given)
 
 
-def _deduplicated(feed: DataFrame, replay_window: str) -> DataFrame:
+def _deduplicated(feed: DataFrame, replay_window: str | None) -> DataFrame:
+    """Drop replayed copies of feed records across micro-batches.
+
+    With a ``replay_window`` the state is bounded: a record key is remembered
+    for that long in feed time (``sent_at``).  With None every key is kept for
+    good: exact for any replay delay, at the cost of state that grows with the
+    feed (use the RocksDB state store).
+    """
+    if replay_window is None:
+        return feed.dropDuplicates(FEED_KEY)
     return feed.withWatermark("sent_at", replay_window).dropDuplicatesWithinWatermark(FEED_KEY)
 
 
@@ -68,7 +77,7 @@ def _segment(tag: str, batch_id: int) -> str:
 
 
 def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpoint: str,
-                  floor: int, tag: str = "quote-ingest", replay_window: str = "7 days",
+                  floor: int, tag: str = "quote-ingest", replay_window: str | None = "7 days",
                   trigger: dict | None = None) -> StreamingQuery:
     """Start the quote ingest query over a streaming feed DataFrame."""
 
@@ -96,7 +105,7 @@ def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpo
 
 
 def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoint: str,
-                 floor: int, models=None, tag: str = "post-ingest", replay_window: str = "7 days",
+                 floor: int, models=None, tag: str = "post-ingest", replay_window: str | None = "7 days",
                  trigger: dict | None = None) -> StreamingQuery:
     """Start the post ingest query; with ``models`` (vectors, classifier) each
     post is scored, without them posts are stored unscored."""
