@@ -123,6 +123,8 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of models refitted on all labelled posts, after a save and a reload."""
     rows = training_rows(spark, tables_dir)
     vectors, feats = featurised(spark, rows)
+    if vectors is None or feats.isEmpty():
+        return spark.createDataFrame([], "post_id long, prediction boolean")
     root = new_workspace(spark, "models")
     ML.save_models(spark, root, vectors, ML.fit_classifier(feats))
     loaded = ML.load_models(spark, root)
@@ -136,11 +138,13 @@ def score_unscored_job(spark: SparkSession, posts_source: str, posts_loc: str, m
     Returns the scored rows (post_id, prediction, processed_at).  Already scored
     posts are left unchanged.
     """
+    posts = read_table(spark, posts_source)
+    todo = posts.filter(F.col("prediction").isNull()).withColumn("words", model_words(F.col("text")))
+    if todo.isEmpty():
+        return spark.createDataFrame([], "post_id long, prediction boolean, processed_at timestamp")
     loaded = ML.load_models(spark, model_root)
     if loaded is None:
         raise FileNotFoundError(f"no saved models under {model_root}")
-    posts = read_table(spark, posts_source)
-    todo = posts.filter(F.col("prediction").isNull()).withColumn("words", model_words(F.col("text")))
     scored = cut_lineage(
         ML.score(todo, *loaded).select("post_id", "prediction", F.current_timestamp().alias("processed_at"))
     )

@@ -150,9 +150,14 @@ def write_by_day(df: DataFrame, path: str, ts: str = "ts", day: str = "day",
 
 
 def read_by_day(spark: SparkSession, path: str, ts: str = "ts", start=None, end=None,
-                day: str = "day") -> DataFrame:
-    """Read a day-split folder; bounds on ``ts`` also prune whole day folders."""
-    df = spark.read.parquet(path)
+                day: str = "day", schema: T.StructType | None = None) -> DataFrame:
+    """Read a day-split folder; bounds on ``ts`` also prune whole day folders.
+
+    Pass ``schema`` (with the ``day`` column) to read a folder that may hold
+    no rows at all.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
     if start is not None:
         df = df.filter(F.col(day) >= utc_day(ts_literal(start)))
     if end is not None:
