@@ -106,3 +106,17 @@ def test_post_feed_lag_against_brute_force(spark):
     assert set(got) == set(want)
     for m, lags in want.items():
         assert got[m][0] == len(lags) and abs(got[m][1] - max(lags)) < 1e-3
+
+
+def test_chart_series_come_back_in_time_order(spark):
+    from tests.conftest import data_dir
+    from tidemark.plans import monitor as plans
+
+    d = data_dir("odd")
+    for fn, keys in ((plans.quote_rate_series, ("minute",)), (plans.post_rate_series, ("minute",)),
+                     (plans.quote_delay_series, ("ts", "quote_id")),
+                     (plans.post_delay_series, ("received_at", "post_id")),
+                     (plans.quote_feed_lag, ("minute",))):
+        rows = fn(spark, d).collect()
+        order = [tuple(r[k] for k in keys) for r in rows]
+        assert len(rows) > 1 and order == sorted(order), fn.__name__
