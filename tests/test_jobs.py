@@ -192,3 +192,15 @@ def test_classifier_weights_maximise_training_likelihood(spark):
             moved = dict(w)
             moved[term] += step * (1 + abs(w[term]))
             assert loglik(moved) <= best + 1e-6 * len(data), (term, step)
+
+
+def test_split_keeps_label_shares(spark):
+    d = data_dir("sf0.01")
+    rows = text.training_rows(spark, d).join(model.split_train_test(spark, d), "post_id")
+    n = rows.count()
+    p = rows.filter("label = 1").count() / n
+    for part in ("train", "test"):
+        sub = rows.filter(F.col("split") == part)
+        size = sub.count()
+        share = sub.filter("label = 1").count() / size
+        assert abs(share - p) <= 4 * (p * (1 - p) / size) ** 0.5 + 1 / size, part
