@@ -204,3 +204,17 @@ def test_split_keeps_label_shares(spark):
         size = sub.count()
         share = sub.filter("label = 1").count() / size
         assert abs(share - p) <= 4 * (p * (1 - p) / size) ** 0.5 + 1 / size, part
+
+
+def test_empty_trend_means_no_mark(spark, tmp_path):
+    d = data_dir("sf0.001")
+    folder = str(tmp_path)
+    for t in ("quotes", "posts", "quote_feed", "post_feed"):
+        spark.read.parquet(f"{d}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    spark.read.parquet(f"{d}/trend.parquet").limit(0).write.parquet(f"{folder}/trend.parquet")
+    assert trend.trend_high_water_mark(spark, folder).first()["mark"] is None
+    assert trend.ignored_late_quotes(spark, folder).count() == 0
+    symbol_quotes = spark.read.parquet(f"{d}/quotes.parquet").filter(F.rtrim("symbol") == "ZOLUSDX").count()
+    assert trend.pending_quotes(spark, folder).count() == symbol_quotes
+    # With no mark, a refresh writes every minute whose successor has quotes.
+    assert trend.refresh_trend(spark, folder).count() == trend.minute_trend(spark, folder).count()
