@@ -158,3 +158,13 @@ def test_stamp_processed_time_uses_clock(spark):
     assert all(r["processed_at"] == clock for r in rows)
     r = rows[0]
     assert abs(r["delay_s"] - (clock - r["ts"]).total_seconds()) < 1e-6
+
+
+def test_stamp_with_a_custom_clock_allows_negative_delays(spark):
+    d = data_dir("sf0.001")
+    times = sorted(r["ts"] for r in ingest.decode_quote_feed(spark, d).select("ts").collect())
+    clock = (times[0] + (times[-1] - times[0]) / 2).replace(microsecond=0)
+    rows = ingest.stamp_processed_time(spark, d, clock=clock).collect()
+    assert all(r["processed_at"] == clock for r in rows)
+    assert any(r["delay_s"] < 0 for r in rows) and any(r["delay_s"] > 0 for r in rows)
+    assert all(abs(r["delay_s"] - (clock - r["ts"]).total_seconds()) < 1e-6 for r in rows)
