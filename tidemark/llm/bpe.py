@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(
 EVERY_SCRIPT = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\p{White_Space}"}
 #: The same classes up to U+024F, spelled out; the standard library's matcher is faster on them.
 LATIN = {"L": "A-Za-zªµºÀ-ÖØ-öø-ɏ", "N": "0-9²³¹¼½¾", "S": "\t-\r \x85\xa0"}
-CACHED = 400_000
+CACHED = 200_000
 NONE = np.int64(1) << 62
 
 
@@ -141,11 +142,11 @@ class Encoder:
                 part = group[i : i + step]
                 self.known.update(zip(part, merge_all([w.encode() for w in part], self.vocabulary), strict=True))
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text, added tokens in the text included, as little-endian 32-bit integers."""
         run, size = [], 0
-        for text in [*texts, None]:
-            if text is None or size > 1 << 21:
+        for text in chain(texts, [None]):
+            if text is None or size > 1 << 20:
                 if len(self.known) > CACHED:
                     self.known = dict(self.whole)
                 new = set()
@@ -175,7 +176,7 @@ def encode(text: Column, spark: SparkSession, tokenizer: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(shared.value))
         for texts in batches:
-            yield pa.array(encoder.encode([x.as_py() or "" for x in texts]), pa.binary())
+            yield pa.array(list(encoder.encode(x.as_py() or "" for x in texts)), pa.binary())
 
     return ids(text)
 

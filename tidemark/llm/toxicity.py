@@ -195,7 +195,7 @@ def learn_words(insults: list[str], others: list[str], landmarks: int) -> Model:
     return Model(table, offset, np.zeros(4))
 
 
-def fit(labelled: DataFrame, text: str, toxic: str, landmarks: int = 1200, examples: int = 5000) -> Model:
+def fit(labelled: DataFrame, text: str, toxic: str, landmarks: int = 1000, examples: int = 3000) -> Model:
     """Learn from labelled texts (0/1); pass a sample of bounded size.
 
     Insults are the words that occur in toxic texts, in several contexts, and hardly elsewhere;
@@ -214,8 +214,8 @@ def fit(labelled: DataFrame, text: str, toxic: str, landmarks: int = 1200, examp
     excess = (F.col("toxic") - texts * rate) / F.sqrt(texts * rate * (1 - rate) + 1e-9)
     marked = [r["word"] for r in counts.where((excess > 5) & (lift > 0.5 + rate / 2)).orderBy(F.desc("toxic"), "word").limit(4 * examples).collect()]
     insults = [r["word"] for r in count_contexts(rows, marked).where("contexts > 4").orderBy(F.desc("contexts"), "word").limit(examples).collect()]
-    others = [r["word"] for r in counts.where((F.col("other") >= 2) & (lift < 0.5)).orderBy(F.xxhash64("word"), "word").limit(examples).collect()]
-    common = [r["word"] for r in counts.where(lift < 0.5).orderBy(F.desc("other"), "word").limit(examples).collect()]
+    others = [r["word"] for r in counts.where((F.col("other") >= 2) & (excess < 3)).orderBy(F.xxhash64("word"), "word").limit(examples).collect()]
+    common = [r["word"] for r in counts.where(excess < 3).orderBy(F.desc("other"), "word").limit(examples).collect()]
     others = list(dict.fromkeys([w for pair in zip(others, common) for w in pair] + others + common))
     if not insults or not others:
         base = np.log(rate / (1 - rate)) if 0 < rate < 1 else 30.0 * (1 if rate else -1)
@@ -226,7 +226,7 @@ def fit(labelled: DataFrame, text: str, toxic: str, landmarks: int = 1200, examp
         def value(words: pa.Array) -> pa.Array:
             return pa.array(model.describe(words)[:, 0], pa.float64())
 
-        worst = counts.where(lift < 0.5).select("word", value("word").alias("value")).where("value > -0.3")
+        worst = counts.where(excess < 3).select("word", value("word").alias("value")).where("value > -0.3")
         hard = [r["word"] for r in worst.orderBy(F.desc("value"), "word").limit(examples // 2).collect()]
         others = [*hard, *(w for w in others if w not in set(hard))]
         model = learn_words(insults, others, landmarks)
