@@ -168,3 +168,18 @@ def test_stamp_with_a_custom_clock_allows_negative_delays(spark):
     assert all(r["processed_at"] == clock for r in rows)
     assert any(r["delay_s"] < 0 for r in rows) and any(r["delay_s"] > 0 for r in rows)
     assert all(abs(r["delay_s"] - (clock - r["ts"]).total_seconds()) < 1e-6 for r in rows)
+
+
+def test_a_message_is_exactly_one_object(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.decode import parse_posts
+
+    # Made-up messages.
+    good = '{"text": "up", "timestamp_ms": "1772409600000"}'
+    cases = {good: None, f" {good}\n": None, good + good: "not_json", f"{good} junk }}": "not_json", f"{good},{good}": "not_json", "[]": "not_json", "": "not_json",
+             "null": "not_json", good.replace('00"', '00\\n"'): "bad_time"}
+    rows = [(i, 0, "posts", None, value.encode()) for i, value in enumerate(cases)]
+    feed = spark.createDataFrame(rows, "feed_offset long, feed_part int, topic string, sent_at timestamp, value binary")
+    got = {r.feed_offset: r.reason for r in parse_posts(feed).select("feed_offset", F.col("reason")).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())

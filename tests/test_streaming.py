@@ -230,3 +230,17 @@ def test_unbounded_replay_dedup_across_restarts(spark, scratch_dir):
     land(spark, feed_dir, "f3", first)
     run()
     assert read_table(spark, f"{work}/quotes").count() == 9
+
+
+def test_feeds_may_be_folders_of_files(spark, scratch_dir):
+    import shutil
+
+    from tests.conftest import data_dir
+    from tidemark.plans import streams
+
+    tables = f"{scratch_dir}/tables"
+    shutil.copytree(data_dir("sf0.001"), tables, ignore=shutil.ignore_patterns("quote_feed.parquet"))
+    spark.read.parquet(f"{data_dir('sf0.001')}/quote_feed.parquet").repartition(4).write.parquet(f"{tables}/quote_feed.parquet")
+    columns = ["ts", "symbol", "ask_price", "bid_price"]
+    one, many = (sorted(map(tuple, streams.ingest_quote_feed(spark, t).select(columns).collect())) for t in (data_dir("sf0.001"), tables))
+    assert one == many and one

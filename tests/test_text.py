@@ -62,3 +62,7 @@ def test_random_texts_tokenize_like_the_rule(spark):
     got = run(spark, tokens, texts)
     want = [[w for w in re.split(r"[ \t\n\x0b\x0c\r]", t.lower()) if w] for t in texts]
     assert got == want
+
+
+def test_long_runs_of_y_are_stemmed():
+    assert stem("he" + "y" * 5000 + "ed").startswith("hey")

@@ -188,3 +188,13 @@ def test_refresh_by_symbol_steps_equal_one_run(spark):
     assert added.filter(F.col("symbol") == "BBB").filter(F.col("ts") <= mark).count() == 0
     assert added.filter(F.col("symbol") == "BBB").count() > 0
     assert added.filter("symbol = 'AAA' AND ts < '2024-01-01 00:10:00'").count() > 0
+
+
+def test_any_finite_price_gives_trend_rows(spark):
+    from tidemark.operators.trend import minute_trend
+
+    prices = [1.1, 1e21, 1e300, 1e300, 2.0, 2.0]
+    rows = [(f"2026-03-02 00:0{i}:05", p) for i, p in enumerate(prices)]
+    quotes = spark.createDataFrame(rows, "ts string, ask_price double").selectExpr("cast(ts as timestamp) ts", "ask_price")
+    got = minute_trend(quotes).orderBy("ts").collect()
+    assert [(r.avg_ask, r.is_up) for r in got] == [(1.1, True), (1e21, True), (1e300, True), (1e300, False), (2.0, True)]

@@ -27,11 +27,21 @@ def jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_job"):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] == ["spark", "tables_dir"] and fn.__annotations__.get("return") == "DataFrame":
                 found[name] = fn
     return found
 
 
+def converted(job, name: str, value: str):
+    """``value`` as the type of the parameter's default; lists are split at commas."""
+    default = inspect.signature(job).parameters[name].default
+    if isinstance(default, (list, tuple)):
+        return value.split(",")
+    if isinstance(default, bool):
+        return value.lower() in ("true", "1", "yes")
+    return type(default)(value) if isinstance(default, (int, float)) else value
+
+
 def main(argv=None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
@@ -41,6 +51,7 @@ def main(argv=None) -> None:
     parser.add_argument("--param", action="append", default=[], help="name=value")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
+    params = {name: converted(available[args.job], name, value) for name, value in params.items()}
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     available[args.job](spark, args.tables_dir, **params).write.mode("errorifexists").parquet(args.output)
 

@@ -1,200 +1,96 @@
-"""Porter's suffix-stripping stemmer (Porter, 1980), with the common revisions.
+"""Suffix stripping by the rules of Porter (1980), with the common revisions.
+
+A word is read as a form: one letter ``c`` or ``v`` per character, for consonant
+and vowel.  Vowels are a, e, i, o, u, and y after a consonant; every other
+character is a consonant, so punctuation inside a token is stemmed as it is.
+The paper's conditions on a stem are then patterns on its form.
 
 Revisions to the paper: words of one or two characters are left alone, step 2
 maps ``bli`` to ``ble`` (instead of ``abli`` to ``able``) and adds ``logi`` to
-``log``.  Any character other than a, e, i, o, u (and y after a consonant)
-counts as a consonant, so punctuation inside a token is stemmed as it is.
-
-This is a small per-word helper; the Spark-side wrapper in ``text`` applies it
-to whole token arrays in Arrow batches with a per-worker cache.
+``log``.
 """
 
 from __future__ import annotations
 
-_VOWELS = frozenset("aeiou")
-
-
-class _Word:
-    __slots__ = ("b", "k", "j")
-
-    def __init__(self, word: str):
-        self.b = list(word)
-        self.k = len(word) - 1
-        self.j = 0
-
-    def cons(self, i: int) -> bool:
-        ch = self.b[i]
-        if ch in _VOWELS:
-            return False
-        if ch == "y":
-            return True if i == 0 else not self.cons(i - 1)
-        return True
-
-    def m(self) -> int:
-        """Measure of b[0..j]: the number of vowel-consonant sequences."""
-        n, i, j = 0, 0, self.j
-        while True:
-            if i > j:
-                return n
-            if not self.cons(i):
-                break
-            i += 1
-        i += 1
-        while True:
-            while True:
-                if i > j:
-                    return n
-                if self.cons(i):
-                    break
-                i += 1
-            i += 1
-            n += 1
-            while True:
-                if i > j:
-                    return n
-                if not self.cons(i):
-                    break
-                i += 1
-            i += 1
-
-    def vowel_in_stem(self) -> bool:
-        return any(not self.cons(i) for i in range(self.j + 1))
-
-    def double_cons(self, j: int) -> bool:
-        return j >= 1 and self.b[j] == self.b[j - 1] and self.cons(j)
-
-    def cvc(self, i: int) -> bool:
-        """Consonant-vowel-consonant ending at i, the last not w, x or y."""
-        if i < 2 or not self.cons(i) or self.cons(i - 1) or not self.cons(i - 2):
-            return False
-        return self.b[i] not in ("w", "x", "y")
-
-    def ends(self, s: str) -> bool:
-        n = len(s)
-        if n > self.k + 1:
-            return False
-        if "".join(self.b[self.k - n + 1 : self.k + 1]) != s:
-            return False
-        self.j = self.k - n
-        return True
-
-    def set_to(self, s: str) -> None:
-        self.b[self.j + 1 : self.k + 1] = list(s)
-        self.k = self.j + len(s)
-
-    def replace_if_measured(self, s: str) -> None:
-        if self.m() > 0:
-            self.set_to(s)
-
-    def step1ab(self) -> None:
-        if self.b[self.k] == "s":
-            if self.ends("sses"):
-                self.k -= 2
-            elif self.ends("ies"):
-                self.set_to("i")
-            elif self.b[self.k - 1] != "s":
-                self.k -= 1
-        if self.ends("eed"):
-            if self.m() > 0:
-                self.k -= 1
-        elif (self.ends("ed") or self.ends("ing")) and self.vowel_in_stem():
-            self.k = self.j
-            if self.ends("at"):
-                self.set_to("ate")
-            elif self.ends("bl"):
-                self.set_to("ble")
-            elif self.ends("iz"):
-                self.set_to("ize")
-            elif self.double_cons(self.k):
-                self.k -= 1
-                if self.b[self.k] in ("l", "s", "z"):
-                    self.k += 1
-            else:
-                self.j = self.k
-                if self.m() == 1 and self.cvc(self.k):
-                    self.set_to("e")
-
-    def step1c(self) -> None:
-        if self.ends("y") and self.vowel_in_stem():
-            self.b[self.k] = "i"
-
-    # Suffix rules keyed by the letter the rule table is indexed on.
-    _STEP2 = {
-        "a": (("ational", "ate"), ("tional", "tion")),
-        "c": (("enci", "ence"), ("anci", "ance")),
-        "e": (("izer", "ize"),),
-        "l": (("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous")),
-        "o": (("ization", "ize"), ("ation", "ate"), ("ator", "ate")),
-        "s": (("alism", "al"), ("iveness", "ive"), ("fulness", "ful"), ("ousness", "ous")),
-        "t": (("aliti", "al"), ("iviti", "ive"), ("biliti", "ble")),
-        "g": (("logi", "log"),),
-    }
-    _STEP3 = {
-        "e": (("icate", "ic"), ("ative", ""), ("alize", "al")),
-        "i": (("iciti", "ic"),),
-        "l": (("ical", "ic"), ("ful", "")),
-        "s": (("ness", ""),),
-    }
-    _STEP4 = {
-        "a": ("al",),
-        "c": ("ance", "ence"),
-        "e": ("er",),
-        "i": ("ic",),
-        "l": ("able", "ible"),
-        "n": ("ant", "ement", "ment", "ent"),
-        "o": ("ion", "ou"),
-        "s": ("ism",),
-        "t": ("ate", "iti"),
-        "u": ("ous",),
-        "v": ("ive",),
-        "z": ("ize",),
-    }
-
-    def step2(self) -> None:
-        if self.k < 1:
-            return
-        for suffix, repl in self._STEP2.get(self.b[self.k - 1], ()):
-            if self.ends(suffix):
-                self.replace_if_measured(repl)
-                return
-
-    def step3(self) -> None:
-        for suffix, repl in self._STEP3.get(self.b[self.k], ()):
-            if self.ends(suffix):
-                self.replace_if_measured(repl)
-                return
-
-    def step4(self) -> None:
-        if self.k < 1:
-            return
-        for suffix in self._STEP4.get(self.b[self.k - 1], ()):
-            if self.ends(suffix):
-                if suffix == "ion" and not (self.j >= 0 and self.b[self.j] in ("s", "t")):
-                    continue
-                if self.m() > 1:
-                    self.k = self.j
-                return
-
-    def step5(self) -> None:
-        self.j = self.k
-        if self.b[self.k] == "e":
-            a = self.m()
-            if a > 1 or (a == 1 and not self.cvc(self.k - 1)):
-                self.k -= 1
-        if self.b[self.k] == "l" and self.double_cons(self.k) and self.m() > 1:
-            self.k -= 1
+# Suffixes and what replaces them if at least one vowel-consonant change comes before.
+STEP_2 = {
+    "ational": "ate", "tional": "tion", "enci": "ence", "anci": "ance", "izer": "ize", "bli": "ble",
+    "alli": "al", "entli": "ent", "eli": "e", "ousli": "ous", "ization": "ize", "ation": "ate", "ator": "ate",
+    "alism": "al", "iveness": "ive", "fulness": "ful", "ousness": "ous", "aliti": "al", "iviti": "ive",
+    "biliti": "ble", "logi": "log",
+}
+STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
+# Suffixes that go if at least two changes come before.
+STEP_4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou", "ism",
+          "ate", "iti", "ous", "ive", "ize"]
+
+
+def form(word: str) -> str:
+    """``word`` as consonants (c) and vowels (v)."""
+    kinds, kind = [], "v"
+    for char in word:
+        kind = "v" if char in "aeiou" or char == "y" and kinds and kind == "c" else "c"
+        kinds.append(kind)
+    return "".join(kinds)
+
+
+def measure(stem: str) -> int:
+    """How often a consonant follows a vowel."""
+    return form(stem).count("vc")
+
+
+def _ends_short(stem: str) -> bool:
+    """Consonant, vowel, consonant at the end, the last one not w, x or y."""
+    return form(stem).endswith("cvc") and stem[-1] not in "wxy"
+
+
+def _longest(word: str, suffixes) -> str | None:
+    return max((s for s in suffixes if word.endswith(s)), key=len, default=None)
+
+
+def _replace(word: str, rules: dict[str, str]) -> str:
+    suffix = _longest(word, rules)
+    if suffix is None or not measure(word.removesuffix(suffix)):
+        return word
+    return word.removesuffix(suffix) + rules[suffix]
+
+
+def _inflections(word: str) -> str:
+    """Steps 1a to 1c: plurals, past forms, and a final y."""
+    if word.endswith(("sses", "ies")):
+        word = word[:-2]
+    elif word.endswith("s") and not word.endswith("ss"):
+        word = word[:-1]
+    if word.endswith("eed"):
+        if measure(word[:-3]):
+            word = word[:-1]
+    elif (suffix := _longest(word, ("ed", "ing"))) and "v" in form(word.removesuffix(suffix)):
+        word = word.removesuffix(suffix)
+        if word.endswith(("at", "bl", "iz")):
+            word += "e"
+        elif word[-2:-1] == word[-1] and form(word)[-1] == "c":
+            word = word if word[-1] in "lsz" else word[:-1]
+        elif measure(word) == 1 and _ends_short(word):
+            word += "e"
+    if word.endswith("y") and "v" in form(word[:-1]):
+        word = word[:-1] + "i"
+    return word
 
 
 def stem(word: str) -> str:
-    """Porter stem of one lower-case token."""
-    if len(word) <= 2:
+    """The stem of a lower-case word."""
+    if len(word) < 3:
         return word
-    w = _Word(word)
-    w.step1ab()
-    if w.k > 0:
-        w.step1c()
-        w.step2()
-        w.step3()
-        w.step4()
-        w.step5()
-    return "".join(w.b[: w.k + 1])
+    word = _replace(_replace(_inflections(word), STEP_2), STEP_3)
+    suffix = _longest(word, STEP_4)
+    if suffix:
+        rest = word.removesuffix(suffix)
+        if measure(rest) > 1 and (suffix != "ion" or rest.endswith(("s", "t"))):
+            word = rest
+    if word.endswith("e"):
+        changes = measure(word[:-1])
+        if changes > 1 or changes == 1 and not _ends_short(word[:-1]):
+            word = word[:-1]
+    if word.endswith("ll") and measure(word) > 1:
+        word = word[:-1]
+    return word

@@ -66,13 +66,18 @@ def without_stop_words(words: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     return F.filter(words, lambda t: ~t.isin(listed))
 
 
+CACHED_STEMS = 200_000
+
+
 def _stem_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    # One cache per task: every distinct word is stemmed once per partition.
+    # One cache per task, emptied when it holds CACHED_STEMS words.
     cache: dict[str, str] = {}
 
     def one(word: str) -> str:
         s = cache.get(word)
         if s is None:
+            if len(cache) >= CACHED_STEMS:
+                cache.clear()
             s = cache[word] = stem(word)
         return s
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.fields import (
     epoch_millis_timestamp,
@@ -40,8 +41,6 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-# The parser stops after the first value, so an object must also end the text.
-_ENDS_OBJECT = r"\}[ \t\n\r]*$"
 
 
 def _utf8_text(value: Column) -> Column:
@@ -52,16 +51,15 @@ def _parsed(feed: DataFrame, schema, renamed: str | None = None) -> DataFrame:
     """Feed columns plus ``_m`` (the parsed message) and ``_obj`` (the payload
     is UTF-8 text of one JSON object).  The parse is its own projection, so
     every field below reads it once instead of re-parsing."""
-    text = _utf8_text(F.col("value"))
-    msg = F.from_json(text, schema, _JSON_OPTIONS)
+    # The parser stops after the first value.  Read as the only element of an
+    # array, a message with anything after its object is malformed or has more elements.
+    listed = F.from_json(F.concat(F.lit("["), _utf8_text(F.col("value")), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    parsed = feed.select(*feed.columns, listed.alias("_all"))
+    msg = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
     if renamed:
         msg = msg.cast(renamed)
-    corrupt = "corrupt" if renamed else CORRUPT
-    whole = text.isNotNull() & text.rlike(_ENDS_OBJECT)
-    parsed = feed.select(*feed.columns, F.coalesce(whole, F.lit(False)).alias("_text_ok"), msg.alias("_m"))
-    return parsed.withColumn(
-        "_obj", F.col("_text_ok") & F.col("_m").isNotNull() & F.col(f"_m.{corrupt}").isNull()
-    )
+    parsed = parsed.select(*feed.columns, msg.alias("_m"))
+    return parsed.withColumn("_obj", F.col("_m").isNotNull())
 
 
 def _typed(parsed: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:

@@ -25,11 +25,13 @@ from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import cut_lineage
 
 PRICE_UNITS = 100_000_000  # prices are compared in units of 1e-8
+EXACT_BELOW = 1e10  # larger prices are compared as doubles
 
 
 def exact_units(price: Column | str) -> Column:
-    """Price rounded half up to 8 decimals, as an integer count of 1e-8."""
+    """Price rounded half up to 8 decimals, as an integer count of 1e-8; null from ``EXACT_BELOW`` on."""
     p = F.col(price) if isinstance(price, str) else price
+    p = F.when(F.abs(p) < EXACT_BELOW, p)
     return (F.round(p.cast("decimal(38,18)"), 8) * F.lit(PRICE_UNITS)).cast("decimal(38,0)")
 
 
@@ -42,7 +44,30 @@ def exact_mean(units: Column | str, n: Column | str) -> Column:
     """
     u = F.col(units) if isinstance(units, str) else units
     c = F.col(n) if isinstance(n, str) else n
-    return u.cast("double") / c / F.lit(float(PRICE_UNITS))
+    return u.cast("double") / F.nullif(c, F.lit(0)) / F.lit(float(PRICE_UNITS))
+
+
+def price_sums(price: Column | str, prefix: str = "", where: Column | None = None) -> list[Column]:
+    """Aggregates ``n``, ``units`` and ``avg_ask`` of a group's prices.
+
+    ``units`` is the exact sum, or null if a price is too large for it; the mean
+    then comes from doubles, so no finite price stops a trend.
+    """
+    p = F.col(price) if isinstance(price, str) else price
+    p = p if where is None else F.when(where, p)
+    n = F.count(F.lit(1) if where is None else F.when(where, 1))
+    units = F.when(F.max(F.abs(p)) < EXACT_BELOW, F.sum(exact_units(p)))
+    return [n.alias(f"{prefix}n"), units.alias(f"{prefix}units"),
+            F.coalesce(exact_mean(units, n), F.avg(p)).alias(f"{prefix}avg_ask")]
+
+
+def not_lower() -> Column:
+    """Whether the mean of the ``next_`` sums is at least that of the others; exact where both sums are."""
+    exact = (
+        F.col("next_units") * F.col("n").cast("decimal(20,0)")
+        >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
+    )
+    return F.coalesce(exact, F.col("next_avg_ask") >= F.col("avg_ask"))
 
 
 def symbol_rows(quotes: DataFrame, symbols) -> DataFrame:
@@ -68,14 +93,10 @@ def bucket_average(quotes: DataFrame, value: str = "ask_price", width: str = "1
                    by: tuple[str, ...] = ()) -> DataFrame:
     """Mean of ``value`` per tumbling bucket (and ``by`` keys); empty buckets give no row.
 
-    Keeps the exact integer sum and the count for the trend comparison; the
-    mean is taken from them (``exact_mean``).
+    Keeps the exact integer sum and the count for the trend comparison.
     """
-    agg = quotes.groupBy(bucket_start("ts", width).alias("ts"), *by).agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.sum(exact_units(value)).alias("units"),
-    )
-    return agg.withColumn("avg_ask", exact_mean("units", "quotes"))
+    sums = quotes.groupBy(bucket_start("ts", width).alias("ts"), *by).agg(*price_sums(value))
+    return sums.withColumnRenamed("n", "quotes")
 
 
 def next_bucket_trend(buckets: DataFrame, width: str = "1 minute",
@@ -91,10 +112,10 @@ def next_bucket_trend(buckets: DataFrame, width: str = "1 minute",
     null_units = F.lit(None).cast("decimal(38,0)")
     halves = F.array(
         F.struct(F.col("ts").alias("ts"), F.col("avg_ask"), F.col("quotes").alias("n"), F.col("units"),
-                 null_long.alias("next_n"), null_units.alias("next_units")),
+                 null_long.alias("next_n"), null_units.alias("next_units"), F.lit(None).cast("double").alias("next_avg_ask")),
         F.struct(shift("ts", width, -1).alias("ts"), F.lit(None).cast("double").alias("avg_ask"),
                  null_long.alias("n"), null_units.alias("units"),
-                 F.col("quotes").alias("next_n"), F.col("units").alias("next_units")),
+                 F.col("quotes").alias("next_n"), F.col("units").alias("next_units"), F.col("avg_ask").alias("next_avg_ask")),
     )
     # One pass over the buckets: each stands for itself and, shifted back one
     # width, for the "next" half of the bucket before it.
@@ -102,13 +123,10 @@ def next_bucket_trend(buckets: DataFrame, width: str = "1 minute",
     paired = both.groupBy(*keys).agg(
         F.max("avg_ask").alias("avg_ask"), F.max("n").alias("n"), F.max("units").alias("units"),
         F.max("next_n").alias("next_n"), F.max("next_units").alias("next_units"),
-    )
-    is_up = (
-        F.col("next_units") * F.col("n").cast("decimal(20,0)")
-        >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
+        F.max("next_avg_ask").alias("next_avg_ask"),
     )
     return paired.filter(F.col("n").isNotNull() & F.col("next_n").isNotNull()).select(
-        *by, "ts", "avg_ask", is_up.alias("is_up")
+        *by, "ts", "avg_ask", not_lower().alias("is_up")
     )
 
 
@@ -246,20 +264,11 @@ def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minut
     joined = contrib.join(written, contrib.row == written.minute).filter(
         F.col("visible") < F.col("tick")
     )
-    units = exact_units("ask_price")
     agg = joined.groupBy("row").agg(
-        F.count(F.when(F.col("own"), 1)).alias("n"),
-        F.sum(F.when(F.col("own"), units)).alias("units"),
-        F.count(F.when(~F.col("own"), 1)).alias("next_n"),
-        F.sum(F.when(~F.col("own"), units)).alias("next_units"),
-    )
-    is_up = (
-        F.col("next_units") * F.col("n").cast("decimal(20,0)")
-        >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
-    )
+        *price_sums("ask_price", "", F.col("own")), *price_sums("ask_price", "next_", ~F.col("own")))
     return new_rows(
         agg.filter((F.col("n") > 0) & (F.col("next_n") > 0)).select(
-            F.col("row").alias("ts"), exact_mean("units", "n").alias("avg_ask"), is_up.alias("is_up")
+            F.col("row").alias("ts"), "avg_ask", not_lower().alias("is_up")
         ),
         trend,
     )

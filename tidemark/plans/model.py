@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import model_words
 from tidemark.operators import model as ML
+from tidemark.operators.labels import label_posts
 from tidemark.operators.monitor import hard_auc
-from tidemark.plans.common import table_path
+from tidemark.plans.common import table, table_path
 from tidemark.plans.text import training_rows
+from tidemark.plans.trend import current_trend_rows
 from tidemark.session import cut_lineage, new_workspace
 from tidemark.sources.tables import read_table, replace_table
 
@@ -41,7 +43,8 @@ def embed_post_words(spark: SparkSession, tables_dir: str, seed: int = ML.WORD_V
 
 def split_train_test(spark: SparkSession, tables_dir: str, seed: int = ML.SPLIT_SEED) -> DataFrame:
     """Seeded 70/30 split of the labelled posts."""
-    return training_rows(spark, tables_dir).select("post_id", ML.split_of("post_id", seed).alias("split"))
+    labelled = label_posts(table(spark, tables_dir, "posts"), current_trend_rows(spark, tables_dir), keep=("post_id",))
+    return labelled.select("post_id", ML.split_of("post_id", seed).alias("split"))
 
 
 def _fitted(spark, tables_dir):

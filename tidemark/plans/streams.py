@@ -28,8 +28,12 @@ from tidemark.streaming.sinks import append_stream
 from tidemark.streaming.trend import stream_trend as _stream_trend
 
 
+FILES_PER_BATCH = 100  # bounds what one micro-batch reads from a backlog
+
+
 def _feed_stream(spark, tables_dir, name):
-    return read_feed_stream(spark, tables_dir.rstrip("/"), file_glob=f"{name}.parquet")
+    # The empty glob lets a stream read a feed that is one file as well as a folder of files.
+    return read_feed_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet{{}}", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _next_id(spark, tables_dir, name, id_col):

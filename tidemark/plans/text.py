@@ -40,13 +40,16 @@ def post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "posts").select("post_id", model_words(F.col("text")).alias("words"))
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled stored posts (caught-up trend) with their model words,
-    materialised once in post_id order so every model step sees one snapshot."""
+def labelled_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled stored posts (caught-up trend) with their model words."""
     labelled = label_posts(table(spark, tables_dir, "posts"), current_trend_rows(spark, tables_dir),
                            keep=("post_id", "ts", "text"))
-    rows = labelled.select("post_id", "ts", model_words(F.col("text")).alias("words"), "label")
-    return cut_lineage(rows.orderBy("post_id"))
+    return labelled.select("post_id", "ts", model_words(F.col("text")).alias("words"), "label")
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``labelled_words``, materialised once in post_id order so every model step sees one snapshot."""
+    return cut_lineage(labelled_words(spark, tables_dir).orderBy("post_id"))
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
 def embedding_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vocabulary the word vectors learn, with occurrence and post counts."""
-    return word_counts(training_rows(spark, tables_dir))
+    return word_counts(labelled_words(spark, tables_dir))
 
 
 def feed_post_words(spark: SparkSession, tables_dir: str) -> DataFrame:

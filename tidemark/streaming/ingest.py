@@ -3,7 +3,7 @@
 Each query reads a feed as a stream and, per micro-batch:
 
 1. drops replayed copies of a feed record (stream state keyed on the record,
-   kept for ``replay_window`` of feed time, or for good with None);
+   kept for good, or with a ``replay_window`` for that much feed time);
 2. decodes and validates messages; rejects go to a quarantine table with the
    first failing check;
 3. stamps ``processed_at`` (the batch's processing time) and gives each row an
@@ -77,7 +77,7 @@ def _segment(tag: str, batch_id: int) -> str:
 
 
 def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpoint: str,
-                  floor: int, tag: str = "quote-ingest", replay_window: str | None = "7 days",
+                  floor: int, tag: str = "quote-ingest", replay_window: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
     """Start the quote ingest query over a streaming feed DataFrame."""
 
@@ -105,7 +105,7 @@ def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpo
 
 
 def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoint: str,
-                 floor: int, models=None, tag: str = "post-ingest", replay_window: str | None = "7 days",
+                 floor: int, models=None, tag: str = "post-ingest", replay_window: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Start the post ingest query; with ``models`` (vectors, classifier) each
     post is scored, without them posts are stored unscored."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import bucket_start, width_seconds
-from tidemark.operators.trend import exact_mean, exact_units, symbol_rows
+from tidemark.operators.trend import not_lower, price_sums, symbol_rows
 
 
 def stream_trend(quotes: DataFrame, symbol: str | None = "ZOLUSDX", lateness: str = "2 minutes",
@@ -36,19 +36,11 @@ def stream_trend(quotes: DataFrame, symbol: str | None = "ZOLUSDX", lateness: st
     q = (quotes if symbol is None else symbol_rows(quotes, symbol)).withWatermark("ts", lateness)
     if dedupe_keys:
         q = q.dropDuplicatesWithinWatermark(dedupe_keys)
-    q = q.withColumn("_minute", bucket_start("ts", width)).withColumn("_units", exact_units("ask_price"))
+    q = q.withColumn("_minute", bucket_start("ts", width))
     w = F.window("ts", span, step)
     first = F.col("_minute") == F.col("window.start")
     agg = q.groupBy(w, *by).agg(
-        F.count(F.when(first, 1)).alias("n"),
-        F.sum(F.when(first, F.col("_units"))).alias("units"),
-        F.count(F.when(~first, 1)).alias("next_n"),
-        F.sum(F.when(~first, F.col("_units"))).alias("next_units"),
-    )
-    is_up = (
-        F.col("next_units") * F.col("n").cast("decimal(20,0)")
-        >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
-    )
+        *price_sums("ask_price", "", first), *price_sums("ask_price", "next_", ~first))
     return agg.filter((F.col("n") > 0) & (F.col("next_n") > 0)).select(
-        *by, F.col("window.start").alias("ts"), exact_mean("units", "n").alias("avg_ask"), is_up.alias("is_up")
+        *by, F.col("window.start").alias("ts"), "avg_ask", not_lower().alias("is_up")
     )
