@@ -168,27 +168,44 @@ class Encoder:
             size += len(text)
 
 
+def text_of(ids: bytes, pieces: list[bytes]) -> str:
+    """Text of packed token ids; bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def encode(text: Column, spark: SparkSession, tokenizer: str) -> Column:
     """Token ids of ``text`` (null: none) as binary, four little-endian bytes each."""
+    return encode_and_decode(text, spark, tokenizer)["ids"]
+
+
+def encode_and_decode(text: Column, spark: SparkSession, tokenizer: str) -> Column:
+    """(ids, text): ``encode``'s ids, and what they decode to, from one pass over the text."""
     shared = spark.sparkContext.broadcast(tokenizer)
 
-    @F.arrow_udf("binary")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(shared.value))
+    @F.arrow_udf("struct<ids:binary,text:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(shared.value)
+        encoder = Encoder(vocabulary)
         for texts in batches:
-            yield pa.array(list(encoder.encode(x.as_py() or "" for x in texts)), pa.binary())
+            parts = []
+            for start in range(0, len(texts), 500):  # few texts at a time are Python objects
+                ids = list(encoder.encode(x.as_py() or "" for x in texts.slice(start, 500)))
+                back = pa.array([text_of(x, vocabulary.pieces) for x in ids], pa.string())
+                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), back], ["ids", "text"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.binary()), ("text", pa.string())]))
 
-    return ids(text)
+    # Marked so that a filter on the result does not encode everything once more.
+    return both.asNondeterministic()(text)
 
 
 def decode(ids: Column, spark: SparkSession, tokenizer: str) -> Column:
-    """Text of ``encode``'s ids; bytes that are not UTF-8 become replacement characters."""
+    """Text of ``encode``'s ids; null ids give an empty text."""
     shared = spark.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = Vocabulary(shared.value).pieces.__getitem__
+        pieces = Vocabulary(shared.value).pieces
         for batch in batches:
-            yield pa.array([b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace") for x in batch], pa.string())
+            yield pa.array([text_of(x.as_py() or b"", pieces) for x in batch], pa.string())
 
     return text(ids)

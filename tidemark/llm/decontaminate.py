@@ -248,3 +248,22 @@ def without_spans(text: Column, spans: Column) -> Column:
         return cut_spans(texts, found)
 
     return cut(text, spans)
+
+
+def without_leaks(text: Column, items: DataFrame, item_id: str, item_text: str, window: int = 10,
+                  block_words: int = BLOCK_WORDS) -> Column:
+    """``text`` without the leaks that ``leaks_in`` finds; a null text becomes empty."""
+    blocks = _blocks(items, item_id, item_text, block_words)
+    block = next(blocks)
+    if next(blocks, None) is not None:  # leaks of several blocks are united before they are cut
+        return without_spans(text, leaks_in(text, items, item_id, item_text, window, block_words)["spans"])
+    shared = items.sparkSession.sparkContext.broadcast(block)
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = build_index(shared.value, window)
+        for texts in batches:
+            yield cut_spans(texts, pa.array([x["spans"] for x in find_leaks(texts, index)], _LEAKS_ARROW["spans"].type))
+
+    # Marked so that a filter on the result does not search everything once more.
+    return clean.asNondeterministic()(text)

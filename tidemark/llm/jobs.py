@@ -84,9 +84,8 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as a count and digests."""
     tokenizer = tokenizer_json(tokenizer_dir)
-    ids = _table(spark, tables, "documents").select("doc_id", bpe.encode(F.col("text"), spark, tokenizer).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decode(F.col("ids"), spark, tokenizer).alias("decoded"))
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+    both = _table(spark, tables, "documents").select("doc_id", bpe.encode_and_decode(F.col("text"), spark, tokenizer).alias("both"))
+    return both.select("doc_id", "both.ids", F.col("both.text").alias("decoded")).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

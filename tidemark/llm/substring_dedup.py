@@ -185,9 +185,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                                           ["n_words", "n_removed", "text"])
 
+    # Marked below so that a filter on the result does not cut every text once more.
     place, mark = _keys(doc_id, text)
     factors = repeated_factors(docs, doc_id, text, window, block_windows).select(F.col("doc").alias("__doc"), F.col("mark").alias("__mark"), F.col("factors").alias("__factors"))
     rows = docs.join(factors, (place == F.col("__doc")) & (mark == F.col("__mark")), "left")
-    return rows.withColumn("deduplicated", cut(F.col(text), F.col("__factors"))).drop("__doc", "__mark", "__factors")
+    return rows.withColumn("deduplicated", cut.asNondeterministic()(F.col(text), F.col("__factors"))).drop("__doc", "__mark", "__factors")
 
 
