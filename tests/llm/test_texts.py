@@ -113,3 +113,12 @@ def test_empty_tables(spark):
     assert docs.select(decontaminate.leaks_in(F.col("text"), items, "item_id", "text")).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert one.select(decontaminate.leaks_in(F.col("text"), items, "item_id", "text").alias("x")).first().x.n_words == 2
+
+
+@pytest.mark.parametrize("block_words", [200_000, 3])
+def test_texts_without_leaks(spark, block_words):
+    # Made-up items that overlap in the text.
+    items = spark.createDataFrame([(1, "b c d"), (2, "d E-f")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a, B c\nd e f! g"), (2, None), (3, "b c")], "id long, text string")
+    clean = decontaminate.without_leaks(F.col("text"), items, "item_id", "text", 10, block_words)
+    assert {r.id: r.x for r in docs.select("id", clean.alias("x")).collect()} == {1: "a, ! g", 2: "", 3: "b c"}
