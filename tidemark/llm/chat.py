@@ -57,16 +57,21 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     return "".join(parts), spans
 
 
-def shared_spans(tokens: np.ndarray, spans: list[tuple[int, int]]) -> list[dict[str, int]]:
-    """What each token shares with the sorted spans; ``tokens`` holds where tokens end, in order."""
-    begins = np.concatenate([[0], tokens[:-1]])
-    found = []
-    for first, last in spans:
-        a, b = np.searchsorted(tokens, first, "right"), np.searchsorted(begins, last, "left")
-        own = np.arange(a, b)
-        left, right = np.maximum(begins[own], first), np.minimum(tokens[own], last)
-        found += [{"token": t, "first": x, "last": y} for t, x, y in zip(own.tolist(), left.tolist(), right.tolist(), strict=True) if y > x]
-    return found
+def shared_spans(ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Rows (token, first, last): what tokens share with the sorted spans; ``ends`` holds where tokens end, in order."""
+    if not spans or not len(ends):
+        return np.zeros((0, 3), np.int32)
+    begins = np.concatenate([[0], ends[:-1]])
+    first, last = np.array(spans).T
+    a, b = np.searchsorted(ends, first, "right"), np.searchsorted(begins, last, "left")
+    count = np.maximum(b - a, 0)
+    token = np.arange(count.sum()) + np.repeat(a - np.cumsum(count) + count, count)
+    left, right = np.maximum(begins[token], np.repeat(first, count)), np.minimum(ends[token], np.repeat(last, count))
+    return np.column_stack([token, left, right])[right > left].astype(np.int32)
+
+
+def _lists(values: pa.Array, sizes: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
 
 
 def format_conversations(turns: DataFrame, tokenizer: str, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -85,24 +90,36 @@ def format_conversations(turns: DataFrame, tokenizer: str, conversation: str = "
         encoder = Tokenizer.from_str(shared.value)
         encoder.encode_special_tokens = True
         now, part, held, size = None, 0, [], 0
+        done, chars = [], 0
 
-        def whole() -> pa.RecordBatch:
+        def whole() -> tuple:
             formatted, spans = render(held)
             encoded = encoder.encode(formatted, add_special_tokens=False)
             # Pieces of one character all end where it ends; only the first shares it.
-            ends = np.maximum.accumulate(np.array([last for _, last in encoded.offsets]))
-            return pa.RecordBatch.from_pylist([{"conversation": now, "part": part, "formatted": formatted, "tokens": encoded.ids, "loss": shared_spans(ends, spans)}], _SCHEMA)
+            ends = np.maximum.accumulate(np.array([last for _, last in encoded.offsets], np.int64))
+            return now, part, formatted, np.array(encoded.ids, np.int32), shared_spans(ends, spans)
+
+        def packed() -> pa.RecordBatch:
+            names, parts, texts, ids, loss = zip(*done, strict=True)
+            shares = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(loss).T], fields=[*_SCHEMA.field("loss").type.value_type])
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(parts, pa.int32()), pa.array(texts, pa.string()),
+                                               _lists(pa.array(np.concatenate(ids)), [*map(len, ids)]), _lists(shares, [*map(len, loss)])], schema=_SCHEMA)
 
         for batch in batches:
             for name, speaker, said in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if held and (name != now or size > PART_CHARS):
-                    yield whole()
+                    done.append(whole())
+                    chars += len(done[-1][2])
                     part, held, size = part + 1 if name == now else 0, [], 0
+                    if chars > PART_CHARS:
+                        yield packed()
+                        done, chars = [], 0
                 now = name
                 held.append((speaker or "", said or ""))
                 size += len(held[-1][1])
         if held:
-            yield whole()
+            done.append(whole())
+            yield packed()
 
     ordered = turns.select(F.col(conversation).cast("long").alias("c"), F.col(turn).alias("n"), F.col(role).alias("r"), F.col(text).alias("t"))
     ordered = ordered.repartition("c").sortWithinPartitions("c", "n", "r", "t")
@@ -121,23 +138,23 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             out = []
-            for r in batch.to_pylist():
-                if state is None or r["part"] == 0:
+            names, parts, texts, loss = batch.columns
+            edges, shares = loss.offsets.to_numpy(), loss.values
+            begins, ends = shares.field("first").to_numpy(), shares.field("last").to_numpy()
+            for i, (name, part, text) in enumerate(zip(names.to_pylist(), parts.to_pylist(), texts, strict=True)):
+                if state is None or part == 0:
                     if state:
                         out.append(row())
-                    now, state = r["conversation"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                text = r["formatted"]
+                    now, state = name, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                text = text.as_py()
                 state[4] += len(text)
                 for role, said in TURN.findall(text):
                     state[0] += 1
                     state[1].update(f"{unescape(role)}\n{unescape(said)}\n".encode())
-                spans: list[list[int]] = []
-                for piece in r["loss"]:
-                    if spans and spans[-1][1] == piece["first"]:
-                        spans[-1][1] = piece["last"]
-                    else:
-                        spans.append([piece["first"], piece["last"]])
-                for first, last in spans:
+                # Shares that touch are one stretch of text.
+                first, last = begins[edges[i] : edges[i + 1]], ends[edges[i] : edges[i + 1]]
+                apart = first[1:] != last[:-1]
+                for first, last in zip(first[np.insert(apart, 0, True)[: len(first)]].tolist(), last[np.append(apart, True)[: len(last)]].tolist(), strict=True):
                     said = unescape(text[first:last])
                     state[2] += len(said)
                     state[3].update(said.encode())
@@ -146,7 +163,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         if state:
             yield pa.RecordBatch.from_pylist([row()], _DIGESTS)
 
-    return formatted.mapInArrow(read, schema)
+    return formatted.select("conversation", "part", "formatted", "loss").mapInArrow(read, schema)
 
 
 _DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
