@@ -218,3 +218,27 @@ def test_empty_trend_means_no_mark(spark, tmp_path):
     assert trend.pending_quotes(spark, folder).count() == symbol_quotes
     # With no mark, a refresh writes every minute whose successor has quotes.
     assert trend.refresh_trend(spark, folder).count() == trend.minute_trend(spark, folder).count()
+
+
+def test_named_tables_and_models_are_used_again(spark, scratch_dir, monkeypatch):
+    from tests.conftest import data_dir
+    from tidemark.plans import model, streams, trend
+
+    d = data_dir("sf0.001")
+    for job in (trend.refresh_trend, trend.catch_up_trend, trend.append_new_trend_rows):
+        loc = f"{scratch_dir}/{job.__name__}"
+        assert job(spark, d, trend_table=loc).count() > 0
+        assert job(spark, d, trend_table=loc).count() == 0
+    models = f"{scratch_dir}/models"
+    model.train_price_model(spark, d, models=models)
+
+    def no_training(*_):
+        raise AssertionError("trained although models were given")
+
+    monkeypatch.setattr(streams, "train_price_model_job", no_training)
+    monkeypatch.setattr(model, "train_price_model_job", no_training)
+    first = streams.score_post_feed(spark, d, models=models, output=f"{scratch_dir}/live")
+    assert first.filter("prediction IS NOT NULL").count() == first.count() > 0
+    assert streams.score_post_feed(spark, d, models=models, output=f"{scratch_dir}/live").count() == 0
+    assert model.score_unscored_posts(spark, d, models=models, target=f"{scratch_dir}/posts").count() > 0
+    assert model.score_unscored_posts(spark, d, models=models, target=f"{scratch_dir}/posts").count() == 0

@@ -244,3 +244,41 @@ def test_feeds_may_be_folders_of_files(spark, scratch_dir):
     columns = ["ts", "symbol", "ask_price", "bid_price"]
     one, many = (sorted(map(tuple, streams.ingest_quote_feed(spark, t).select(columns).collect())) for t in (data_dir("sf0.001"), tables))
     assert one == many and one
+
+
+def test_batch_first_stored_unscored_is_not_stored_again_by_scoring(spark, scratch_dir):
+    import os
+
+    from tidemark.plans import model, text
+
+    d, feed = _odd_post_feed(spark, scratch_dir)
+    work, ckpt = f"{scratch_dir}/work", f"{scratch_dir}/ckpt"
+    model.train_price_model_job(spark, text.training_rows(spark, d), f"{work}/models")
+
+    def arguments():
+        return read_feed_stream(spark, f"{scratch_dir}/feed/*"), f"{work}/posts", f"{work}/rejects", ckpt, 1
+
+    S.ingest_posts(*arguments()).awaitTermination()
+    stored = read_table(spark, f"{work}/posts").count()
+    # As if the query had died after writing its last batch and before recording it.
+    last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    S.score_posts(spark, *arguments(), f"{work}/models").awaitTermination()
+    assert read_table(spark, f"{work}/posts").count() == stored > 0
+
+
+def test_closed_trend_does_not_depend_on_batches(spark, scratch_dir, monkeypatch):
+    from tests.conftest import data_dir
+    from tidemark.plans import streams
+
+    tables = f"{scratch_dir}/tables"
+    feed = spark.read.parquet(f"{data_dir('sf0.01')}/quote_feed.parquet")
+    cuts = feed.selectExpr("percentile_approx(unix_micros(sent_at), array(0.3, 0.6))").first()[0]
+    for i, (low, high) in enumerate(zip([0, *cuts], [*cuts, 1 << 62])):
+        part = feed.filter((F.unix_micros("sent_at") >= low) & (F.unix_micros("sent_at") < high))
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/quote_feed.parquet")
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    whole = sorted(map(tuple, streams.stream_trend_closed(spark, data_dir("sf0.01")).collect()))
+    assert sorted(map(tuple, streams.stream_trend_closed(spark, tables).collect())) == whole != []

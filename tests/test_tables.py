@@ -3,7 +3,7 @@
 
 from tests.conftest import data_dir
 from tidemark.plans.stored import read_quote_range
-from tidemark.sources.tables import append_table, create_table, read_by_day, read_table, replace_table, write_by_day
+from tidemark.sources.tables import append_table, commit_segment_once, create_table, read_by_day, read_table, replace_table, write_by_day
 
 
 def test_append_and_replace(spark, scratch_dir):
@@ -81,3 +81,21 @@ def test_compact_keeps_rows_in_fewer_files(spark, scratch_dir):
     after = len(glob.glob(f"{loc}/snapshot=000001/**/*.parquet", recursive=True))
     assert sorted(r.id for r in read_table(spark, loc).collect()) == list(range(60))
     assert after == 1 < before
+
+
+def test_rows_appended_during_a_replacement_stay(spark, scratch_dir):
+    import pytest
+
+    loc = f"{scratch_dir}/t"
+    create_table(spark.range(5), loc)
+    commit_segment_once(spark.range(5, 6), loc, "batch-0")
+    image, other = read_table(spark, loc), read_table(spark, loc)
+    append_table(spark.range(6, 7), loc)
+    replace_table(image.filter("id > 0"), loc)
+    commit_segment_once(spark.range(7, 8), loc, "batch-1")
+    assert not commit_segment_once(spark.range(5, 6), loc, "batch-0")  # re-run after the replacement
+    assert sorted(r.id for r in read_table(spark, loc).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    with pytest.raises(RuntimeError):
+        replace_table(other, loc)
+    replace_table(read_table(spark, loc).filter("id > 1"), loc)
+    assert sorted(r.id for r in read_table(spark, loc).collect()) == [2, 3, 4, 5, 6, 7]

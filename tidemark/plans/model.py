@@ -15,6 +15,7 @@ from tidemark.plans.common import table, table_path
 from tidemark.plans.text import training_rows
 from tidemark.plans.trend import current_trend_rows
 from tidemark.session import cut_lineage, new_workspace
+from tidemark.sources import fs
 from tidemark.sources.tables import read_table, replace_table
 
 SPLITS = ("train", "test", "all")
@@ -116,19 +117,20 @@ def train_price_model_job(spark: SparkSession, rows: DataFrame, model_root: str)
     return metrics
 
 
-def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label, embed, split, fit, evaluate, refit on everything and save."""
-    root = new_workspace(spark, "models")
+def train_price_model(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Label, embed, split, fit, evaluate, refit on everything and save as the
+    newest version under ``models`` (default: a new folder)."""
+    root = models or new_workspace(spark, "models")
     return train_price_model_job(spark, training_rows(spark, tables_dir), root)
 
 
-def save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def save_and_reload_model(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
     """Predictions of models refitted on all labelled posts, after a save and a reload."""
     rows = training_rows(spark, tables_dir)
     vectors, feats = featurised(spark, rows)
     if vectors is None or feats.isEmpty():
         return spark.createDataFrame([], "post_id long, prediction boolean")
-    root = new_workspace(spark, "models")
+    root = models or new_workspace(spark, "models")
     ML.save_models(spark, root, vectors, ML.fit_classifier(feats))
     loaded = ML.load_models(spark, root)
     return ML.score(rows, *loaded).select("post_id", "prediction")
@@ -164,8 +166,18 @@ def score_unscored_job(spark: SparkSession, posts_source: str, posts_loc: str, m
     return scored
 
 
-def score_unscored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill predictions for stored posts never scored, with freshly trained models."""
+def score_unscored_posts(spark: SparkSession, tables_dir: str, models: str | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Backfill predictions for posts never scored; returns the scored rows.
+
+    ``models`` is where ``train_price_model`` saved its models; without it they
+    are trained first.  The posts table at ``target`` is updated in place; when
+    there is none, it is filled from the stored posts.
+    """
     work = new_workspace(spark, "backfill")
-    train_price_model_job(spark, training_rows(spark, tables_dir), f"{work}/models")
-    return score_unscored_job(spark, table_path(tables_dir, "posts"), f"{work}/posts", f"{work}/models")
+    if models is None:
+        models = f"{work}/models"
+        train_price_model_job(spark, training_rows(spark, tables_dir), models)
+    target = target or f"{work}/posts"
+    source = target if fs.exists(spark, target) else table_path(tables_dir, "posts")
+    return score_unscored_job(spark, source, target, models)

@@ -1,8 +1,10 @@
 """Streaming jobs run over a tables folder's feed backlog.
 
 Each job streams the landed feed file(s) with an ``availableNow`` trigger into
-tables in a fresh workspace, so the same code that runs continuously also
-drains a backlog and stops.  The returned DataFrame is what the job wrote.
+tables, so the same code that runs continuously also drains a backlog and stops.
+Tables and progress lie under the folder ``output``, where a later run goes on;
+without it the job uses a fresh workspace.  The returned DataFrame is what this
+run appended.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from tidemark.operators import decode as D
 from tidemark.operators import trend as T
 from tidemark.operators.labels import label_posts
 from tidemark.plans.common import table
+from tidemark.plans.ingest import DECODE_QUOTE_FEED_SQL
 from tidemark.plans.model import train_price_model_job
 from tidemark.plans.text import training_rows
-from tidemark.plans.trend import TREND_COLUMNS
+from tidemark.plans.trend import TREND_COLUMNS, trend_sql
 from tidemark.session import cut_lineage, new_workspace
-from tidemark.sources import fs
 from tidemark.sources.feeds import read_feed_stream
-from tidemark.sources.tables import append_table, create_table, read_table
+from tidemark.sources.tables import append_table, create_table, read_segments, read_table, segments
 from tidemark.streaming import ingest as S
 from tidemark.streaming.sinks import append_stream
 from tidemark.streaming.trend import stream_trend as _stream_trend
@@ -64,35 +66,42 @@ def run_post_ingest(spark: SparkSession, tables_dir: str, work: str, model_root:
     return f"{work}/posts"
 
 
-def _written(spark, loc, schema_cols):
-    if not fs.exists(spark, loc):
-        return None
-    return read_table(spark, loc).select(*schema_cols)
+def _written(spark, loc, schema_cols, before=()):
+    """Rows of the table at ``loc`` but for the segments ``before``; None without any."""
+    new = [s for s in segments(spark, loc) if s not in before]
+    return read_segments(spark, loc, new).select(*schema_cols) if new else None
 
 
-def ingest_quote_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_quote_feed(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the quote feed into a quotes table; returns the appended rows."""
-    work = new_workspace(spark, "quote-ingest")
+    work = output or new_workspace(spark, "quote-ingest")
+    before = segments(spark, f"{work}/quotes")
     loc = run_quote_ingest(spark, tables_dir, work)
-    out = _written(spark, loc, S.QUOTE_TABLE_COLUMNS)
+    out = _written(spark, loc, S.QUOTE_TABLE_COLUMNS, before)
     return out if out is not None else table(spark, tables_dir, "quotes").limit(0).select(*S.QUOTE_TABLE_COLUMNS)
 
 
-def ingest_post_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_post_feed(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the post feed unscored into a posts table; returns the appended rows."""
-    work = new_workspace(spark, "post-ingest")
+    work = output or new_workspace(spark, "post-ingest")
+    before = segments(spark, f"{work}/posts")
     loc = run_post_ingest(spark, tables_dir, work)
-    out = _written(spark, loc, S.POST_TABLE_COLUMNS)
+    out = _written(spark, loc, S.POST_TABLE_COLUMNS, before)
     return out if out is not None else table(spark, tables_dir, "posts").limit(0).select(*S.POST_TABLE_COLUMNS)
 
 
-def score_post_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and save models from the stored tables, then stream the post feed
-    scored with them into a posts table; returns the appended rows."""
-    work = new_workspace(spark, "post-score")
-    train_price_model_job(spark, training_rows(spark, tables_dir), f"{work}/models")
-    loc = run_post_ingest(spark, tables_dir, work, f"{work}/models")
-    out = _written(spark, loc, S.POST_TABLE_COLUMNS)
+def score_post_feed(spark: SparkSession, tables_dir: str, models: str | None = None,
+                    output: str | None = None) -> DataFrame:
+    """Stream the post feed into a posts table, scored with the models that
+    ``train_price_model`` saved under ``models``; returns the appended rows.
+    Without ``models``, they are first trained from the stored tables."""
+    work = output or new_workspace(spark, "post-score")
+    if models is None:
+        models = f"{work}/models"
+        train_price_model_job(spark, training_rows(spark, tables_dir), models)
+    before = segments(spark, f"{work}/posts")
+    loc = run_post_ingest(spark, tables_dir, work, models)
+    out = _written(spark, loc, S.POST_TABLE_COLUMNS, before)
     return out if out is not None else table(spark, tables_dir, "posts").limit(0).select(*S.POST_TABLE_COLUMNS)
 
 
@@ -100,8 +109,35 @@ def stream_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL
                  lateness: str = "2 minutes") -> DataFrame:
     """Live trend over the quote feed, appended exactly once to a trend table;
     returns the appended rows."""
+    return _streamed_trend(spark, tables_dir, symbol, lateness, F.lit(True))
+
+
+def stream_trend_closed(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL,
+                        lateness: str = "25 minutes") -> DataFrame:
+    """Live trend that does not depend on how the feed was cut into batches.
+
+    Quotes that entered the feed more than ``lateness`` after their time are
+    left out.  A minute is written once the latest quote lies ``lateness`` past
+    the end of the next minute, when no counted quote can be missing any more.
+    """
+    in_time = F.col("sent_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}")
+    return _streamed_trend(spark, tables_dir, symbol, lateness, in_time)
+
+
+_IN_TIME_SQL = f"""
+SELECT d.ts, d.symbol, d.ask_price FROM ({DECODE_QUOTE_FEED_SQL}) d
+JOIN (SELECT DISTINCT feed_part, feed_offset, sent_at FROM quote_feed) f USING (feed_part, feed_offset)
+WHERE rtrim(d.symbol, ' ') = 'ZOLUSDX' AND f.sent_at <= d.ts + INTERVAL 25 MINUTE
+"""
+STREAM_TREND_CLOSED_SQL = f"""
+SELECT * FROM ({trend_sql(_IN_TIME_SQL)}) t
+WHERE t.ts + INTERVAL 27 MINUTE <= (SELECT max(ts) FROM ({_IN_TIME_SQL}))
+"""
+
+
+def _streamed_trend(spark, tables_dir, symbol, lateness, counted):
     work = new_workspace(spark, "stream-trend")
-    parsed = D.parse_quotes(_feed_stream(spark, tables_dir, "quote_feed")).filter(F.col("reason").isNull())
+    parsed = D.parse_quotes(_feed_stream(spark, tables_dir, "quote_feed")).filter(F.col("reason").isNull() & counted)
     rows = _stream_trend(parsed.select("topic", "feed_part", "feed_offset", "ts", "symbol", "ask_price"),
                          symbol, lateness, dedupe_keys=["topic", "feed_part", "feed_offset"])
     append_stream(rows, f"{work}/trend", f"{work}/checkpoint", "stream-trend").awaitTermination()

@@ -14,6 +14,7 @@ from tidemark.operators.labels import label_posts as _label
 from tidemark.plans.common import feed, table
 from tidemark.plans.ingest import DECODE_POST_FEED_SQL, DECODE_QUOTE_FEED_SQL
 from tidemark.session import cut_lineage, new_workspace
+from tidemark.sources import fs
 from tidemark.sources.tables import append_table, create_table, read_table
 
 TREND_COLUMNS = ["ts", "avg_ask", "is_up"]
@@ -43,7 +44,7 @@ def minute_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL
     return T.minute_trend(_symbol_quotes(spark, tables_dir, symbol)).select(*TREND_COLUMNS)
 
 
-def _trend_sql(source: str, by: str = "") -> str:
+def trend_sql(source: str, by: str = "") -> str:
     keys = f"{by}, " if by else ""
     join_by = f"a.{by} = b.{by} AND " if by else ""
     return f"""
@@ -57,7 +58,7 @@ FROM m a JOIN m b ON {join_by}b.ts = a.ts + INTERVAL 1 MINUTE
 """
 
 
-MINUTE_TREND_SQL = _trend_sql("SELECT * FROM quotes WHERE rtrim(symbol, ' ') = 'ZOLUSDX'")
+MINUTE_TREND_SQL = trend_sql("SELECT * FROM quotes WHERE rtrim(symbol, ' ') = 'ZOLUSDX'")
 
 
 def trend_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def trend_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.minute_trend(q, by=("symbol",)).select("symbol", *TREND_COLUMNS)
 
 
-TREND_BY_SYMBOL_SQL = _trend_sql(
+TREND_BY_SYMBOL_SQL = trend_sql(
     "SELECT * REPLACE (rtrim(symbol, ' ') AS symbol) FROM quotes", by="symbol"
 )
 
@@ -109,7 +110,7 @@ SELECT quote_id, ts, processed_at, ask_price, {_MINUTE} AS minute FROM quotes
 WHERE rtrim(symbol, ' ') = 'ZOLUSDX' AND ts < (SELECT max(ts) FROM trend) + INTERVAL 1 MINUTE
 """
 
-_REFRESH_SQL = _trend_sql(
+_REFRESH_SQL = trend_sql(
     "SELECT * FROM quotes WHERE rtrim(symbol, ' ') = 'ZOLUSDX' AND "
     "((SELECT max(ts) FROM trend) IS NULL OR ts >= (SELECT max(ts) FROM trend) + INTERVAL 1 MINUTE)"
 )
@@ -132,15 +133,20 @@ def refresh_trend_job(spark: SparkSession, quotes: DataFrame, trend_loc: str,
     return spark.read.parquet(segment).select(*TREND_COLUMNS)
 
 
-def _workspace_trend(spark: SparkSession, tables_dir: str) -> str:
-    loc = new_workspace(spark, "trend") + "/trend"
-    create_table(table(spark, tables_dir, "trend").select(*TREND_COLUMNS), loc)
+def _trend_table(spark: SparkSession, tables_dir: str, loc: str | None) -> str:
+    """The trend table to append to: the one at ``loc`` (begun with the stored
+    trend when there is none yet), or without ``loc`` a working copy."""
+    loc = loc or new_workspace(spark, "trend") + "/trend"
+    if not fs.exists(spark, loc):
+        create_table(table(spark, tables_dir, "trend").select(*TREND_COLUMNS), loc)
     return loc
 
 
-def refresh_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL, as_of=None) -> DataFrame:
-    """Incremental trend upkeep over a working copy of the trend table."""
-    loc = _workspace_trend(spark, tables_dir)
+def refresh_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL, as_of=None,
+                  trend_table: str | None = None) -> DataFrame:
+    """Incremental trend upkeep of ``trend_table`` (default: a working copy of
+    the stored trend); returns the appended rows."""
+    loc = _trend_table(spark, tables_dir, trend_table)
     return refresh_trend_job(spark, table(spark, tables_dir, "quotes"), loc, symbol, as_of)
 
 
@@ -159,9 +165,11 @@ def append_new_trend_rows_job(spark: SparkSession, quotes: DataFrame, trend_loc:
     return spark.read.parquet(append_table(rows, trend_loc)).select(*TREND_COLUMNS)
 
 
-def append_new_trend_rows(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
-    """Append recomputed trend minutes the trend table lacks (never rewriting one)."""
-    loc = _workspace_trend(spark, tables_dir)
+def append_new_trend_rows(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL,
+                          trend_table: str | None = None) -> DataFrame:
+    """Append recomputed trend minutes that ``trend_table`` (default: a working
+    copy of the stored trend) lacks, never rewriting one."""
+    loc = _trend_table(spark, tables_dir, trend_table)
     return append_new_trend_rows_job(spark, table(spark, tables_dir, "quotes"), loc, symbol)
 
 
@@ -193,27 +201,31 @@ UNION ALL SELECT ts, avg_ask, is_up, 'refreshed' AS source FROM ({_REFRESH_SQL})
 """
 
 
-def caught_up_rows(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
-    """Rows a refresh appends over stored quotes plus the decoded quote backlog."""
+def caught_up_rows(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL, as_of=None,
+                   trend: DataFrame | None = None) -> DataFrame:
+    """Rows a refresh of ``trend`` (default: the stored one) appends over stored
+    quotes plus the decoded quote backlog."""
     stored = table(spark, tables_dir, "quotes").select("ts", "symbol", "ask_price")
     backlog = valid_rows(parse_quotes(feed(spark, tables_dir, "quote_feed")), QUOTE_COLUMNS)
     quotes = stored.unionByName(backlog.select("ts", "symbol", "ask_price"))
-    trend = table(spark, tables_dir, "trend")
-    return T.refresh_rows(T.symbol_rows(quotes, symbol), trend).select(*TREND_COLUMNS)
+    trend = table(spark, tables_dir, "trend") if trend is None else trend
+    return T.refresh_rows(T.symbol_rows(quotes, symbol), trend, as_of).select(*TREND_COLUMNS)
 
 
 def catch_up_trend_job(spark: SparkSession, tables_dir: str, trend_loc: str,
-                       symbol: str = MAIN_SYMBOL) -> DataFrame:
+                       symbol: str = MAIN_SYMBOL, as_of=None) -> DataFrame:
     """Append the caught-up rows to the trend table at ``trend_loc``."""
-    rows = cut_lineage(caught_up_rows(spark, tables_dir, symbol))
+    rows = cut_lineage(caught_up_rows(spark, tables_dir, symbol, as_of, read_table(spark, trend_loc)))
     if rows.isEmpty():
         return rows
     return spark.read.parquet(append_table(rows, trend_loc)).select(*TREND_COLUMNS)
 
 
-def catch_up_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
-    """After a stop: trend rows from stored quotes plus the unread quote backlog."""
-    return catch_up_trend_job(spark, tables_dir, _workspace_trend(spark, tables_dir), symbol)
+def catch_up_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL, as_of=None,
+                   trend_table: str | None = None) -> DataFrame:
+    """After a stop: trend rows from stored quotes plus the unread quote backlog,
+    appended to ``trend_table`` (default: a working copy of the stored trend)."""
+    return catch_up_trend_job(spark, tables_dir, _trend_table(spark, tables_dir, trend_table), symbol, as_of)
 
 
 def replay_trend_timer(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
@@ -257,7 +269,7 @@ def _catch_up_sql() -> str:
         "SELECT ts, symbol, ask_price FROM quotes UNION ALL "
         f"SELECT ts, symbol, ask_price FROM ({DECODE_QUOTE_FEED_SQL})"
     )
-    return _trend_sql(
+    return trend_sql(
         f"SELECT * FROM ({source}) WHERE rtrim(symbol, ' ') = 'ZOLUSDX' AND "
         "((SELECT max(ts) FROM trend) IS NULL OR ts >= (SELECT max(ts) FROM trend) + INTERVAL 1 MINUTE)"
     )

@@ -1,6 +1,6 @@
 """Small metadata operations on the cluster file system (Hadoop FileSystem API).
 
-These touch names only (exists, list, rename, make a marker); data always moves
+These touch names only (exists, list, rename, note names); data always moves
 through Spark readers and writers.
 """
 
@@ -55,6 +55,34 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path without its scheme and host."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
+def write_names(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Write a new small file with one name per line."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray("\n".join(names).encode()))
+    finally:
+        out.close()
+
+
+def read_names(spark: SparkSession, path: str) -> list[str]:
+    """What ``write_names`` wrote; none when there is no such file."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    data = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(data, "UTF-8").splitlines()
+    finally:
+        data.close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this run created itself."""
     fs, p = _fs_and_path(spark, path)

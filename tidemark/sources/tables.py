@@ -4,11 +4,13 @@ Layout of a table folder ``loc``::
 
     loc/snapshot=000000/<segment>/part-*.parquet    first image, then appends
     loc/snapshot=000001/...                          a replacement image
+    loc/snapshot=000001/_replaced                    the segments it stands for
 
-Reads take the highest snapshot and every file below it (hidden ``_`` and
-``.`` names are skipped, so staging folders are never read).  An append adds a
-new segment folder; a replacement writes a complete new snapshot.  Nothing is
-ever deleted, so a failed or concurrent job cannot lose committed rows.
+An append adds a new segment folder.  A replacement writes a new snapshot and
+names the segments it was made from; reads leave out those and take all others,
+whichever snapshot they lie in.  So rows appended while a replacement runs stay
+in the table.  Hidden ``_`` and ``.`` names are skipped, and nothing is ever
+deleted.
 
 A plain Parquet file or folder without snapshots (such as a delivered extract)
 reads as it is.
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from tidemark.functions.time import ts_literal, utc_day
 from tidemark.sources import fs
 
 SNAPSHOT_PREFIX = "snapshot="
+REPLACED = "_replaced"
 
 
 def _segment_name(tag: str = "append") -> str:
@@ -34,12 +38,37 @@ def _segment_name(tag: str = "append") -> str:
     return f"{tag}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _snapshots(spark: SparkSession, loc: str) -> list[str]:
+    return [n for n in fs.list_dir_names(spark, loc) if n.startswith(SNAPSHOT_PREFIX)]
+
+
 def current_snapshot(spark: SparkSession, loc: str) -> str | None:
     """Path of the newest snapshot folder of a table, or None."""
-    snaps = [n for n in fs.list_dir_names(spark, loc) if n.startswith(SNAPSHOT_PREFIX)]
+    snaps = _snapshots(spark, loc)
     return f"{loc}/{max(snaps)}" if snaps else None
 
 
+def segments(spark: SparkSession, loc: str) -> list[str]:
+    """The segments that make up a table now, as ``snapshot=.../name``."""
+    found, replaced = [], set()
+    for snap in _snapshots(spark, loc):
+        found += [f"{snap}/{n}" for n in fs.list_dir_names(spark, f"{loc}/{snap}") if not n.startswith(("_", "."))]
+        replaced.update(fs.read_names(spark, f"{loc}/{snap}/{REPLACED}"))
+    return [s for s in found if s not in replaced]
+
+
+def read_segments(spark: SparkSession, loc: str, names: list[str]) -> DataFrame:
+    """Rows of the given segments of a table."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(*(f"{loc}/{n}" for n in names))
+
+
+def _segments_read(df: DataFrame, loc: str) -> set[str]:
+    """The segments of the table at ``loc`` whose files ``df`` reads."""
+    root = fs.plain_path(df.sparkSession, loc).rstrip("/") + "/"
+    paths = (unquote(urlsplit(f).path) for f in df.inputFiles())
+    return {"/".join(p[len(root):].split("/")[:2]) for p in paths if p.startswith(root + SNAPSHOT_PREFIX)}
+
+
 def _writable_snapshot(spark: SparkSession, loc: str) -> str:
     """The snapshot new segments go to; refuses a plain Parquet location,
     whose files a snapshot would hide from readers."""
@@ -53,13 +82,14 @@ def _writable_snapshot(spark: SparkSession, loc: str) -> str:
 
 def read_table(spark: SparkSession, loc: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the current image of a table (or a plain Parquet location)."""
-    snap = current_snapshot(spark, loc)
+    snaps = _snapshots(spark, loc)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if snap is None:
+    if not snaps:
         return reader.parquet(loc)
-    return reader.option("recursiveFileLookup", "true").parquet(snap)
+    live = snaps if len(snaps) == 1 else segments(spark, loc)
+    return reader.option("recursiveFileLookup", "true").parquet(*(f"{loc}/{n}" for n in live))
 
 
 def create_table(df: DataFrame, loc: str) -> str:
@@ -89,12 +119,13 @@ def commit_segment_once(df: DataFrame, loc: str, segment: str) -> bool:
 
     The rows go to a hidden staging folder first and are then renamed into
     place, so a segment is either absent or complete.  Returns False when the
-    segment already existed (a replayed micro-batch), in which case nothing is
-    written.  This makes micro-batch writes idempotent.
+    segment already existed (a replayed micro-batch), in this snapshot or an
+    earlier one, in which case nothing is written.  This makes micro-batch
+    writes idempotent, also across replacements.
     """
     spark = df.sparkSession
     target = f"{_writable_snapshot(spark, loc)}/{segment}"
-    if fs.exists(spark, target):
+    if any(fs.exists(spark, f"{loc}/{snap}/{segment}") for snap in _snapshots(spark, loc)):
         return False
     staging = f"{loc}/_staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
@@ -105,15 +136,23 @@ def commit_segment_once(df: DataFrame, loc: str, segment: str) -> bool:
 
 
 def replace_table(df: DataFrame, loc: str) -> str:
-    """Make ``df`` the new image of the table as a new snapshot.
+    """Put ``df`` in the place of the table's segments as a new snapshot.
 
-    ``df`` may read from the same table: the old snapshot stays in place.
+    ``df`` may read from the same table.  It then replaces the segments it
+    reads; any appended since stay.  Otherwise it replaces all there are at the
+    start.  Of two replacements of the same segments, the later one fails.
     """
     spark = df.sparkSession
     snap = current_snapshot(spark, loc)
     n = 0 if snap is None else int(snap.rsplit(SNAPSHOT_PREFIX, 1)[1]) + 1
+    live = segments(spark, loc)
+    replaced = _segments_read(df, loc) or set(live)
+    if not replaced.issubset(live):
+        raise RuntimeError(f"concurrent replacement of {loc}")
     staging = f"{loc}/_staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{staging}/{_segment_name('base')}")
+    if replaced:
+        fs.write_names(spark, f"{staging}/{REPLACED}", sorted(replaced))
     target = f"{loc}/{SNAPSHOT_PREFIX}{n:06d}"
     if not fs.rename(spark, staging, target):
         fs.remove_own(spark, staging)
@@ -168,8 +207,7 @@ def read_by_day(spark: SparkSession, path: str, ts: str = "ts", start=None, end=
 def compact_table(spark: SparkSession, loc: str, rows_per_file: int = 5_000_000) -> str:
     """Rewrite the current image of a table as a new snapshot in files of about
     ``rows_per_file`` rows (streaming appends leave one small segment per
-    micro-batch).  Run it while no job appends to the table: rows committed to
-    the old snapshot after the read would not be carried over.
+    micro-batch).  Jobs may go on appending meanwhile.
     """
     current = read_table(spark, loc)
     n = current.count()

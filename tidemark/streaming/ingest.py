@@ -9,8 +9,9 @@ Each query reads a feed as a stream and, per micro-batch:
 3. stamps ``processed_at`` (the batch's processing time) and gives each row an
    id derived from its feed position, so a replayed micro-batch produces the
    same ids;
-4. commits the rows as a segment named after the query and the batch id.  A
-   batch re-run after a failure finds its segment committed and writes nothing.
+4. commits the rows as a segment named after the checkpoint and the batch id.
+   A batch re-run after a failure finds its segment committed and writes
+   nothing, even when it is re-run with scoring and was first run without.
 
 Progress lives in the query's checkpoint folder, so a restart resumes after the
 last committed batch and neither loses nor repeats records.
@@ -18,6 +19,8 @@ last committed batch and neither loses nor repeats records.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,14 +75,17 @@ def _deduplicated(feed: DataFrame, replay_window: str | None) -> DataFrame:
     return feed.withWatermark("sent_at", replay_window).dropDuplicatesWithinWatermark(FEED_KEY)
 
 
-def _segment(tag: str, batch_id: int) -> str:
-    return f"{tag}-batch-{batch_id:012d}"
+def _segments_of(spark: SparkSession, checkpoint: str) -> str:
+    """Format of the segment names of all queries that go on from ``checkpoint``."""
+    place = hashlib.sha256(fs.plain_path(spark, checkpoint).encode()).hexdigest()[:16]
+    return f"ingest-{place}-batch-{{:012d}}"
 
 
 def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpoint: str,
-                  floor: int, tag: str = "quote-ingest", replay_window: str | None = None,
+                  floor: int, replay_window: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
     """Start the quote ingest query over a streaming feed DataFrame."""
+    segment = _segments_of(feed.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_quotes(batch).persist()
@@ -94,8 +100,8 @@ def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpo
                 F.current_timestamp().alias("processed_at"),
                 "ask_price", "ask_qty", "bid_price", "bid_qty", "symbol",
             )
-            commit_segment_once(good, quotes_loc, _segment(tag, batch_id))
-            commit_segment_once(D.rejected_rows(parsed, distinct=False), quarantine_loc, _segment(tag, batch_id))
+            commit_segment_once(good, quotes_loc, segment.format(batch_id))
+            commit_segment_once(D.rejected_rows(parsed, distinct=False), quarantine_loc, segment.format(batch_id))
         finally:
             parsed.unpersist()
 
@@ -105,10 +111,11 @@ def ingest_quotes(feed: DataFrame, quotes_loc: str, quarantine_loc: str, checkpo
 
 
 def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoint: str,
-                 floor: int, models=None, tag: str = "post-ingest", replay_window: str | None = None,
+                 floor: int, models=None, replay_window: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Start the post ingest query; with ``models`` (vectors, classifier) each
     post is scored, without them posts are stored unscored."""
+    segment = _segments_of(feed.sparkSession, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parse_posts(batch).persist()
@@ -124,8 +131,8 @@ def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoin
                 _position_id(floor).alias("post_id"), "ts", "received_at",
                 F.current_timestamp().alias("processed_at"), "text", "prediction",
             )
-            commit_segment_once(rows, posts_loc, _segment(tag, batch_id))
-            commit_segment_once(D.rejected_rows(parsed, distinct=False), quarantine_loc, _segment(tag, batch_id))
+            commit_segment_once(rows, posts_loc, segment.format(batch_id))
+            commit_segment_once(D.rejected_rows(parsed, distinct=False), quarantine_loc, segment.format(batch_id))
         finally:
             parsed.unpersist()
 
@@ -140,5 +147,4 @@ def score_posts(spark: SparkSession, feed: DataFrame, posts_loc: str, quarantine
     start; with none the query stores posts unscored, and a saved model that
     cannot be read stops it with an error.  New models need a restart."""
     models = ML.load_models(spark, model_root)
-    return ingest_posts(feed, posts_loc, quarantine_loc, checkpoint, floor, models,
-                        tag=kwargs.pop("tag", "post-score"), **kwargs)
+    return ingest_posts(feed, posts_loc, quarantine_loc, checkpoint, floor, models, **kwargs)
