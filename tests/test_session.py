@@ -1,5 +1,9 @@
 """Session helpers: checkpoint folder, workspaces, recommended settings."""
 
+from types import SimpleNamespace
+
+import pytest
+
 from tidemark.session import checkpoint_root, cut_lineage, new_workspace, recommended_conf
 
 
@@ -21,3 +25,11 @@ def test_recommended_conf_is_applied_by_name():
     assert conf["spark.sql.shuffle.partitions"] == "400"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert conf["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_a_cluster_needs_a_shared_folder():
+    # A made-up session of a cluster whose warehouse is a local folder.
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getConf=lambda: {})
+    conf = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf=conf))

@@ -2,7 +2,9 @@
 
 Jobs that cut lineage or keep state write under the folder the cluster names
 in ``spark.checkpoint.dir``.  When a session has none (a laptop or a test), a
-folder under the session's warehouse directory is used instead.
+folder under the session's warehouse directory is used instead.  On a cluster
+whose warehouse is a machine's own folder that would scatter the files, so the
+job stops with an error.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local[") and sc.master != "local" and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
