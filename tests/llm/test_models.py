@@ -1,5 +1,6 @@
 """Learned operators: held-out accuracy on the stored tables, and defined results for odd rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,24 @@ def test_language_of_odd_texts(spark):
     assert {r.x.lang for r in texts.select(language.identify(F.col("text"), none).alias("x")).collect()} == {"und"}
 
 
+def test_languages_of_a_single_family(spark):
+    # Made-up training texts.
+    known = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
+    got = known.select("lang", language.identify(F.col("text"), language.fit(known, "text", "lang"))["lang"].alias("found")).collect()
+    assert sorted(r.found for r in got) == ["de", "en"] and all(r.lang == r.found for r in got)
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages of a few invented words each; the last one is the rarest.
+    letters = np.random.default_rng(3).integers(97, 123, (120, 12, 6), np.uint8)
+    words = [[bytes(word).decode() for word in own] for own in letters]
+    known = [(" ".join(own[i:] + own[:i]), f"x{k:03}") for k, own in enumerate(words) for i in range(2 if k == 119 else 3)]
+    model = language.fit(spark.createDataFrame(known, "text string, lang string"), "text", "lang")
+    texts = spark.createDataFrame([(f"x{k:03}", " ".join(own[::-1])) for k, own in enumerate(words)], "lang string, text string")
+    got = {r.lang: r.x.lang for r in texts.select("lang", language.identify(F.col("text"), model).alias("x")).collect()}
+    assert got == {name: name for name in got}
+
+
 def test_toxicity_accuracy(spark):
     tables = data_dir("sf0.1")
     found = jobs.document_toxicity(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("held_out")

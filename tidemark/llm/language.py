@@ -3,12 +3,14 @@
 Texts are described by how often each hashed sequence of three bytes occurs.
 Linear support vector machines tell the language families apart; within the
 winning family, one machine per pair of its languages votes.  Closely related
-languages are thus separated by machines that saw nothing else.
+languages are thus separated by machines that saw nothing else.  Many families
+are first told apart in groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .components import stored
 from .linear import Machines, fit_machines
 from .words import SPACED_LOWER, text_runs
 
 BUCKETS = 1024
 UNDETERMINED = "und"
+#: Groups that one set of machines tells apart, at most; a power of two.
+BRANCHES = 16
 #: Languages by family; a language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ["af", "da", "de", "en", "is", "lb", "nl", "no", "sv"],
@@ -47,22 +52,29 @@ def describe(texts: pa.Array) -> Iterator[np.ndarray]:
         yield counts / np.maximum(np.sqrt((counts**2).sum(axis=1, keepdims=True)), 1)
 
 
-class Model:
-    """Machines for the families, and for the languages of each family."""
+class Model(NamedTuple):
+    """Machines that choose a branch: a language, or a group of them with machines of its own."""
 
-    def __init__(self, families: Machines, languages: dict[str, Machines]):
-        self.families, self.languages = families, languages
+    machines: Machines
+    branches: list[str | Model]
+
+    def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Language per row, and a confidence between 0 and 1."""
+        place, sure = self.machines.votes(features)
+        names = np.full(len(features), UNDETERMINED, object)
+        for i, branch in enumerate(self.branches):
+            own = np.flatnonzero(place == i)
+            if isinstance(branch, str):
+                names[own] = branch
+            elif len(own):
+                names[own], surer = branch.decide(features[own])
+                sure[own] *= surer
+        return names, sure
 
     def predict(self, texts: pa.Array) -> pa.Array:
         names, scores, letter = [], [], regex.compile(r"\p{L}").search
         for features in describe(texts):
-            family, sure = self.families.votes(features)
-            name = np.full(len(features), UNDETERMINED, object)
-            for i, machines in enumerate(map(self.languages.get, self.families.classes)):
-                own = np.flatnonzero(family == i)
-                language, surer = machines.votes(features[own])
-                name[own] = np.array(machines.classes, object)[language]
-                sure[own] *= surer
+            name, sure = self.decide(features)
             names += name.tolist()
             scores += sure.tolist()
         for i, text in enumerate(texts):
@@ -71,30 +83,80 @@ class Model:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
 
-def fit(labelled: DataFrame, text: str, lang: str, per_language: int = 600, max_languages: int = 100) -> Model:
-    """Learn from about ``per_language`` rows of each of the most frequent languages.
+def leaves(group: str | list) -> list[str]:
+    """All languages of nested lists."""
+    return [group] if isinstance(group, str) else [name for part in group for name in leaves(part)]
+
 
-    Rows are chosen at random with a fixed seed, so that their features (4 KB each) fit
-    the driver; null languages and texts are left out.  Without any labelled row,
-    every text is ``und``.
+def bundled(groups: list, centres: dict[str, np.ndarray]) -> list:
+    """``groups`` in at most ``BRANCHES`` lists, nested as deep as needed, with similar ones together.
+
+    Machines are needed per pair of branches; this way their number grows with the
+    number of languages and not with its square.
+    """
+    if len(groups) <= BRANCHES:
+        return groups
+    parts = [groups]
+    while len(parts) < BRANCHES:
+        halves = []
+        for part in parts:
+            middle = np.stack([np.mean([centres[name] for name in leaves(group)], axis=0) for group in part])
+            middle -= middle.mean(axis=0)
+            order = np.argsort(middle @ np.linalg.svd(middle, full_matrices=False)[2][0], kind="stable")
+            halves += [[part[i] for i in half] for half in np.array_split(order, 2)]
+        parts = halves
+    return [bundled(part, centres) if len(part) > 1 else part[0] for part in parts]
+
+
+def fit(labelled: DataFrame, text: str, lang: str, per_language: int = 600) -> Model:
+    """Learn every language from about ``per_language`` of its rows, or all if it has fewer.
+
+    Rows are chosen at random with a fixed seed; null languages and texts are left
+    out.  Their features (4 KB each) are written once, and the driver reads those of
+    one group of languages at a time.  Without any labelled row, every text is ``und``.
     """
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy("lang").collect()}
     if not counts:
-        none = Machines([UNDETERMINED], [], np.zeros((BUCKETS, 0)), np.zeros(0))
-        return Model(none, {UNDETERMINED: none})
-    share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, per_language / n)])
+        return Model(Machines([UNDETERMINED], [], np.zeros((BUCKETS, 0)), np.zeros(0)), [UNDETERMINED])
+
+    def by_language(values: dict[str, float]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
 
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([x.astype(np.float32) for rows in describe(texts) for x in rows], pa.list_(pa.float32()))
 
-    sample = labelled.where(F.rand(7) < share[F.col("lang")])
-    rows = sample.select("lang", features("text").alias("features")).toPandas().sort_values("lang", kind="stable")
-    described, languages = np.stack(rows["features"]).astype(float), rows["lang"].to_numpy(object)
-    families = np.array([FAMILY_OF.get(name, name) for name in languages], object)
-    own = {family: sorted(set(languages[families == family])) for family in sorted(set(families))}
-    return Model(fit_machines(described, families, [*own]), {f: fit_machines(described, languages, names) for f, names in own.items()})
+    sample = labelled.where(F.rand(7) < by_language({name: per_language / n for name, n in counts.items()}))
+    sample = stored(sample.select("lang", features("text").alias("features")).withColumn("place", F.xxhash64("features")), "languages")
+    places: dict[str, list[int]] = {}
+    for name, place in zip(*(column.to_pylist() for column in sample.select("lang", "place").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")]).columns), strict=True):
+        places.setdefault(name, []).append(place)
+
+    def rows(most: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Languages and features of so many rows of each language."""
+        last = {name: places[name][min(n, len(places[name])) - 1] for name, n in most.items()}
+        found = sample.where(F.col("place") <= by_language(last)).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+        return np.array(found["lang"].to_pylist(), object), found["features"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
+
+    def grow(groups: list) -> Model:
+        machines = Machines([0], [], np.zeros((BUCKETS, 0)), np.zeros(0))
+        if len(groups) > 1:
+            branch = {name: i for i, group in enumerate(groups) for name in leaves(group)}
+            sizes = [len(leaves(group)) for group in groups]
+            names, described = rows({name: max(1, min(per_language, 4 * per_language // sizes[i])) for name, i in branch.items()})
+            machines = fit_machines(described, np.array([branch[name] for name in names]), [*range(len(groups))])
+        return Model(machines, [group if isinstance(group, str) else grow(group) for group in groups])
+
+    families: dict[str, list[str]] = {}
+    for name in places:
+        families.setdefault(FAMILY_OF.get(name, name), []).append(name)
+    groups = [own if len(own) > 1 else own[0] for _, own in sorted(families.items())]
+    centres = {}
+    if len(groups) > BRANCHES:
+        names, described = rows(dict.fromkeys(places, max(1, 20_000 // len(places))))
+        centres = {name: described[names == name].mean(axis=0) for name in places}
+    return grow(bundled(groups, centres))
 
 
 def identify(text: Column, model: Model) -> Column:
