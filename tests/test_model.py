@@ -42,6 +42,13 @@ def test_same_seed_same_vectors(spark):
     assert a == b
 
 
+def test_vectors_do_not_depend_on_the_order_of_posts(spark):
+    rows = planted_rows(spark, 300)
+    a, b = ({r["word"]: r["vector"] for r in ML.word_vectors(ML.fit_word_vectors(x), spark).collect()}
+            for x in (rows, rows.withColumn("post_id", 1000 - rows.post_id)))
+    assert a == b
+
+
 def test_split_is_layout_free_and_balanced(spark):
     df = spark.range(1, 20001).withColumnRenamed("id", "post_id")
     a = df.select("post_id", ML.split_of("post_id").alias("s"))

@@ -1,10 +1,10 @@
 """Price-direction model: word vectors, logistic regression, split, AUC, storage.
 
-Two MLlib models, saved side by side in one version folder:
-``word_vectors`` (Word2Vec, 3 dimensions by default) turns a post's words into
-the average of their vectors (unknown words count as zeros), and
-``classifier`` (unpenalised logistic regression with intercept) predicts
-whether the next minute's mean ask price holds or rises.
+Two parts, saved side by side in one version folder: ``word_vectors`` (a table
+of words with 3 numbers each by default) turns a post's words into the average
+of their vectors (unknown words count as zeros), and ``classifier``
+(unpenalised logistic regression with intercept) predicts whether the next
+minute's mean ask price holds or rises.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import new_workspace
 from tidemark.sources import fs
 
 SPLIT_SEED = 1287638
@@ -26,45 +27,94 @@ WORD_VECTOR_SEED = 20200914
 VECTOR_SIZE = 3
 VERSION_PREFIX = "version="
 
+#: Sums are taken over whole multiples of 1 / UNITS, so they do not depend on the order of rows.
+UNITS = 1 << 24
+#: Every word counts as seen so many more times in average posts; it keeps rare words near zero.
+PRIOR_POSTS = 20
 
-ROWS_PER_VECTOR_PARTITION = 1_000_000
+
+def _total(value: Column) -> Column:
+    return F.sum(F.round(value * UNITS).cast("long")) / F.lit(float(UNITS))
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = new_workspace(df.sparkSession, "word-vectors")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _apart(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Vectors around zero with uncorrelated axes of variance 1, each word (``n`` times) counted."""
+    pairs = [(a, b) for a in axes for b in axes]
+    sums = vectors.agg(F.sum("n"), *[_total(F.col("n") * F.col(a)) for a in axes],
+                       *[_total(F.col("n") * F.col(a) * F.col(b)) for a, b in pairs]).first()
+    means = np.array(sums[1:]) / sums[0]
+    centre, spread = means[: len(axes)], means[len(axes):].reshape(len(axes), -1)
+    spread = spread - np.outer(centre, centre)
+    # A little more on the diagonal keeps this defined with fewer words than axes.
+    spread += np.eye(len(axes)) * (1e-6 * abs(np.trace(spread)) + 1e-12)
+    turn = np.linalg.inv(np.linalg.cholesky(spread))
+    moved = [F.col(a) - F.lit(float(c)) for a, c in zip(axes, centre, strict=True)]
+    return vectors.select("word", *[
+        sum((m * F.lit(float(x)) for m, x in zip(moved, row, strict=True)), F.lit(0.0)).alias(a)
+        for a, row in zip(axes, turn, strict=True)])
 
 
 def fit_word_vectors(rows: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0,
-                     seed: int = WORD_VECTOR_SEED, num_partitions: int | None = None,
-                     words: str = "words") -> Word2VecModel | None:
+                     seed: int = WORD_VECTOR_SEED, rounds: int = 8,
+                     words: str = "words") -> DataFrame | None:
     """Learn word vectors from every row's words (None when there are no words).
 
-    Rows are taken in ``post_id`` order and the training partitions follow
-    from the row count (one per ``ROWS_PER_VECTOR_PARTITION`` rows unless
-    ``num_partitions`` is given), so the same input and seed give the same
-    vectors, and a large corpus is not trained in a single task.
+    Words start from seeded hashes.  In each round a post becomes the average
+    of its words and a word the average of its posts, so words with the same
+    neighbours move together; between rounds the axes are kept apart.  The
+    result is a table (word, v0, v1, ...); the vocabulary never leaves the
+    cluster, and the same posts and seed give the same vectors in any order
+    and partitioning.
     """
-    ordered = rows.select(words, "post_id").orderBy("post_id").select(words)
-    n = ordered.filter(F.size(words) > 0).count()
-    if n == 0:
+    axes = [f"v{i}" for i in range(size)]
+    seen = rows.select("post_id", F.explode(words).alias("word"))
+    if min_count > 1:
+        seen = seen.join(seen.groupBy("word").count().where(F.col("count") >= min_count), "word", "left_semi")
+    seen = _written(seen.groupBy("post_id", "word").agg(F.count("*").alias("times")))
+    if seen.isEmpty():
         return None
-    parts = num_partitions or max(1, -(-n // ROWS_PER_VECTOR_PARTITION))
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, numPartitions=parts,
-                   inputCol=words, outputCol="_features")
-    return w2v.fit(ordered)
-
-
-def word_vectors(model: Word2VecModel | None, spark: SparkSession) -> DataFrame:
+    vectors = seen.select("word").distinct().select("word", *[
+        (F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "word"), F.lit(UNITS)) / (UNITS / 2) - 1).alias(a)
+        for i, a in enumerate(axes)])
+    times = F.sum("times")
+    for _ in range(rounds):
+        posts = seen.join(vectors, "word").groupBy("post_id").agg(
+            *[(_total(F.col(a) * F.col("times")) / times).alias(a) for a in axes])
+        vectors = seen.join(posts, "post_id").groupBy("word").agg(
+            times.alias("n"), *[(_total(F.col(a) * F.col("times")) / (times + PRIOR_POSTS)).alias(a) for a in axes])
+        vectors = _apart(_written(vectors), axes)
+    return vectors
+
+
+def word_vectors(model: DataFrame | None, spark: SparkSession) -> DataFrame:
     """(word, vector array<double>) for every learned word."""
     if model is None:
         return spark.createDataFrame([], "word string, vector array<double>")
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    return model.select("word", F.array(*model.columns[1:]).alias("vector"))
 
 
-def embed(rows: DataFrame, model: Word2VecModel | None, words: str = "words",
+def embed(rows: DataFrame, model: DataFrame | None, words: str = "words",
           out: str = "features", size: int = VECTOR_SIZE) -> DataFrame:
     """Add the averaged word vector of each row as an MLlib vector column."""
     if model is None:
         zeros = array_to_vector(F.array(*[F.lit(0.0)] * size))
         return rows.withColumn(out, zeros)
-    m = model.copy().setInputCol(words).setOutputCol(out)
-    return m.transform(rows)
+    # A row travels once, with its first word; the other words carry only its number.
+    # Rows are numbered in a step of their own, before their words are taken apart.
+    numbered = rows.select(F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("_own"))
+    each = numbered.select("_row", "_own", F.posexplode_outer(F.col("_own")[words]).alias("_place", "word"))
+    each = each.withColumn("_own", F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_own")))
+    n = F.greatest(F.count("_place"), F.lit(1))
+    found = each.join(model, "word", "left").groupBy("_row").agg(
+        F.first("_own", ignorenulls=True).alias("_own"),
+        F.array(*[F.coalesce(_total(F.col(a)), F.lit(0.0)) / n for a in model.columns[1:]]).alias("_mean"))
+    return found.select("_own.*", array_to_vector("_mean").alias(out))
 
 
 def split_of(key: Column | str, seed: int = SPLIT_SEED, train_fraction: float = 0.7) -> Column:
@@ -135,13 +185,13 @@ def probability_auc(df: DataFrame, label: str = "label", probability: str = "pro
     return float(ev.evaluate(df.select(F.col(probability).cast("double"), F.col(label).cast("double"))))
 
 
-def save_models(spark: SparkSession, root: str, vectors: Word2VecModel,
+def save_models(spark: SparkSession, root: str, vectors: DataFrame,
                 classifier: LogisticRegressionModel) -> str:
     """Save both models as a new version under ``root``; the newest version is
     the one loaded, so this replaces older models without deleting them."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    vectors.save(f"{staging}/word_vectors")
+    vectors.write.parquet(f"{staging}/word_vectors")
     classifier.save(f"{staging}/classifier")
     target = f"{root}/{VERSION_PREFIX}{stamp}"
     if not fs.rename(spark, staging, target):
@@ -160,10 +210,10 @@ def load_models(spark: SparkSession, root: str):
     version = latest_version(spark, root)
     if version is None:
         return None
-    return Word2VecModel.load(f"{version}/word_vectors"), LogisticRegressionModel.load(f"{version}/classifier")
+    return spark.read.parquet(f"{version}/word_vectors"), LogisticRegressionModel.load(f"{version}/classifier")
 
 
-def score(df: DataFrame, vectors: Word2VecModel, classifier: LogisticRegressionModel,
+def score(df: DataFrame, vectors: DataFrame, classifier: LogisticRegressionModel,
           words: str = "words") -> DataFrame:
-    """Add a boolean ``prediction`` from a words column (batch or streaming)."""
+    """Add a boolean ``prediction`` from a words column."""
     return predict(embed(df, vectors, words, "_features"), classifier, "_features").drop("_features")
