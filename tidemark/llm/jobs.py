@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, jaccard_join, language, substring_dedup, token_counts, toxicity, urls, vector_join
+from . import bpe, decontaminate, fill_in_middle, jaccard_join, language, licenses, substring_dedup, token_counts, toxicity, urls, vector_join
 
 #: Which hosts and paths are settled without a model.
 URL_RULES = [
@@ -99,3 +99,26 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizer_dir: str |
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is at least 0.98."""
     return vector_join.similar_vectors(_table(spark, tables, "embeddings"), cosine=0.98)
+
+
+def fill_in_middle_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its middle moved to the end, as counts and digests of the result and of the text rebuilt from it."""
+    cut = fill_in_middle.rearranged(F.col("text"), F.col("doc_id"))
+    made = _table(spark, tables, "documents").select("doc_id", cut.alias("made")).select("doc_id", "made.*")
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    found = licenses.find_notices(_table(spark, tables, "documents").select("doc_id", "text"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    first = F.transform(phrases, lambda s: s["first"].cast("long"))
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(first).alias("first_word"), F.array_max(first).alias("last_word"),
+                        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
