@@ -177,7 +177,9 @@ def test_a_message_is_exactly_one_object(spark):
 
     # Made-up messages.
     good = '{"text": "up", "timestamp_ms": "1772409600000"}'
-    cases = {good: None, f" {good}\n": None, good + good: "not_json", f"{good} junk }}": "not_json", f"{good},{good}": "not_json", "[]": "not_json", "": "not_json",
+    cases = {good: None, f" {good}\n": None, good + good: "not_json", f"{good} junk }}": "not_json", f"{good},{good}": "not_json", "[]": "not_json",
+             f"{good}]": "not_json", f"{good}] junk": "not_json", f"{good}],[{{": "not_json", f"{good}] {good}": "not_json", f"{good}}} {{": "not_json",
+             f'[{good}]': "not_json", good.replace("up", "up] [}"): None, good.replace("{", '{"entities": {"urls": []}, '): None, "": "not_json",
              "null": "not_json", good.replace('00"', '00\\n"'): "bad_time"}
     rows = [(i, 0, "posts", None, value.encode()) for i, value in enumerate(cases)]
     feed = spark.createDataFrame(rows, "feed_offset long, feed_part int, topic string, sent_at timestamp, value binary")

@@ -233,13 +233,16 @@ def test_unbounded_replay_dedup_across_restarts(spark, scratch_dir):
 
 
 def test_feeds_may_be_folders_of_files(spark, scratch_dir):
+    import os
     import shutil
 
     from tests.conftest import data_dir
     from tidemark.plans import streams
 
+    # The given folder may be read-only, so its files are copied into a new one.
     tables = f"{scratch_dir}/tables"
-    shutil.copytree(data_dir("sf0.001"), tables, ignore=shutil.ignore_patterns("quote_feed.parquet"))
+    os.mkdir(tables)
+    shutil.copyfile(f"{data_dir('sf0.001')}/quotes.parquet", f"{tables}/quotes.parquet")
     spark.read.parquet(f"{data_dir('sf0.001')}/quote_feed.parquet").repartition(4).write.parquet(f"{tables}/quote_feed.parquet")
     columns = ["ts", "symbol", "ask_price", "bid_price"]
     one, many = (sorted(map(tuple, streams.ingest_quote_feed(spark, t).select(columns).collect())) for t in (data_dir("sf0.001"), tables))

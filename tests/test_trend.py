@@ -198,3 +198,22 @@ def test_any_finite_price_gives_trend_rows(spark):
     quotes = spark.createDataFrame(rows, "ts string, ask_price double").selectExpr("cast(ts as timestamp) ts", "ask_price")
     got = minute_trend(quotes).orderBy("ts").collect()
     assert [(r.avg_ask, r.is_up) for r in got] == [(1.1, True), (1e21, True), (1e300, True), (1e300, False), (2.0, True)]
+
+
+def test_large_prices_are_compared_exactly(spark):
+    from decimal import Decimal
+    from fractions import Fraction
+
+    from tidemark.operators.trend import minute_trend
+
+    rnd = random.Random(8)
+    choices = [1.0, 0.1, 1e16, 1e10, 12345678901.25, 3e27, 9999999999.5, 1e16 + 2]
+    minutes = [[1.0, 1.0, 1e16], [1e16, 1.0, 1.0], [1.0, 1.0, 1e16]]
+    for _ in range(150):
+        last = minutes[-1]
+        minutes.append(rnd.sample(last, len(last)) * rnd.choice([1, 2]) if rnd.random() < 0.4 and len(last) < 9 else [rnd.choice(choices) for _ in range(rnd.randrange(1, 5))])
+    rows = [(at(m), p) for m, prices in enumerate(minutes) for p in prices]
+    got = minute_trend(spark.createDataFrame(rows, "ts timestamp, ask_price double").repartition(3)).orderBy("ts").collect()
+    means = [sum(Fraction(Decimal(repr(p))) for p in prices) / len(prices) for prices in minutes]
+    assert [r.is_up for r in got] == [b >= a for a, b in zip(means, means[1:])]
+    assert all(abs(r.avg_ask / float(m) - 1) < 1e-12 for r, m in zip(got, means))

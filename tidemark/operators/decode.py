@@ -53,8 +53,12 @@ def _parsed(feed: DataFrame, schema, renamed: str | None = None) -> DataFrame:
     every field below reads it once instead of re-parsing."""
     # The parser stops after the first value.  Read as the only element of an
     # array, a message with anything after its object is malformed or has more elements.
-    listed = F.from_json(F.concat(F.lit("["), _utf8_text(F.col("value")), F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
-    parsed = feed.select(*feed.columns, listed.alias("_all"))
+    text = _utf8_text(F.col("value"))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    # A message may close that array itself; then it is no valid member of an object.
+    member = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), f"x string, {CORRUPT} string", _JSON_OPTIONS)
+    closes = F.contains(text, F.lit("]")) & member[CORRUPT].isNotNull()
+    parsed = feed.select(*feed.columns, F.when(~closes, listed).alias("_all"))
     msg = F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))
     if renamed:
         msg = msg.cast(renamed)

@@ -4,9 +4,8 @@ A minute's trend row says whether the next minute's mean ask price held or
 rose.  Only consecutive minutes are compared: a minute followed by an empty
 minute gets no row, and the open (last) minute gets none.
 
-Means are compared exactly: prices are rounded to 8 decimals and summed as
-integers of 1e-8, and ``next_sum * n >= sum * next_n`` decides, so ties are
-always up.  The reported ``avg_ask`` is taken from the same exact sum, so it
+Means are compared exactly: prices are rounded to 8 decimals and summed as whole
+numbers, and ``next_sum * n >= sum * next_n`` decides, so ties are always up.  The reported ``avg_ask`` is taken from the same exact sum, so it
 does not depend on the order in which partitions are added.
 
 Everything after the first aggregation works on one row per minute, whose
@@ -25,49 +24,59 @@ from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import cut_lineage
 
 PRICE_UNITS = 100_000_000  # prices are compared in units of 1e-8
-EXACT_BELOW = 1e10  # larger prices are compared as doubles
+CARRY = 10**10  # a price is kept as so many whole carries and a rest, so sums of large prices stay exact
+EXACT_BELOW = 1e28  # still larger prices are compared as doubles
+UNITS = "struct<high:decimal(38,0),low:decimal(38,0)>"
 
 
-def exact_units(price: Column | str) -> Column:
-    """Price rounded half up to 8 decimals, as an integer count of 1e-8; null from ``EXACT_BELOW`` on."""
-    p = F.col(price) if isinstance(price, str) else price
-    p = F.when(F.abs(p) < EXACT_BELOW, p)
-    return (F.round(p.cast("decimal(38,18)"), 8) * F.lit(PRICE_UNITS)).cast("decimal(38,0)")
+def exact_parts(price: Column) -> tuple[Column, Column]:
+    """Price rounded half up to 8 decimals, as ``high * CARRY + low / PRICE_UNITS`` with whole numbers; null from ``EXACT_BELOW`` on."""
+    small = F.abs(price) < CARRY
+    large = F.when(~small & (F.abs(price) < EXACT_BELOW), price).cast("decimal(38,8)")
+    carry = F.lit(CARRY).cast("decimal(11,0)")
+    rest = F.when(small, F.round(F.when(small, price).cast("decimal(38,18)"), 8)).otherwise(large % carry)
+    high = F.when(small, F.lit(0)).otherwise((large - large % carry) / carry)
+    return high.cast("decimal(38,0)"), (rest * F.lit(PRICE_UNITS)).cast("decimal(38,0)")
 
 
-def exact_mean(units: Column | str, n: Column | str) -> Column:
-    """Mean price from an exact sum of 1e-8 units and a count.
+def exact_mean(units: Column, n: Column) -> Column:
+    """Mean price from exact sums and a count.
 
-    The sum is exact, so the mean is the same whatever order rows were added
-    in (a running double sum is not): one rounding to double, then two
-    divisions.
+    The sums are exact, so the mean is the same whatever order rows were added
+    in (a running double sum is not).
     """
-    u = F.col(units) if isinstance(units, str) else units
-    c = F.col(n) if isinstance(n, str) else n
-    return u.cast("double") / F.nullif(c, F.lit(0)) / F.lit(float(PRICE_UNITS))
+    n = F.nullif(n, F.lit(0))
+    return units["high"].cast("double") * F.lit(float(CARRY)) / n + units["low"].cast("double") / n / F.lit(float(PRICE_UNITS))
 
 
 def price_sums(price: Column | str, prefix: str = "", where: Column | None = None) -> list[Column]:
     """Aggregates ``n``, ``units`` and ``avg_ask`` of a group's prices.
 
-    ``units`` is the exact sum, or null if a price is too large for it; the mean
-    then comes from doubles, so no finite price stops a trend.
+    ``units`` holds the exact sums, or null if a price is too large for them; the
+    mean then comes from doubles, so no finite price stops a trend.
     """
     p = F.col(price) if isinstance(price, str) else price
     p = p if where is None else F.when(where, p)
     n = F.count(F.lit(1) if where is None else F.when(where, 1))
-    units = F.when(F.max(F.abs(p)) < EXACT_BELOW, F.sum(exact_units(p)))
+    high, low = exact_parts(p)
+    sums = F.struct(F.sum(high).cast("decimal(38,0)").alias("high"), F.sum(low).cast("decimal(38,0)").alias("low"))
+    units = F.when(F.max(F.abs(p)) < EXACT_BELOW, sums)
     return [n.alias(f"{prefix}n"), units.alias(f"{prefix}units"),
             F.coalesce(exact_mean(units, n), F.avg(p)).alias(f"{prefix}avg_ask")]
 
 
 def not_lower() -> Column:
     """Whether the mean of the ``next_`` sums is at least that of the others; exact where both sums are."""
-    exact = (
-        F.col("next_units") * F.col("n").cast("decimal(20,0)")
-        >= F.col("units") * F.col("next_n").cast("decimal(20,0)")
-    )
-    return F.coalesce(exact, F.col("next_avg_ask") >= F.col("avg_ask"))
+
+    def gain(part: str) -> Column:
+        times = [F.col(c).cast("decimal(20,0)") for c in ("n", "next_n")]
+        return (F.col(f"next_units.{part}") * times[0] - F.col(f"units.{part}") * times[1]).cast("decimal(38,0)")
+
+    # gain(high) * carry + gain(low) >= 0, without the product: compare with the low part's own carries.
+    carry = F.lit(CARRY * PRICE_UNITS).cast("decimal(19,0)")
+    rest = F.pmod(gain("low"), carry)
+    carries = ((gain("low") - rest) / carry).cast("decimal(38,0)")
+    return F.coalesce(gain("high") + carries >= 0, F.col("next_avg_ask") >= F.col("avg_ask"))
 
 
 def symbol_rows(quotes: DataFrame, symbols) -> DataFrame:
@@ -109,7 +118,7 @@ def next_bucket_trend(buckets: DataFrame, width: str = "1 minute",
     """
     keys = ["ts", *by]
     null_long = F.lit(None).cast("long")
-    null_units = F.lit(None).cast("decimal(38,0)")
+    null_units = F.lit(None).cast(UNITS)
     halves = F.array(
         F.struct(F.col("ts").alias("ts"), F.col("avg_ask"), F.col("quotes").alias("n"), F.col("units"),
                  null_long.alias("next_n"), null_units.alias("next_units"), F.lit(None).cast("double").alias("next_avg_ask")),
