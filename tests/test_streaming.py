@@ -220,16 +220,20 @@ def test_unbounded_replay_dedup_across_restarts(spark, scratch_dir):
 
     def run():
         S.ingest_quotes(read_feed_stream(spark, f"{feed_dir}/*"), f"{work}/quotes", f"{work}/rejects",
-                        ckpt, 1, replay_window=None).awaitTermination()
+                        ckpt, 1).awaitTermination()
 
     run()
     # Made-up replays sent much later than any window: still recognised.
     late = SENT + timedelta(days=30)
-    land(spark, feed_dir, "f2", [(i, 0, "book-ticker", late, quote_msg(i + 100)) for i in range(6, 9)])
+    land(spark, feed_dir, "f2", [(i, 0, "book-ticker", late, quote_msg(i + 100)) for i in (6, 8, 9)])
     run()
     land(spark, feed_dir, "f3", first)
     run()
     assert read_table(spark, f"{work}/quotes").count() == 9
+    # An original that lands late, between two that are known, still counts.
+    land(spark, feed_dir, "f4", [(7, 0, "book-ticker", SENT, quote_msg(7)), *first])
+    run()
+    assert read_table(spark, f"{work}/quotes").count() == 10
 
 
 def test_feeds_may_be_folders_of_files(spark, scratch_dir):
@@ -276,12 +280,18 @@ def test_closed_trend_does_not_depend_on_batches(spark, scratch_dir, monkeypatch
     from tests.conftest import data_dir
     from tidemark.plans import streams
 
-    tables = f"{scratch_dir}/tables"
+    tables, at_once = f"{scratch_dir}/tables", f"{scratch_dir}/at_once"
     feed = spark.read.parquet(f"{data_dir('sf0.01')}/quote_feed.parquet")
+    # Made up: one quote of the first minutes is stamped five hours ahead.
+    first = feed.agg(F.min("sent_at")).first()[0]
+    ahead = quote_msg(0, ts=first.timestamp() + 5 * 3600)
+    feed = feed.unionByName(spark.createDataFrame([(10**9, 0, "book-ticker", first, ahead)], FEED))
+    feed.coalesce(1).write.parquet(f"{at_once}/quote_feed.parquet")
     cuts = feed.selectExpr("percentile_approx(unix_micros(sent_at), array(0.3, 0.6))").first()[0]
     for i, (low, high) in enumerate(zip([0, *cuts], [*cuts, 1 << 62])):
         part = feed.filter((F.unix_micros("sent_at") >= low) & (F.unix_micros("sent_at") < high))
         part.coalesce(1).write.mode("append").parquet(f"{tables}/quote_feed.parquet")
     monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
-    whole = sorted(map(tuple, streams.stream_trend_closed(spark, data_dir("sf0.01")).collect()))
-    assert sorted(map(tuple, streams.stream_trend_closed(spark, tables).collect())) == whole != []
+    whole = sorted(map(tuple, streams.stream_trend_closed(spark, at_once).collect()))
+    assert sorted(map(tuple, streams.stream_trend_closed(spark, tables).collect())) == whole
+    assert len(whole) > streams.stream_trend_closed(spark, data_dir("sf0.01")).count() > 0

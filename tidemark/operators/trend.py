@@ -144,6 +144,13 @@ def minute_trend(quotes: DataFrame, width: str = "1 minute", by: tuple[str, ...]
     return next_bucket_trend(bucket_average(quotes, "ask_price", width, by), width, by)
 
 
+def closed_trend(quotes: DataFrame, lateness: str, width: str = "1 minute") -> DataFrame:
+    """Trend rows of the buckets that have closed: the latest quote lies ``lateness`` or more past the end of the next bucket."""
+    latest = quotes.agg(F.unix_micros(F.max("ts")).alias("latest")).first()["latest"]
+    # Null without quotes, and then no row is left.
+    return minute_trend(quotes, width).filter(shift("ts", width, 2) + F.expr(f"INTERVAL {lateness}") <= F.timestamp_micros(F.lit(latest).cast("long")))
+
+
 def high_water_mark(trend: DataFrame) -> datetime | None:
     """Latest stored trend minute, or None for an empty table (a one-row fetch)."""
     return trend.agg(F.max("ts").alias("mark")).first()["mark"]

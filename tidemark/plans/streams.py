@@ -9,23 +9,30 @@ run appended.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import MAIN_SYMBOL
 from tidemark.functions.text import model_words
+from tidemark.functions.time import bucket_start
 from tidemark.operators import decode as D
+from tidemark.operators import model as ML
 from tidemark.operators import trend as T
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.labels import label_posts
 from tidemark.plans.common import table
 from tidemark.plans.ingest import DECODE_QUOTE_FEED_SQL
 from tidemark.plans.model import train_price_model_job
 from tidemark.plans.text import training_rows
-from tidemark.plans.trend import TREND_COLUMNS, trend_sql
+from tidemark.plans.trend import TREND_COLUMNS, refresh_trend_job, trend_sql
 from tidemark.session import cut_lineage, new_workspace
+from tidemark.sources import fs
 from tidemark.sources.feeds import read_feed_stream
 from tidemark.sources.tables import append_table, create_table, read_segments, read_table, segments
 from tidemark.streaming import ingest as S
+from tidemark.streaming.live import stop_requests, watch
 from tidemark.streaming.sinks import append_stream
 from tidemark.streaming.trend import stream_trend as _stream_trend
 
@@ -43,26 +50,31 @@ def _next_id(spark, tables_dir, name, id_col):
     return 1 if top is None else int(top) + 1
 
 
-def run_quote_ingest(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Drain the quote feed into ``work``/quotes; returns the table location."""
+def _start_quote_ingest(spark, tables_dir, work, trigger=None):
     ckpt = f"{work}/checkpoints/quote-ingest"
     floor = S.id_floor(spark, ckpt, None, "quote_id", _next_id(spark, tables_dir, "quotes", "quote_id"))
-    q = S.ingest_quotes(_feed_stream(spark, tables_dir, "quote_feed"), f"{work}/quotes",
-                        f"{work}/quote_quarantine", ckpt, floor)
-    q.awaitTermination()
-    return f"{work}/quotes"
+    return S.ingest_quotes(_feed_stream(spark, tables_dir, "quote_feed"), f"{work}/quotes", f"{work}/quote_quarantine", ckpt, floor, trigger=trigger)
 
 
-def run_post_ingest(spark: SparkSession, tables_dir: str, work: str, model_root: str | None = None) -> str:
-    """Drain the post feed into ``work``/posts, scored when ``model_root`` is given."""
+def _start_post_ingest(spark, tables_dir, work, model_root=None, trigger=None):
     ckpt = f"{work}/checkpoints/post-ingest"
     floor = S.id_floor(spark, ckpt, None, "post_id", _next_id(spark, tables_dir, "posts", "post_id"))
+    args = f"{work}/posts", f"{work}/post_quarantine", ckpt, floor
     feed = _feed_stream(spark, tables_dir, "post_feed")
     if model_root is None:
-        q = S.ingest_posts(feed, f"{work}/posts", f"{work}/post_quarantine", ckpt, floor)
-    else:
-        q = S.score_posts(spark, feed, f"{work}/posts", f"{work}/post_quarantine", ckpt, floor, model_root)
-    q.awaitTermination()
+        return S.ingest_posts(feed, *args, trigger=trigger)
+    return S.score_posts(spark, feed, *args, model_root, trigger=trigger)
+
+
+def run_quote_ingest(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Drain the quote feed into ``work``/quotes; returns the table location."""
+    _start_quote_ingest(spark, tables_dir, work).awaitTermination()
+    return f"{work}/quotes"
+
+
+def run_post_ingest(spark: SparkSession, tables_dir: str, work: str, model_root: str | None = None) -> str:
+    """Drain the post feed into ``work``/posts, scored when ``model_root`` is given."""
+    _start_post_ingest(spark, tables_dir, work, model_root).awaitTermination()
     return f"{work}/posts"
 
 
@@ -109,7 +121,13 @@ def stream_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL
                  lateness: str = "2 minutes") -> DataFrame:
     """Live trend over the quote feed, appended exactly once to a trend table;
     returns the appended rows."""
-    return _streamed_trend(spark, tables_dir, symbol, lateness, F.lit(True))
+    work = new_workspace(spark, "stream-trend")
+    parsed = D.parse_quotes(_feed_stream(spark, tables_dir, "quote_feed")).filter(F.col("reason").isNull())
+    rows = _stream_trend(parsed.select("topic", "feed_part", "feed_offset", "ts", "symbol", "ask_price"),
+                         symbol, lateness, dedupe_keys=["topic", "feed_part", "feed_offset"])
+    append_stream(rows, f"{work}/trend", f"{work}/checkpoint", "stream-trend").awaitTermination()
+    out = _written(spark, f"{work}/trend", TREND_COLUMNS)
+    return out if out is not None else spark.createDataFrame([], "ts timestamp, avg_ask double, is_up boolean")
 
 
 def stream_trend_closed(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL,
@@ -117,11 +135,21 @@ def stream_trend_closed(spark: SparkSession, tables_dir: str, symbol: str = MAIN
     """Live trend that does not depend on how the feed was cut into batches.
 
     Quotes that entered the feed more than ``lateness`` after their time are
-    left out.  A minute is written once the latest quote lies ``lateness`` past
-    the end of the next minute, when no counted quote can be missing any more.
+    left out.  A minute has closed once the latest quote lies ``lateness`` past
+    the end of the next minute.
+
+    The stream only stores the counted quotes.  Minutes are closed over all of
+    them, so a quote that is stamped ahead of its time closes none too early.
     """
+    work = new_workspace(spark, "stream-trend-closed")
     in_time = F.col("sent_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness}")
-    return _streamed_trend(spark, tables_dir, symbol, lateness, in_time)
+    parsed = D.parse_quotes(_feed_stream(spark, tables_dir, "quote_feed")).filter(F.col("reason").isNull() & in_time)
+    counted = T.symbol_rows(parsed, symbol).select("topic", "feed_part", "feed_offset", "ts", "ask_price")
+    counted.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint") \
+        .trigger(availableNow=True).start(f"{work}/quotes").awaitTermination()
+    # Replays are equal rows, so one of each is left.
+    quotes = spark.read.schema(counted.schema).parquet(f"{work}/quotes").distinct()
+    return T.closed_trend(quotes, lateness).select(*TREND_COLUMNS)
 
 
 _IN_TIME_SQL = f"""
@@ -135,14 +163,55 @@ WHERE t.ts + INTERVAL 27 MINUTE <= (SELECT max(ts) FROM ({_IN_TIME_SQL}))
 """
 
 
-def _streamed_trend(spark, tables_dir, symbol, lateness, counted):
-    work = new_workspace(spark, "stream-trend")
-    parsed = D.parse_quotes(_feed_stream(spark, tables_dir, "quote_feed")).filter(F.col("reason").isNull() & counted)
-    rows = _stream_trend(parsed.select("topic", "feed_part", "feed_offset", "ts", "symbol", "ask_price"),
-                         symbol, lateness, dedupe_keys=["topic", "feed_part", "feed_offset"])
-    append_stream(rows, f"{work}/trend", f"{work}/checkpoint", "stream-trend").awaitTermination()
-    out = _written(spark, f"{work}/trend", TREND_COLUMNS)
-    return out if out is not None else spark.createDataFrame([], "ts timestamp, avg_ask double, is_up boolean")
+def run_live_jobs(spark: SparkSession, tables_dir: str, output: str | None = None, models: str | None = None,
+                  symbol: str = MAIN_SYMBOL, until_stopped: bool = False, every: int = 60) -> DataFrame:
+    """The whole live system over both feeds: store quotes, score and store posts, and keep the trend current.
+
+    Tables, quarantine and progress lie under ``output``, where a later run goes
+    on.  The newest models under ``models`` are used; without it those under
+    ``output``/models, which are first trained from the stored tables when there
+    are none.  By default the run ends when both feeds are read, and brings the
+    trend up to date then.  With ``until_stopped`` it reads new messages and
+    refreshes the trend every ``every`` seconds, until a new file appears in the
+    folder ``output``/stop_requests (``streaming.live.request_stop``).  If one of
+    the streams fails, both stop with its error.
+
+    Returns one row per post that this run stored: where it stood in the feed, its
+    prediction, and as ``label`` the price move that followed (null if unknown).
+    """
+    work = output or new_workspace(spark, "live")
+    if models is None:
+        models = f"{work}/models"
+        if ML.latest_version(spark, models) is None:
+            train_price_model_job(spark, training_rows(spark, tables_dir), models)
+    trend_loc = f"{work}/trend"
+    if not fs.exists(spark, trend_loc):
+        create_table(table(spark, tables_dir, "trend").select(*TREND_COLUMNS), trend_loc)
+    before = segments(spark, f"{work}/posts")
+    asked = stop_requests(spark, work)
+
+    def refresh(as_of=None) -> None:
+        quotes = table(spark, tables_dir, "quotes").select("ts", "symbol", "ask_price")
+        stored = _written(spark, f"{work}/quotes", quotes.columns)
+        refresh_trend_job(spark, quotes if stored is None else quotes.unionByName(stored), trend_loc, symbol, as_of)
+
+    def tick() -> None:
+        if until_stopped:
+            refresh(datetime.now(timezone.utc))
+
+    trigger = {"processingTime": f"{every} seconds"} if until_stopped else None
+    queries = [_start_quote_ingest(spark, tables_dir, work, trigger), _start_post_ingest(spark, tables_dir, work, models, trigger)]
+    watch(queries, lambda: bool(stop_requests(spark, work) - asked), tick, every)
+    if not until_stopped:
+        refresh()
+
+    part, offset = S.feed_position(F.col("post_id"), S.id_floor(spark, f"{work}/checkpoints/post-ingest", None, "post_id"))
+    posts = _written(spark, f"{work}/posts", ["post_id", "ts", "prediction"], before)
+    if posts is None:
+        posts = table(spark, tables_dir, "posts").select("post_id", "ts", "prediction").limit(0)
+    trend = broadcast_if_small(read_table(spark, trend_loc).select(F.col("ts").alias("_minute"), F.col("is_up").cast("int").alias("label")))
+    return posts.join(trend, bucket_start("ts") == F.col("_minute"), "left").select(
+        part.alias("feed_part"), offset.alias("feed_offset"), "ts", "prediction", "label")
 
 
 def retrain_after_stop(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each query reads a feed as a stream and, per micro-batch:
 
-1. drops replayed copies of a feed record (stream state keyed on the record,
-   kept for good, or with a ``replay_window`` for that much feed time);
+1. drops replayed copies of a feed record (seen offsets are remembered for
+   good, as intervals, or with a ``replay_window`` for that much feed time);
 2. decodes and validates messages; rejects go to a quarantine table with the
    first failing check;
 3. stamps ``processed_at`` (the batch's processing time) and gives each row an
@@ -31,6 +31,7 @@ from tidemark.operators import model as ML
 from tidemark.schemas import FEED_KEY
 from tidemark.sources import fs
 from tidemark.sources.tables import commit_segment_once, read_table
+from tidemark.streaming.replays import first_copies
 
 PART_SHIFT = 40  # feed offsets below 2**40 per partition; partitions below 2**22
 
@@ -42,6 +43,12 @@ def _position_id(floor: int):
     return F.lit(floor) + F.col("feed_part").cast("long") * F.lit(1 << PART_SHIFT) + F.col("feed_offset")
 
 
+def feed_position(row_id, floor: int) -> tuple:
+    """The (feed_part, feed_offset) that an ingest query with this id floor made an id from."""
+    place = row_id - F.lit(floor)
+    return F.shiftright(place, PART_SHIFT).cast("int"), place.bitwiseAND(F.lit((1 << PART_SHIFT) - 1))
+
+
 def id_floor(spark: SparkSession, checkpoint: str, table_loc: str | None, id_col: str,
              given: int | None = None) -> int:
     """The id base of an ingest query, fixed at its first start.
@@ -65,13 +72,12 @@ def id_floor(spark: SparkSession, checkpoint: str, table_loc: str | None, id_col
 def _deduplicated(feed: DataFrame, replay_window: str | None) -> DataFrame:
     """Drop replayed copies of feed records across micro-batches.
 
-    With a ``replay_window`` the state is bounded: a record key is remembered
-    for that long in feed time (``sent_at``).  With None every key is kept for
-    good: exact for any replay delay, at the cost of state that grows with the
-    feed (use the RocksDB state store).
+    With None, seen offsets are kept for good as intervals: exact for any delay.
+    With a ``replay_window`` each record key is remembered for that long in feed
+    time (``sent_at``), which suits feeds whose offsets have many gaps.
     """
     if replay_window is None:
-        return feed.dropDuplicates(FEED_KEY)
+        return first_copies(feed)
     return feed.withWatermark("sent_at", replay_window).dropDuplicatesWithinWatermark(FEED_KEY)
 
 
