@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS, bucket_start, micros_between
 from tidemark.operators.ids import row_index
+from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.quantiles import exact_percentiles
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import time_range
 
 
@@ -131,3 +134,22 @@ def hard_auc(df: DataFrame, label: str = "label", prediction: str = "prediction"
     tpr = F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn"))
     tnr = F.try_divide(F.col("tn").cast("double"), F.col("tn") + F.col("fp"))
     return agg.withColumn("auc", (tpr + tnr) / 2)
+
+
+def delay_by_load(messages: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Typical and peak delay of each feed in busy and in calm minutes.
+
+    ``messages`` has columns feed, at (receipt time) and processed_at.  A minute is
+    busy if it holds more messages than the feed's mean over its non-empty minutes.
+    Messages without a receipt time are left out; those without a processing time
+    count, but have no delay.
+    """
+    rows = messages.where(F.col("at").isNotNull()).select("feed", bucket_start("at", width).alias("minute"), micros_between("processed_at", "at").alias("delay"))
+    minutes = cut_lineage(rows.groupBy("feed", "minute").agg(F.count(F.lit(1)).alias("n")))
+    feeds = minutes.groupBy("feed").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("minutes"))
+    minutes = cut_lineage(minutes.join(F.broadcast(feeds), "feed").select("feed", "minute", "n", (F.col("n") * F.col("minutes") > F.col("total")).alias("busy")))
+    loaded = rows.join(broadcast_if_small(minutes.drop("n")), ["feed", "minute"])
+    delays = exact_percentiles(loaded, "delay", ["feed", "busy"], {"median": 50, "p99": 99})
+    kinds = minutes.groupBy("feed", "busy").agg(F.count(F.lit(1)).alias("minutes"), F.sum("n").alias("messages"))
+    seconds = [(F.col(c) / F.lit(float(MICROS))).alias(f"{c}_delay_s") for c in ("median", "p99")]
+    return kinds.join(delays, ["feed", "busy"], "left").select("feed", "busy", "minutes", "messages", *seconds)

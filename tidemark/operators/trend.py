@@ -19,7 +19,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import bucket_start, shift, ts_literal
+from tidemark.functions.time import MICROS, bucket_start, shift, ts_literal, width_seconds
+from tidemark.operators.carry import carry_forward
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import cut_lineage
 
@@ -231,6 +232,24 @@ def with_later_minimum(rows: DataFrame, order: str, value: str, out: str,
     )
 
 
+def trend_gaps(trend: DataFrame, posts: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Runs of minutes without a trend row, between the first and the last minute that has one.
+
+    Columns gap_start, minutes, and posts: how many posts lie in the run.  Both
+    tables are first reduced to one row per minute.
+    """
+    covered = cut_lineage(trend.select(bucket_start("ts", width).alias("minute")).distinct())
+    gaps = with_later_minimum(covered, "minute", "minute", "next").select(
+        shift("minute", width).alias("gap_start"), ((F.unix_micros("next") - F.unix_micros("minute")) / F.lit(width_seconds(width) * MICROS) - 1).cast("long").alias("minutes"))
+    counts = posts.groupBy(bucket_start("ts", width).alias("minute")).agg(F.count(F.lit(1)).alias("posts"))
+    # A minute with posts belongs to the gap that starts after the latest covered minute before it.
+    both = covered.select("minute", F.col("minute").alias("known"), F.lit(None).cast("long").alias("posts")).unionByName(
+        counts.join(covered, "minute", "left_anti").select("minute", F.lit(None).cast("timestamp").alias("known"), "posts"))
+    lost = carry_forward(both, ["minute"], "known", "before").where("posts is not null").groupBy(
+        shift("before", width).alias("gap_start")).agg(F.sum("posts").alias("posts"))
+    return gaps.where("minutes > 0").join(lost, "gap_start", "left").select("gap_start", "minutes", F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
 def timer_replay_rows(quotes: DataFrame, trend: DataFrame, width: str = "1 minute") -> DataFrame:
     """Rows a refresh run at every whole minute would have appended over time.
 

@@ -224,3 +224,35 @@ FROM ({classified}) WHERE reason IS NULL AND {received} IS NOT NULL GROUP BY 1 O
 
 QUOTE_FEED_LAG_SQL = _feed_lag_sql(QUOTE_CLASSIFIED_SQL, "ts")
 POST_FEED_LAG_SQL = _feed_lag_sql(POST_CLASSIFIED_SQL, "received_at")
+
+
+def delay_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does processing slow down when many messages arrive?  Median and 99th percentile of each
+    feed's delay in busy and calm minutes."""
+    quotes = table(spark, tables_dir, "quotes").select(F.lit("quotes").alias("feed"), F.col("ts").alias("at"), "processed_at")
+    posts = table(spark, tables_dir, "posts").select(F.lit("posts").alias("feed"), F.col("received_at").alias("at"), "processed_at")
+    return M.delay_by_load(quotes.unionByName(posts))
+
+
+DELAY_BY_LOAD_SQL = """
+WITH messages AS (
+  SELECT 'quotes' AS feed, ts AS received, processed_at FROM quotes
+  UNION ALL SELECT 'posts', received_at, processed_at FROM posts WHERE received_at IS NOT NULL
+),
+counted AS (
+  SELECT feed, epoch_us(processed_at) - epoch_us(received) AS delay, epoch_us(received) // 60000000 AS minute,
+         count(*) OVER (PARTITION BY feed, epoch_us(received) // 60000000) AS n
+  FROM messages
+),
+loads AS (SELECT feed, count(*) / count(DISTINCT minute) AS mean FROM counted GROUP BY feed),
+ranked AS (
+  SELECT feed, n > mean AS busy, minute, delay,
+         row_number() OVER (PARTITION BY feed, n > mean, delay IS NULL ORDER BY delay) AS place,
+         count(delay) OVER (PARTITION BY feed, n > mean) AS delays
+  FROM counted JOIN loads USING (feed)
+)
+SELECT feed, busy, count(DISTINCT minute) AS minutes, count(*) AS messages,
+       min(delay) FILTER (WHERE 100 * place >= 50 * delays) / 1e6 AS median_delay_s,
+       min(delay) FILTER (WHERE 100 * place >= 99 * delays) / 1e6 AS p99_delay_s
+FROM ranked GROUP BY feed, busy
+"""

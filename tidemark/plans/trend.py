@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark import MAIN_SYMBOL
 from tidemark.functions.time import bucket_start, shift, ts_literal
 from tidemark.operators import trend as T
+from tidemark.operators.carry import price_reaction
 from tidemark.operators.decode import POST_COLUMNS, QUOTE_COLUMNS, parse_posts, parse_quotes, valid_rows
 from tidemark.operators.labels import label_posts as _label
 from tidemark.plans.common import feed, table
@@ -319,3 +320,33 @@ agg AS (
 SELECT m AS ts, CAST(u AS DOUBLE) / n / 1e8 AS avg_ask, (next_u * n >= u * next_n) AS is_up
 FROM agg WHERE n > 0 AND next_n > 0
 """
+
+
+def trend_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches where the current trend has no rows, and how many posts each one costs the training data."""
+    return T.trend_gaps(current_trend_rows(spark, tables_dir), table(spark, tables_dir, "posts"))
+
+
+TREND_GAPS_SQL = f"""
+WITH covered AS (SELECT DISTINCT {_MINUTE} AS m FROM ({CURRENT_TREND_SQL})),
+runs AS (SELECT m + INTERVAL 1 MINUTE AS gap_start, lead(m) OVER (ORDER BY m) AS gap_end FROM covered)
+SELECT gap_start, (epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS minutes,
+       (SELECT count(*) FROM posts WHERE ts >= gap_start AND ts < gap_end) AS posts
+FROM runs WHERE gap_end > gap_start
+"""
+
+
+def post_price_reaction(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL, horizon: str = "1 minute") -> DataFrame:
+    """How far the price moved after each stored post: the ask price at its time and ``horizon`` later."""
+    return price_reaction(table(spark, tables_dir, "posts"), _symbol_quotes(spark, tables_dir, symbol), horizon)
+
+
+POST_PRICE_REACTION_SQL = """
+WITH q AS (SELECT ts, arg_max(ask_price, quote_id) AS ask FROM quotes WHERE rtrim(symbol, ' ') = 'ZOLUSDX' GROUP BY ts),
+p AS (SELECT post_id, ts, ts + INTERVAL 1 MINUTE AS later FROM posts),
+r AS (
+  SELECT p.post_id, p.ts, a.ask AS ask_at, CASE WHEN later <= (SELECT max(ts) FROM q) THEN b.ask END AS ask_after
+  FROM p ASOF LEFT JOIN q a ON p.ts >= a.ts ASOF LEFT JOIN q b ON p.later >= b.ts
+)
+SELECT *, (ask_after - ask_at) / nullif(ask_at, 0) AS change FROM r
+"""
