@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,15 @@ def test_repeated_passages(spark, rows):
     assert sum(x.n_removed for x in got.values()) > 1000
 
 
+def test_texts_with_one_common_phrase_have_no_repeats():
+    # Made-up texts: all different but for five common words, whose windows all meet in one block.
+    n = 150_000
+    texts = pa.array([f"a{i} b{i} c{i} d{i} e{i} f{i} g{i} h{i} to be or not to b{i} c{i} d{i} e{i} f{i} g{i} h{i} i{i}" for i in range(n)])
+    asked = list(substring_dedup.pack_windows(np.arange(n), np.zeros(n, np.int64), texts, 13, 1))
+    assert sum(len(row["windows"] or b"") for b in asked for row in b.to_pylist()) == 8 * 9 * n
+    assert sum(b.num_rows for b in substring_dedup.answer_block(iter(asked))) == 0
+
+
 def test_near_duplicates(spark, rows):
     found = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA), size=4, percent=85)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found.collect()}
@@ -67,9 +78,31 @@ def test_large_groups_are_compared_in_blocks(spark, rows, monkeypatch):
     columns = ["doc_id", "n_shingles", "component_id", "n_links"]
     whole = sorted(jaccard_join.similar_documents(docs).select(columns).collect())
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 5)
+    monkeypatch.setattr(jaccard_join, "BLOCK_BITMAPS", 3)
     assert sorted(jaccard_join.similar_documents(docs).select(columns).collect()) == whole
 
 
+def test_bitmaps_never_part_sets_that_link():
+    rnd = np.random.default_rng(1)
+    base = np.unique(rnd.integers(0, 1 << 63, 900).astype(np.uint64))
+    sets = [np.unique(np.concatenate([base[: rnd.integers(300, 900)], rnd.integers(0, 1 << 63, rnd.integers(1, 200)).astype(np.uint64)])) for _ in range(80)]
+    table = pa.table({"i": [0] * 80, "j": [1] * 80, "own": [k % 2 for k in range(80)], "name": range(80), "n": [len(x) for x in sets], "bitmap": [jaccard_join.bitmap(x) for x in sets]})
+    edges = jaccard_join.sift(table, 80).to_pylist()
+    group = {e["a"]: e["b"] for e in edges}
+    linked = [(a, b) for a in range(0, 80, 2) for b in range(1, 80, 2) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+    assert len(linked) > 20 and all(group.get(a, a) == group.get(b, b) for a, b in linked)
+
+
+def test_a_chain_of_different_texts_is_not_compared_text_by_text(spark, monkeypatch):
+    # Made-up texts: each shares half of its words with the next, so signatures chain them all.
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(40 * i, 40 * i + 80))) for i in range(300)], "doc_id long, text string")
+    compared = []
+    paired = jaccard_join._paired
+    monkeypatch.setattr(jaccard_join, "_paired", lambda members, parts, sizes=None: compared.append(members) or paired(members, parts, sizes))
+    assert {tuple(r) for r in jaccard_join.similar_documents(docs, percent=80).select("doc_id", "component_id", "n_links").collect()} == {(i, i, 0) for i in range(300)}
+    assert [("text" in m.columns, m.count()) for m in compared][-1] == (True, 0)
+
+
 def test_one_of_each_keeps_single_and_empty_rows(spark, rows):
     docs = spark.createDataFrame([*rows, rows[0], (None, "one", 1, "x", "y")], SCHEMA)
     kept = jaccard_join.one_of_each(docs)

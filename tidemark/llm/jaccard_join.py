@@ -8,9 +8,13 @@ of its three cells agree.  Each set therefore signs every pair of cells of every
 part, and linked sets always share a signature.  (Pairs of empty cells are signed
 only by the rare sets that have so many that the guarantee needs them.)
 
-Signatures only propose: documents joined by shared signatures are then compared
-exactly, in blocks of bounded size, and links are counted on true similarity.
-Equal sets are one class throughout, so large groups of copies cost one member.
+Signatures only propose, and texts that merely share a phrase can chain many
+proposals together.  Proposed groups are therefore sifted first by small bitmaps of
+the sets: two sets differ in at least as many shingles as their bitmaps in bits, so
+a pair whose bitmaps differ too much can't link.  The texts of what is left are
+compared exactly, in blocks of bounded size, and links are counted on true
+similarity.  Equal sets are one class throughout, so large groups of copies cost one
+member.
 """
 
 from __future__ import annotations
@@ -22,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from .components import connected_components, local_components, stored
 from .words import SPACED_LOWER, hash_words, mix, sequences, text_runs
 
 BLOCK_BYTES = 12 << 20
-BLOCK_SETS = 800
+BLOCK_SETS = 2000
+BLOCK_BITMAPS = 4000
 PACKED = "block int, sets binary, counts binary, signatures binary"
 _PACKED = pa.schema([("block", pa.int32()), ("sets", pa.binary()), ("counts", pa.binary()), ("signatures", pa.binary())])
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -47,6 +53,16 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(), len(shingles)], np.uint64)).sum().astype(np.int64))
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle, in a map of 2 to 4 bits per shingle (a power of two)."""
+    size = 64
+    while size < 2 * len(shingles):
+        size *= 2
+    bits = np.zeros(size, bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
 def band_ends(percent: int, most: int) -> np.ndarray:
     """Largest set size of each band; sizes that can link lie in one or two neighbouring bands."""
     ends = [0]
@@ -106,9 +122,9 @@ def pack_signatures(texts: pa.Array, size: int, percent: int, blocks: int) -> It
         yield from packed()
 
 
-def propose(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the sets of one block that share signatures, as edges to the first of each group."""
-    got = [[np.frombuffer(r["sets"], np.int64), np.frombuffer(r["counts"], np.int32), r["signatures"]] for b in rows for r in b.to_pylist()]
+def propose(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Join the sets of one block that share signatures: names, each with the first of its group."""
+    got = [[np.frombuffer(r["sets"], np.int64), np.frombuffer(r["counts"], np.int32), r["signatures"]] for r in rows]
     names, owner = np.unique(np.concatenate([x[0] for x in got]), return_inverse=True)
     owner = np.repeat(owner, np.concatenate([x[1] for x in got]))
     signed = np.zeros((len(owner), 8), np.uint8)
@@ -122,7 +138,95 @@ def propose(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     groups = np.cumsum(np.insert(~same, 0, True))[shared]
     label = local_components(len(names), np.unique(groups, return_inverse=True)[1], owner[order[shared]])
     moved = label != np.arange(len(names))
-    yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[label[moved]])], schema=_EDGES)
+    return names[moved], names[label[moved]]
+
+
+def propose_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of sets that share signatures in any of a task's blocks, as edges; rows come sorted by block."""
+    rows: list[dict] = []
+    edges: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def merged() -> pa.RecordBatch:
+        a, b = (np.concatenate(x) for x in zip(*edges, strict=True))
+        names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        label = local_components(len(names), np.tile(np.arange(len(a)), 2), ends)
+        moved = label != np.arange(len(names))
+        return pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[label[moved]])], schema=_EDGES)
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if rows and row["block"] != rows[0]["block"]:
+                edges.append(propose(rows))
+                rows = []
+                if sum(len(a) for a, _ in edges) > 1_000_000:
+                    yield merged()
+                    edges = []
+            rows.append(row)
+    if rows:
+        edges.append(propose(rows))
+    if edges:
+        yield merged()
+
+
+def reached(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of rows and columns that a matrix links, numbered from 0; those without links get numbers of their own."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    n = 0
+    for start in range(len(rows)):
+        if rows[start] >= 0:
+            continue
+        found = np.array([start])
+        while len(found):
+            rows[found] = n
+            across = np.flatnonzero(linked[found].any(axis=0) & (columns < 0))
+            columns[across] = n
+            found = np.flatnonzero(linked[:, across].any(axis=1) & (rows < 0))
+        n += 1
+    alone = np.flatnonzero(columns < 0)
+    columns[alone] = n + np.arange(len(alone))
+    return rows, columns
+
+
+def heads(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Members of ``left`` (rows) and ``right`` (columns) that others link to, each with the first member of its group."""
+    members, groups = np.concatenate([left, right]), np.concatenate(reached(linked))
+    _, first, group = np.unique(groups, return_index=True, return_inverse=True)
+    head = members[first][group]
+    return members[head != members], head[head != members]
+
+
+def sift(table: pa.Table, percent: int) -> pa.Table:
+    """Groups of sets of one block, or of two, whose bitmaps don't rule out a link, as edges to the first of each.
+
+    Columns in: i, j (the blocks compared), own (a row's block), name, n (its size), bitmap.
+    """
+    own, names, sizes = (table[c].to_numpy() for c in ("own", "name", "n"))
+    maps = table["bitmap"].to_pylist()
+    length = np.array([8 * len(m) for m in maps])
+    left, right = np.flatnonzero(own == table["i"][0].as_py()), np.flatnonzero(own == table["j"][0].as_py())
+    linked = np.zeros((len(left), len(right)), bool)
+
+    def folded(members: np.ndarray, size: int) -> np.ndarray:
+        """Bitmaps of ``size`` bits or twice as many, all with ``size`` bits."""
+        bits = np.zeros((len(members), size), bool)
+        for row, m in zip(bits, members.tolist(), strict=True):
+            row |= np.unpackbits(np.frombuffer(maps[m], np.uint8)).reshape(-1, size).any(axis=0)
+        return bits
+
+    # Sets that link have about one size, so their bitmaps are as long or one is twice the other.
+    for a in np.unique(length[left]).tolist():
+        for b in (a // 2, a, 2 * a):
+            rows, columns = np.flatnonzero(length[left] == a), np.flatnonzero(length[right] == b)
+            step = max(1, (1 << 22) // min(a, b))
+            for some in (rows[k : k + step] for k in range(0, len(rows), step)):
+                x = folded(left[some], min(a, b)).astype(np.float32)
+                for others in (columns[k : k + step] for k in range(0, len(columns), step)):
+                    y = folded(right[others], min(a, b)).astype(np.float32)
+                    differ = x.sum(axis=1)[:, None] + y.sum(axis=1)[None, :] - 2 * (x @ y.T)
+                    most = (100 - percent) / (100 + percent) * (sizes[left[some]][:, None] + sizes[right[others]][None, :])
+                    linked[np.ix_(some, others)] = differ <= most + 0.001
+    members, head = heads(linked, left, right)
+    return pa.Table.from_arrays([pa.array(names[members]), pa.array(names[head])], schema=_EDGES)
 
 
 def compare(table: pa.Table, size: int, percent: int) -> pa.Table:
@@ -156,13 +260,16 @@ def compare(table: pa.Table, size: int, percent: int) -> pa.Table:
         both += x @ y.T
     linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
     if i == j:
-        np.fill_diagonal(linked, False)
-    a, b = np.nonzero(linked)
-    label = local_components(len(sets), np.tile(np.arange(len(a)), 2), np.concatenate([left[a], right[b]]))
+        np.fill_diagonal(linked, True)  # so that a set's row and column are one group
+    label = np.arange(len(sets))
+    members, head = heads(linked, left, right)
+    label[members] = head
     links = np.zeros(len(sets), np.int64)
-    np.add.at(links, left[a], copies[right[b]])
-    if i != j:
-        np.add.at(links, right[b], copies[left[a]])
+    if i == j:
+        np.fill_diagonal(linked, False)
+    else:
+        links[right] = copies[left] @ linked
+    links[left] += linked @ copies[right]
     some = np.flatnonzero(links)
     return pa.Table.from_arrays([pa.array(names[some]), pa.array(names[label[some]]), pa.array(links[some])], schema=_LINKS)
 
@@ -178,10 +285,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     marks one (doc_id, mark) of each component.  Rows without an id take part and
     never name a component that has other rows.
     """
-    @F.arrow_udf("struct<n:int,name:bigint>")
+    @F.arrow_udf("struct<n:int,name:bigint,bitmap:binary>")
     def describe(texts: pa.Array) -> pa.Array:
-        found = [(len(x), fingerprint(x)) for x in shingle_sets(texts, size)]
-        return pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int32()), pa.array([x for _, x in found], pa.int64())], ["n", "name"])
+        n, names, maps = zip(*((len(x), fingerprint(x), bitmap(x)) for x in shingle_sets(texts, size)), strict=True) if len(texts) else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(n, pa.int32()), pa.array(names, pa.int64()), pa.array(maps, pa.binary())], ["n", "name", "bitmap"])
 
     docs = docs.select(F.col(doc_id).alias("doc"), _checksum(text).alias("mark"), F.col(text).alias("text"))
     sets = stored(docs.select("doc", "mark", F.octet_length("text").alias("bytes"), describe("text").alias("s")).select("doc", "mark", "bytes", "s.*"), "sets")
@@ -191,46 +298,69 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for b in batches:
             yield from pack_signatures(b.column(0), size, percent, blocks)
 
-    def join(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from propose(rows)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from propose_blocks(batches)
 
-    proposed = connected_components(docs.select("text").mapInArrow(sign, PACKED).groupBy("block").applyInArrow(join, "a long, b long"))
-    proposed = stored(proposed.union(proposed.select("component", "component").distinct()), "proposed")
+    def exclude(table: pa.Table) -> pa.Table:
+        return sift(table, percent)
 
-    # One row of each set, in its group of proposed links, dealt into blocks.
-    classes = sets.where("n > 0").groupBy("name").agg(F.min(F.struct("doc", "mark")).alias("one"), F.count("*").alias("copies"))
-    members = classes.join(proposed.withColumnRenamed("node", "name"), "name")
-    parts = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
-    members = members.join(parts, "component").select(
-        "component", "parts", "name", "copies", F.col("one.doc").alias("one"), F.col("one.mark").alias("sum"), F.expr("cast(pmod(hash(name), parts) as int)").alias("own"))
-    members = members.join(docs.dropDuplicates(["doc", "mark"]), F.col("one").eqNullSafe(F.col("doc")) & (F.col("sum") == F.col("mark")))
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "name", "copies", "text")
+    def grouped(edges: DataFrame) -> DataFrame:
+        groups = connected_components(edges)
+        return groups.union(groups.select("component", "component").distinct()).withColumnRenamed("node", "name")
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One row of each set stands for its copies; rows without an id only if there are no others.
+    place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "mark")
+    classes = stored(sets.where("n > 0").groupBy("name").agg(
+        F.min(place).alias("one"), F.count("*").alias("copies"), F.max("bytes").alias("bytes"), F.max("n").alias("n"), F.max("bitmap").alias("bitmap")), "classes")
+    signed = docs.select("text").mapInArrow(sign, PACKED).repartition(tasks, "block").sortWithinPartitions("block")
+    proposed = grouped(signed.mapInArrow(join, "a long, b long"))
+    # Only sets of one size band or of neighbouring ones can link, so each band meets itself and the next.
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 0.001)
+    maps = classes.select("name", "n", "bitmap").join(proposed, "name").withColumn("band", F.explode(F.array(band, band - 1)))
+    maps = _paired(maps.withColumn("component", F.struct("component", "band")).drop("band"), F.ceil(F.count("*") / BLOCK_BITMAPS))
+    near = grouped(maps.repartition(tasks, "component", "i", "j").groupBy("component", "i", "j").applyInArrow(exclude, "a long, b long"))
+
+    # Few texts are asked for, and then the others need no shuffle.
+    members = stored(classes.join(near, "name").select("component", "name", "copies", "bytes", F.col("one.doc").alias("one"), F.col("one.mark").alias("sum")), "members")
+    texts = docs.join(broadcast_if_small(members), F.col("one").eqNullSafe(F.col("doc")) & (F.col("sum") == F.col("mark"))).dropDuplicates(["name"])
+    pairs = _paired(texts.select("component", "name", "copies", "bytes", "text"), F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("bytes") / (2 * BLOCK_BYTES))), members)
 
     def check(table: pa.Table) -> pa.Table:
         return compare(table, size, percent)
 
     links = stored(pairs.groupBy("component", "i", "j").applyInArrow(check, "a long, b long, links long"), "links")
-    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "name")
+    groups = connected_components(links.select("a", "b")).select(F.col("node").alias("name"), F.col("component").alias("group"))
     counts = links.groupBy(F.col("a").alias("name")).agg(F.sum("links").alias("links"))
 
-    rows = sets.join(groups, "name", "left").join(counts, "name", "left").withColumn("group", F.coalesce("component", "name"))
-    copies = classes.select("name", "copies")
-    place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "mark")
-    least = rows.where("n > 0").groupBy("group").agg(F.min("doc").alias("least"), F.min(place).alias("one"))
-    return rows.join(least, "group", "left").join(copies, "name", "left").select(
+    known = classes.select("name", "one", "copies").join(groups, "name", "left").join(counts, "name", "left").withColumn("group", F.coalesce("group", "name"))
+    leaders = known.groupBy("group").agg(F.min("one").alias("leader"))
+    known = stored(known.join(leaders, "group").select("name", "leader", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "known")
+    return sets.join(known, "name", "left").select(
         F.col("doc").alias("doc_id"), "mark", F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc")).alias("component_id"),
-        F.when(F.col("n") > 0, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0).alias("n_links"),
-        F.when(F.col("n") > 0, F.col("one") == place).otherwise(True).alias("first"))
+        F.when(F.col("n") > 0, F.col("leader.doc")).otherwise(F.col("doc")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.col("n") > 0, F.col("leader") == place).otherwise(True).alias("first"))
+
+
+def _paired(members: DataFrame, parts: Column, sizes: DataFrame | None = None) -> DataFrame:
+    """Deal each component's members into ``parts`` blocks (``own``), and repeat them for each pair (i, j) of blocks they are in."""
+    parts = (members if sizes is None else sizes).groupBy("component").agg(parts.cast("int").alias("parts"))
+    dealt = members.join(parts, "component").withColumn("own", F.expr("cast(pmod(hash(name), parts) as int)"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return paired.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("parts", "other")
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Keep the first document of each component of ``similar_documents``, and of repeated rows one."""
-    first = similar_documents(docs, doc_id, text, size, percent).where("first").select(F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"))
+    found = similar_documents(docs, doc_id, text, size, percent).groupBy(F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"))
+    found = stored(found.agg(F.count("*").alias("__rows"), F.max("first").alias("__first")).where("__rows > 1 or not __first"), "left-out")
     docs = docs.withColumn("__sum", _checksum(text))
-    kept = docs.join(first, F.col(doc_id).eqNullSafe(F.col("__doc")) & (F.col("__sum") == F.col("__mark")), "left_semi")
-    return kept.dropDuplicates([doc_id, "__sum"]).drop("__sum")
+    same = F.col(doc_id).eqNullSafe(F.col("__doc")) & (F.col("__sum") == F.col("__mark"))
+    # Documents that stay whole need no shuffle; of rows that are repeated, one is picked.
+    single = docs.join(broadcast_if_small(found), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(found.where("__first")), same, "left_semi").dropDuplicates([doc_id, "__sum"])
+    return single.union(repeated).drop("__sum")
 
 
 def _checksum(text: str) -> Column:
