@@ -1,25 +1,23 @@
-"""Remove passages that an earlier document already has, by relative parsing.
+"""Remove passages that an earlier document already has.
 
 Every ``window`` consecutive words of every document are looked up in reference
 blocks.  A block indexes, for its share of word sequences, the earliest document
-that has each.  Documents are factored greedily against the blocks: a factor is
-the longest stretch of words of which every window stands in the reference, and
-only factors of at least ``window`` words count.  Their borders are exact: the
-windows at both ends have been looked up themselves, never guessed from a match
+that has each.  Neighbouring sequences that were found make up a factor: a stretch of
+words that can be copied from earlier documents.  Its borders are exact, since the
+sequences at both ends have been looked up themselves, never guessed from a match
 nearby.  The words of all factors are removed.
 
 How it runs:
 
 1. Tasks hash the windows of their documents.  Windows that share an anchor (the
    smallest hash among the 5-word sequences inside) go to the same block, so
-   neighbouring windows travel together, packed as 5 bytes each plus 24 bits of
-   the anchor.
+   neighbouring windows travel together.
 2. Where a task sees one sequence in several documents, it asks only for the
    earliest; the others are known to be repeats.  A passage in a third of all
    documents thus reaches its block once per task run, not once per document.
 3. Blocks answer with factors, which are joined to the documents.
 
-Sequences are compared by 64-bit hashes (plus the block number).
+Sequences are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -31,13 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import SPACED, hash_words, sequences, text_runs
+from .words import SPACED, hash_in_pieces, sequences, text_runs
 
 ANCHOR_WORDS = 5
-BLOCK_WINDOWS = 3_000_000
-PACKED = "block int, doc binary, mark binary, first binary, size binary, anchor binary, windows binary"
+BLOCK_WINDOWS = 1_500_000
+PACKED = "block int, doc binary, mark binary, first binary, size binary, windows binary"
 FACTORS = "doc long, mark long, first int, size int"
-_PACKED = pa.schema([("block", pa.int32()), *((n, pa.binary()) for n in ("doc", "mark", "first", "size", "anchor", "windows"))])
+_PACKED = pa.schema([("block", pa.int32()), *((n, pa.binary()) for n in ("doc", "mark", "first", "size", "windows"))])
 _FACTORS = pa.schema([("doc", pa.int64()), ("mark", pa.int64()), ("first", pa.int32()), ("size", pa.int32())])
 
 
@@ -66,26 +64,25 @@ def _repeats(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def pack_windows(docs: np.ndarray, marks: np.ndarray, texts: pa.Array, window: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """Rows for the blocks: questions with windows, and factors known already without."""
     inner = min(ANCHOR_WORDS, window)
-    for row, data, offsets in text_runs(texts, 8 << 20):
-        words = hash_words(data, offsets, SPACED)
-        keys = sequences(words.hashes, window)
+    for row, data, offsets in text_runs(texts, 4 << 20):
+        hashes, edges = hash_in_pieces(data, offsets, SPACED)
+        keys = sequences(hashes, window)
         if not len(keys):
             continue
-        parts = sequences(words.hashes, inner)
+        parts = sequences(hashes, inner)
         anchors = parts[: len(keys)].copy()
         for i in range(1, window - inner + 1):
             np.minimum(anchors, parts[i : i + len(keys)], out=anchors)
-        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(edges))
         at = np.flatnonzero(owner[: len(keys)] == owner[window - 1 :])
         keys, anchors, owner = keys[at], anchors[at], owner[at]
         # The smallest of several hashes is not evenly spread; mixing its bits again is.
         anchors = (anchors * np.uint64(0xA24BAED4963EE407)) ^ (anchors >> np.uint64(33))
         block = ((anchors >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
-        keys = (keys & np.uint64((1 << 40) - 1)) | (anchors << np.uint64(40))
-        first = at - words.first[owner]
+        first = at - edges[owner]
         doc, mark = docs[row + owner], marks[row + owner]
         known = _repeats(keys, doc)
-        starts, sizes = _stretches(at - np.arange(len(at)), anchors, known, owner)
+        starts, sizes = _stretches(at - np.arange(len(at)), block, known, owner)
         order = np.argsort(block[starts], kind="stable")
         starts, sizes = starts[order], sizes[order]
         cuts, counts = _stretches(block[starts], )
@@ -97,12 +94,10 @@ def pack_windows(docs: np.ndarray, marks: np.ndarray, texts: pa.Array, window: i
                     continue
                 s1, z1 = s[pick], z[pick]
                 index = np.repeat(s1 - np.cumsum(z1) + z1, z1) + np.arange(z1.sum())
-                low = np.ascontiguousarray(keys[index]).view(np.uint8).reshape(-1, 8)[:, :5].tobytes() if asked else None
-                high = (keys[s1] >> np.uint64(40)).astype(np.uint32).tobytes()
                 yield pa.RecordBatch.from_pylist([{
                     "block": int(block[s[0]]), "doc": doc[s1].tobytes(), "mark": mark[s1].astype(np.uint32).tobytes(),
                     "first": first[s1].astype(np.int32).tobytes(), "size": z1.astype(np.int32).tobytes(),
-                    "anchor": high, "windows": low}], _PACKED)
+                    "windows": keys[index].tobytes() if asked else None}], _PACKED)
 
 
 def answer_block(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,18 +105,15 @@ def answer_block(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     asked, known = [], []
     for batch in rows:
         for row in batch.to_pylist():
-            runs = [np.frombuffer(row[n], t) for n, t in (("doc", np.int64), ("mark", np.uint32), ("first", np.int32), ("size", np.int32), ("anchor", np.uint32))]
+            runs = [np.frombuffer(row[n], t) for n, t in (("doc", np.int64), ("mark", np.uint32), ("first", np.int32), ("size", np.int32))]
             (known if row["windows"] is None else asked).append((*runs, row["windows"]))
-    for doc, mark, first, size, _, _ in known:
+    for doc, mark, first, size, _ in known:
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(mark.astype(np.int64)), pa.array(first), pa.array(size)], schema=_FACTORS)
     if not asked:
         return
-    doc, mark, first, size, anchor = (np.concatenate([x[i] for x in asked]) for i in range(5))
-    packed = np.frombuffer(b"".join(x[5] for x in asked), np.uint8).reshape(-1, 5)
+    doc, mark, first, size = (np.concatenate([x[i] for x in asked]) for i in range(4))
+    keys = np.frombuffer(b"".join(x[4] for x in asked), np.uint64)
     del asked
-    keys = np.zeros((len(packed), 8), np.uint8)
-    keys[:, :5] = packed
-    keys = keys.view(np.uint64).ravel() | np.repeat(anchor.astype(np.uint64) << np.uint64(40), size)
     run = np.repeat(np.arange(len(size)), size)
     repeated = _repeats(keys, doc[run])
     starts, sizes = _stretches(run, repeated)

@@ -47,6 +47,8 @@ def text_runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, np
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
+    # Workers outlive their tasks and share a machine; Arrow would keep the memory of earlier batches.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -91,6 +93,18 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Wor
     return Words(hashes, starts, lengths, np.searchsorted(starts, offsets))
 
 
+def hash_in_pieces(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """``hashes`` and ``first`` of ``hash_words``; texts are hashed about ``piece`` bytes at a time, which takes less memory."""
+    found, edges, a = [], [np.zeros(1, np.int64)], 0
+    while a < len(offsets) - 1:
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + piece, "right")) - 1)
+        words = hash_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], values)
+        found.append(words.hashes)
+        edges.append(edges[-1][-1] + words.first[1:])
+        a = b
+    return np.concatenate(found), np.concatenate(edges)
+
+
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every n consecutive words (text borders are the caller's concern)."""
     if len(hashes) < n:
