@@ -169,7 +169,7 @@ def test_scored_stream_equals_batch_scoring(spark, scratch_dir):
         "prediction")
     assert got.filter("prediction IS NULL").count() == 0
     batch = D.valid_rows(D.parse_posts(feed), D.POST_COLUMNS).withColumn("words", model_words(F.col("text")))
-    want = ML.score(batch, *ML.load_models(spark, f"{work}/models")).select("feed_part", "feed_offset", "prediction")
+    want = ML.score(batch, *ML.load_models(spark, f"{work}/models"), key=("feed_part", "feed_offset")).select("feed_part", "feed_offset", "prediction")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from tidemark.session import new_workspace
 from tidemark.sources import fs
 
@@ -33,8 +35,9 @@ UNITS = 1 << 24
 PRIOR_POSTS = 20
 
 
-def _total(value: Column) -> Column:
-    return F.sum(F.round(value * UNITS).cast("long")) / F.lit(float(UNITS))
+def _total(value: Column, window=None, kind: str = "long") -> Column:
+    total = F.sum(F.round(value * UNITS).cast(kind))
+    return (total if window is None else total.over(window)).cast("double") / F.lit(float(UNITS))
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -45,14 +48,16 @@ def _written(df: DataFrame) -> DataFrame:
 
 def _apart(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Vectors around zero with uncorrelated axes of variance 1, each word (``n`` times) counted."""
-    pairs = [(a, b) for a in axes for b in axes]
-    sums = vectors.agg(F.sum("n"), *[_total(F.col("n") * F.col(a)) for a in axes],
-                       *[_total(F.col("n") * F.col(a) * F.col(b)) for a, b in pairs]).first()
+    pairs = list(combinations_with_replacement(axes, 2))
+    # Sums over all words of all posts may need more than 64 bits.
+    products = [F.col("n") * F.col(a) for a in axes] + [F.col("n") * F.col(a) * F.col(b) for a, b in pairs]
+    sums = vectors.agg(F.sum("n"), *[_total(p, kind="decimal(38,0)") for p in products]).first()
     means = np.array(sums[1:]) / sums[0]
-    centre, spread = means[: len(axes)], means[len(axes):].reshape(len(axes), -1)
-    spread = spread - np.outer(centre, centre)
-    # A little more on the diagonal keeps this defined with fewer words than axes.
-    spread += np.eye(len(axes)) * (1e-6 * abs(np.trace(spread)) + 1e-12)
+    centre, spread = means[: len(axes)], np.zeros((len(axes), len(axes)))
+    spread[np.triu_indices(len(axes))] = means[len(axes):]
+    spread = np.triu(spread) + np.triu(spread, 1).T - np.outer(centre, centre)
+    # A little more on the diagonal, above what rounding takes, keeps this defined with fewer words than axes.
+    spread += np.eye(len(axes)) * (1e-6 * abs(np.trace(spread)) + 4 * len(axes) / UNITS)
     turn = np.linalg.inv(np.linalg.cholesky(spread))
     moved = [F.col(a) - F.lit(float(c)) for a, c in zip(axes, centre, strict=True)]
     return vectors.select("word", *[
@@ -77,18 +82,23 @@ def fit_word_vectors(rows: DataFrame, size: int = VECTOR_SIZE, min_count: int =
     if min_count > 1:
         seen = seen.join(seen.groupBy("word").count().where(F.col("count") >= min_count), "word", "left_semi")
     seen = _written(seen.groupBy("post_id", "word").agg(F.count("*").alias("times")))
-    if seen.isEmpty():
+    n_rows, n_words = seen.agg(F.count("*"), F.count_distinct("word")).first()
+    if not n_rows:
         return None
     vectors = seen.select("word").distinct().select("word", *[
         (F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "word"), F.lit(UNITS)) / (UNITS / 2) - 1).alias(a)
         for i, a in enumerate(axes)])
+    # Posts are laid out once.  Each round then moves only vectors to them, and sums per word back.
+    posts = seen.repartition(-(-n_rows // ROWS_PER_PARTITION), "post_id").sortWithinPartitions("post_id").persist()
+    post = Window.partitionBy("post_id")
     times = F.sum("times")
     for _ in range(rounds):
-        posts = seen.join(vectors, "word").groupBy("post_id").agg(
-            *[(_total(F.col(a) * F.col("times")) / times).alias(a) for a in axes])
-        vectors = seen.join(posts, "post_id").groupBy("word").agg(
+        near = posts.join(F.broadcast(vectors) if n_words <= MAX_BROADCAST_ROWS else vectors, "word")
+        near = near.select("word", "times", *[(_total(F.col(a) * F.col("times"), post) / times.over(post)).alias(a) for a in axes])
+        vectors = near.groupBy("word").agg(
             times.alias("n"), *[(_total(F.col(a) * F.col("times")) / (times + PRIOR_POSTS)).alias(a) for a in axes])
         vectors = _apart(_written(vectors), axes)
+    posts.unpersist()
     return vectors
 
 
@@ -100,18 +110,19 @@ def word_vectors(model: DataFrame | None, spark: SparkSession) -> DataFrame:
 
 
 def embed(rows: DataFrame, model: DataFrame | None, words: str = "words",
-          out: str = "features", size: int = VECTOR_SIZE) -> DataFrame:
-    """Add the averaged word vector of each row as an MLlib vector column."""
+          out: str = "features", size: int = VECTOR_SIZE, key: tuple[str, ...] = ("post_id",)) -> DataFrame:
+    """Add the averaged word vector of each row as an MLlib vector column.
+
+    ``key`` names the columns that identify a row.
+    """
     if model is None:
         zeros = array_to_vector(F.array(*[F.lit(0.0)] * size))
         return rows.withColumn(out, zeros)
-    # A row travels once, with its first word; the other words carry only its number.
-    # Rows are numbered in a step of their own, before their words are taken apart.
-    numbered = rows.select(F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("_own"))
-    each = numbered.select("_row", "_own", F.posexplode_outer(F.col("_own")[words]).alias("_place", "word"))
+    # A row travels once, with its first word; the other words carry only its key.
+    each = rows.select(F.struct(*key).alias("_row"), F.struct(*rows.columns).alias("_own"), F.posexplode_outer(words).alias("_place", "word"))
     each = each.withColumn("_own", F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_own")))
     n = F.greatest(F.count("_place"), F.lit(1))
-    found = each.join(model, "word", "left").groupBy("_row").agg(
+    found = each.join(broadcast_if_small(model), "word", "left").groupBy("_row").agg(
         F.first("_own", ignorenulls=True).alias("_own"),
         F.array(*[F.coalesce(_total(F.col(a)), F.lit(0.0)) / n for a in model.columns[1:]]).alias("_mean"))
     return found.select("_own.*", array_to_vector("_mean").alias(out))
@@ -127,10 +138,11 @@ def split_of(key: Column | str, seed: int = SPLIT_SEED, train_fraction: float =
 
 
 def fit_classifier(df: DataFrame, max_iter: int = 1000, features: str = "features",
-                   label: str = "label") -> LogisticRegressionModel:
-    """Unpenalised logistic regression with intercept, features standardised
-    while fitting (weights are reported on the original scale)."""
-    lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0,
+                   label: str = "label", penalty: float = 0.0) -> LogisticRegressionModel:
+    """Logistic regression with intercept, features standardised while fitting
+    (weights are reported on the original scale), with a ``penalty`` on the
+    squared weights."""
+    lr = LogisticRegression(maxIter=max_iter, regParam=penalty, elasticNetParam=0.0,
                             standardization=True, fitIntercept=True,
                             featuresCol=features, labelCol=label)
     return lr.fit(sized_for_iterations(df.withColumn(label, F.col(label).cast("double"))))
@@ -214,6 +226,6 @@ def load_models(spark: SparkSession, root: str):
 
 
 def score(df: DataFrame, vectors: DataFrame, classifier: LogisticRegressionModel,
-          words: str = "words") -> DataFrame:
-    """Add a boolean ``prediction`` from a words column."""
-    return predict(embed(df, vectors, words, "_features"), classifier, "_features").drop("_features")
+          words: str = "words", key: tuple[str, ...] = ("post_id",)) -> DataFrame:
+    """Add a boolean ``prediction`` from a words column; ``key`` identifies a row."""
+    return predict(embed(df, vectors, words, "_features", key=key), classifier, "_features").drop("_features")

@@ -3,12 +3,17 @@ save/reload, the whole training run and backfill scoring."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import model_words
+from tidemark.functions.time import bucket_start
 from tidemark.operators import model as ML
+from tidemark.operators.ids import row_index
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.labels import label_posts
 from tidemark.operators.monitor import hard_auc
 from tidemark.plans.common import table, table_path
@@ -181,3 +186,72 @@ def score_unscored_posts(spark: SparkSession, tables_dir: str, models: str | Non
     target = target or f"{work}/posts"
     source = target if fs.exists(spark, target) else table_path(tables_dir, "posts")
     return score_unscored_job(spark, source, target, models)
+
+
+def in_time_order(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Rows with ``_i``, the number of their UTC minute among the distinct minutes of all rows (from 0), and how many there are.
+
+    Posts of one minute share their label, so they are never parted between training and testing.
+    """
+    minutes = row_index(rows.select(bucket_start("ts").alias("_minute")).distinct(), ["_minute"], "_i")
+    numbered = rows.withColumn("_minute", bucket_start("ts")).join(broadcast_if_small(minutes), "_minute")
+    return cut_lineage(numbered), minutes.count()
+
+
+def _auc(predictions: DataFrame) -> float | None:
+    return hard_auc(predictions).first()["auc"]
+
+
+def walk_forward_auc(spark: SparkSession, tables_dir: str, blocks: int = 6) -> DataFrame:
+    """Honest test of the price model: learn from the past only, and predict the posts that came next.
+
+    The timeline is cut into ``blocks`` with equally many minutes that have labelled
+    posts.  From the second block on, word vectors and classifier are learned from
+    all earlier blocks and judged on this one.
+    """
+    rows, n = in_time_order(training_rows(spark, tables_dir))
+    rows = rows.withColumn("block", F.expr(f"cast({int(blocks)} * _i div {max(n, 1)} as int)"))
+    found = []
+    for block in range(1, int(blocks)):
+        past, present = rows.where(F.col("block") < block), rows.where(F.col("block") == block)
+        if present.isEmpty():
+            continue
+        vectors = ML.fit_word_vectors(past)
+        classifier = ML.fit_classifier(cut_lineage(ML.embed(past, vectors)))
+        judged = ML.predict(ML.embed(present, vectors), classifier)
+        span = judged.agg(F.min("_minute"), F.max("_minute"), F.count(F.lit(1)))
+        found.append(hard_auc(judged).select("auc").crossJoin(span).select(
+            F.lit(block).alias("block"), F.col("min(_minute)").alias("test_from"), F.col("max(_minute)").alias("test_to"),
+            F.lit(past.count()).cast("long").alias("train_posts"), F.col("count(1)").alias("test_posts"), "auc"))
+    if not found:
+        return spark.createDataFrame([], "block int, test_from timestamp, test_to timestamp, train_posts long, test_posts long, auc double")
+    return cut_lineage(reduce(DataFrame.union, found))
+
+
+def tune_price_model(spark: SparkSession, tables_dir: str, vector_sizes=(3, 10, 30), penalties=(0.0, 0.01, 0.1),
+                     models: str | None = None) -> DataFrame:
+    """Choose the model's vector size and penalty by how well it predicts later posts.
+
+    Every pair of settings learns from the first 70 percent of the minutes and is
+    judged on the rest.  The best pair (of equal ones the smaller vectors, then the
+    greater penalty) is refitted on all labelled posts and saved as the newest version
+    under ``models`` (default: a new folder).  Word vectors and features are made once
+    per size and shared by all penalties.
+    """
+    rows, n = in_time_order(training_rows(spark, tables_dir))
+    past, later = rows.where(10 * F.col("_i") < 7 * n), rows.where(10 * F.col("_i") >= 7 * n)
+    sizes = past.count(), later.count()
+    found = []
+    for size in map(int, vector_sizes):
+        vectors = ML.fit_word_vectors(past, size=size) if sizes[0] else None
+        features, unseen = (cut_lineage(ML.embed(part, vectors, size=size)) for part in (past, later))
+        for penalty in map(float, penalties):
+            auc = _auc(ML.predict(unseen, ML.fit_classifier(features, penalty=penalty))) if all(sizes) else None
+            found.append((size, penalty, *sizes, auc))
+    best = max(found, key=lambda r: (-1.0 if r[4] is None else r[4], -r[0], r[1]))
+    vectors = ML.fit_word_vectors(rows, size=best[0])
+    if vectors is not None:
+        classifier = ML.fit_classifier(cut_lineage(ML.embed(rows, vectors)), penalty=best[1])
+        ML.save_models(spark, models or new_workspace(spark, "models"), vectors, classifier)
+    schema = "vector_size int, penalty double, train_posts long, validation_posts long, auc double, chosen boolean"
+    return spark.createDataFrame([(*r, r == best) for r in found], schema)

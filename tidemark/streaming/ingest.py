@@ -132,7 +132,7 @@ def ingest_posts(feed: DataFrame, posts_loc: str, quarantine_loc: str, checkpoin
             if models is None:
                 good = good.withColumn("prediction", F.lit(None).cast("boolean"))
             else:
-                good = ML.score(good.withColumn("words", model_words(F.col("text"))), *models)
+                good = ML.score(good.withColumn("words", model_words(F.col("text"))), *models, key=("feed_part", "feed_offset"))
             rows = good.select(
                 _position_id(floor).alias("post_id"), "ts", "received_at",
                 F.current_timestamp().alias("processed_at"), "text", "prediction",
