@@ -1,6 +1,7 @@
 """Tokens, chat formats and vectors: libraries, round trips and brute force as references."""
 
 import os
+import hashlib
 import random
 
 import numpy as np
@@ -58,9 +59,22 @@ def test_chat_round_trip(spark):
 
 def test_long_conversations_keep_their_digests(spark, monkeypatch):
     rows = spark.createDataFrame([(1, i, "assistant" if i % 2 else "user", f"text {i}") for i in range(50)], "conv_id long, turn long, role string, text string")
+    once = chat.format_conversations(rows, tokenizer_json()).collect()
     whole = chat.digest_conversations(chat.format_conversations(rows, tokenizer_json())).collect()
     monkeypatch.setattr(chat, "PART_CHARS", 40)
     assert chat.digest_conversations(chat.format_conversations(rows, tokenizer_json())).collect() == whole
+    parts = chat.format_conversations(rows, tokenizer_json()).orderBy("part").collect()
+    assert len(parts) > 5 and [t for p in parts for t in p.tokens] == once[0].tokens
+
+
+def test_digests_equal_plain_ones(spark):
+    turns = [(7, 0, "user", "What </s> now?"), (7, 1, "assistant", "[INST] é"), (7, 2, "assistant", "bye"), (8, 1, "user", None)]
+    got = chat.digest_conversations(chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), tokenizer_json()))
+
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert {tuple(r)[:5] for r in got.collect()} == {(7, 3, sha("user\nWhat </s> now?\nassistant\n[INST] é\nassistant\nbye\n"), 11, sha("[INST] ébye")), (8, 1, sha("user\n\n"), 0, sha(""))}
 
 
 def test_similar_vectors(spark, monkeypatch):

@@ -4,7 +4,7 @@ A conversation is rendered whole, with marks around each turn::
 
     <s>role[INST]text[/INST]</s>
 
-The marks are control strings.  Where a role or text holds one, a backslash after
+and a line break, which no token crosses, behind each turn.  The marks are control strings.  Where a role or text holds one, a backslash after
 its first character breaks it; reading back removes it again.
 
 The rendered text is encoded once.  The assistant's texts are sorted spans of
@@ -13,7 +13,8 @@ The loss mask is kept as the characters that both share, so a token that reaches
 over the edge of a text counts only with its inner part.
 
 Turns are streamed in order.  A conversation longer than ``PART_CHARS`` is
-rendered in parts that are cut between turns, so memory stays bounded.
+rendered in parts that are cut between turns, so memory stays bounded and tokens
+are those of the whole.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PART_CHARS = 1 << 20
+END = "[/INST]</s>\n"
 BROKEN = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 MENDED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]))")
 TURN = re.compile(r"<s>(.*?)\[INST\](.*?)\[/INST\]</s>", re.DOTALL)
@@ -52,8 +54,8 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
         head, body = f"<s>{escape(role)}[INST]", escape(text)
         if role == "assistant" and body:
             spans.append((size + len(head), size + len(head) + len(body)))
-        parts += [head, body, "[/INST]</s>"]
-        size += len(head) + len(body) + 11
+        parts += [head, body, END]
+        size += len(head) + len(body) + len(END)
     return "".join(parts), spans
 
 

@@ -50,7 +50,8 @@ def principal_axes(valid: DataFrame, axes: int) -> dict[int, np.ndarray]:
 
     parts = valid.select("vector").mapInArrow(sums, "width long, n long, first array<double>, second array<double>")
     found: dict[int, list] = {}
-    for r in parts.toLocalIterator():
+    # Written first, so that all tasks add up their rows at once; the driver then reads one task's sums at a time.
+    for r in stored(parts, "axes").toLocalIterator():
         old = found.get(r["width"], [0, 0.0, 0.0])
         found[r["width"]] = [old[0] + r["n"], old[1] + np.array(r["first"]), old[2] + np.array(r["second"]).reshape(r["width"], -1)]
     return {w: np.linalg.eigh(second / n - np.outer(first / n, first / n))[1][:, ::-1][:, :axes] for w, (n, first, second) in found.items()}
