@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -48,14 +47,17 @@ def _written(df: DataFrame) -> DataFrame:
 
 def _apart(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Vectors around zero with uncorrelated axes of variance 1, each word (``n`` times) counted."""
-    pairs = list(combinations_with_replacement(axes, 2))
+    # Products of all pairs of (1, v0, v1, ...) give the count, the means and the spread in one small aggregation.
     # Sums over all words of all posts may need more than 64 bits.
-    products = [F.col("n") * F.col(a) for a in axes] + [F.col("n") * F.col(a) * F.col(b) for a, b in pairs]
-    sums = vectors.agg(F.sum("n"), *[_total(p, kind="decimal(38,0)") for p in products]).first()
-    means = np.array(sums[1:]) / sums[0]
-    centre, spread = means[: len(axes)], np.zeros((len(axes), len(axes)))
-    spread[np.triu_indices(len(axes))] = means[len(axes):]
-    spread = np.triu(spread) + np.triu(spread, 1).T - np.outer(centre, centre)
+    size = len(axes) + 1
+    own = vectors.select(F.col("n").cast("double").alias("n"), F.array(F.lit(1.0), *axes).alias("w"))
+    products = F.flatten(F.transform("w", lambda x, i: F.transform(F.slice("w", i + 1, F.lit(size)), lambda y: x * y * F.col("n"))))
+    sums = own.select(F.posexplode(products).alias("pair", "p")).groupBy("pair").agg(_total(F.col("p"), kind="decimal(38,0)").alias("total"))
+    moments = np.zeros((size, size))
+    moments[np.triu_indices(size)] = [total for _, total in sorted(sums.collect())]
+    moments /= moments[0, 0]
+    centre, spread = moments[0, 1:], moments[1:, 1:]
+    spread = spread + np.triu(spread, 1).T - np.outer(centre, centre)
     # A little more on the diagonal, above what rounding takes, keeps this defined with fewer words than axes.
     spread += np.eye(len(axes)) * (1e-6 * abs(np.trace(spread)) + 4 * len(axes) / UNITS)
     turn = np.linalg.inv(np.linalg.cholesky(spread))
