@@ -61,10 +61,13 @@ def _apart(vectors: DataFrame, axes: list[str]) -> DataFrame:
     # A little more on the diagonal, above what rounding takes, keeps this defined with fewer words than axes.
     spread += np.eye(len(axes)) * (1e-6 * abs(np.trace(spread)) + 4 * len(axes) / UNITS)
     turn = np.linalg.inv(np.linalg.cholesky(spread))
-    moved = [F.col(a) - F.lit(float(c)) for a, c in zip(axes, centre, strict=True)]
-    return vectors.select("word", *[
-        sum((m * F.lit(float(x)) for m, x in zip(moved, row, strict=True)), F.lit(0.0)).alias(a)
-        for a, row in zip(axes, turn, strict=True)])
+    moved = vectors.select("word", F.array(*[F.col(a) - F.lit(float(c)) for a, c in zip(axes, centre, strict=True)]).alias("moved"))
+
+    def turned(row: np.ndarray) -> Column:
+        terms = F.zip_with("moved", F.array(*[F.lit(float(x)) for x in row]), lambda m, x: m * x)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    return moved.select("word", *[turned(row).alias(a) for a, row in zip(axes, turn, strict=True)])
 
 
 def fit_word_vectors(rows: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0,
