@@ -37,6 +37,24 @@ def carry_forward(df: DataFrame, order_by: list[str], value: str, out: str, bloc
     )
 
 
+def running_sum(df: DataFrame, index: str, value: Column, out: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` over each row and all rows of lower ``index`` (0, 1, 2, ...).
+
+    A window adds up the rows inside each block of ``block_rows``; the sums of
+    earlier blocks take one row per block.
+    """
+    rows = df.withColumn("_value", value).withColumn("_block", F.floor(F.col(index) / F.lit(block_rows)))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_block").agg(F.sum("_value").alias("_sum")).select("_block", F.sum("_sum").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_block").orderBy(index).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("_inside", F.sum("_value").over(inside))
+        .join(before, "_block")
+        .withColumn(out, F.coalesce("_before", F.lit(0)) + F.col("_inside"))
+        .drop("_value", "_block", "_inside", "_before")
+    )
+
+
 def price_reaction(posts: DataFrame, quotes: DataFrame, horizon: str = "1 minute", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each post with the ask price at its time and ``horizon`` later, and the relative change.
 
