@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import ingest, model, monitor, signals, stored, streams, text, trend
+from tidemark.plans import archive, ingest, model, monitor, signals, stored, streams, text, trend
 
-MODULES = (ingest, stored, trend, monitor, text, signals, model, streams)
+MODULES = (ingest, stored, archive, trend, monitor, text, signals, model, streams)
 
 
 def jobs() -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS, bucket_start, shift, ts_literal, width_seconds
+from tidemark.functions.time import MICROS, bucket_start, shift, width_seconds
 from tidemark.operators.carry import BLOCK_ROWS, carry_forward, running_sum
 from tidemark.operators.ids import row_index
 from tidemark.operators.joins import broadcast_if_small
@@ -33,10 +33,10 @@ def backtest(posts: DataFrame, quotes: DataFrame, width: str = "1 minute", block
     purchase may be unsold; ``gain`` is relative to the price paid, and null if
     that was 0.
     """
-    first = quotes.agg(F.min("ts").alias("first")).first()["first"]
+    first = quotes.agg(F.unix_micros(F.min("ts")).alias("first")).first()["first"]
     ends = posts.where(F.col("prediction").isNotNull() & F.col("processed_at").isNotNull()).groupBy(
         shift(bucket_start("processed_at", width), width).alias("at")).agg(F.sum(F.when(F.col("prediction"), 1).otherwise(-1)).alias("lead"))
-    open_market = F.lit(False) if first is None else F.col("at") >= ts_literal(first)
+    open_market = F.unix_micros("at") >= F.lit(first).cast("long")  # null without quotes
     acts = turns(ends.where(open_market & (F.col("lead") != 0)).select("at", (F.col("lead") > 0).alias("buy")))
 
     price = F.struct("ask_price", "bid_price")

@@ -134,7 +134,7 @@ def refresh_trend_job(spark: SparkSession, quotes: DataFrame, trend_loc: str,
     return spark.read.parquet(segment).select(*TREND_COLUMNS)
 
 
-def _trend_table(spark: SparkSession, tables_dir: str, loc: str | None) -> str:
+def open_trend(spark: SparkSession, tables_dir: str, loc: str | None) -> str:
     """The trend table to append to: the one at ``loc`` (begun with the stored
     trend when there is none yet), or without ``loc`` a working copy."""
     loc = loc or new_workspace(spark, "trend") + "/trend"
@@ -147,7 +147,7 @@ def refresh_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBO
                   trend_table: str | None = None) -> DataFrame:
     """Incremental trend upkeep of ``trend_table`` (default: a working copy of
     the stored trend); returns the appended rows."""
-    loc = _trend_table(spark, tables_dir, trend_table)
+    loc = open_trend(spark, tables_dir, trend_table)
     return refresh_trend_job(spark, table(spark, tables_dir, "quotes"), loc, symbol, as_of)
 
 
@@ -170,7 +170,7 @@ def append_new_trend_rows(spark: SparkSession, tables_dir: str, symbol: str = MA
                           trend_table: str | None = None) -> DataFrame:
     """Append recomputed trend minutes that ``trend_table`` (default: a working
     copy of the stored trend) lacks, never rewriting one."""
-    loc = _trend_table(spark, tables_dir, trend_table)
+    loc = open_trend(spark, tables_dir, trend_table)
     return append_new_trend_rows_job(spark, table(spark, tables_dir, "quotes"), loc, symbol)
 
 
@@ -226,7 +226,7 @@ def catch_up_trend(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMB
                    trend_table: str | None = None) -> DataFrame:
     """After a stop: trend rows from stored quotes plus the unread quote backlog,
     appended to ``trend_table`` (default: a working copy of the stored trend)."""
-    return catch_up_trend_job(spark, tables_dir, _trend_table(spark, tables_dir, trend_table), symbol, as_of)
+    return catch_up_trend_job(spark, tables_dir, open_trend(spark, tables_dir, trend_table), symbol, as_of)
 
 
 def replay_trend_timer(spark: SparkSession, tables_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:

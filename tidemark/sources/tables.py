@@ -114,6 +114,11 @@ def append_table(df: DataFrame, loc: str) -> str:
     return target
 
 
+def was_committed(spark: SparkSession, loc: str, segment: str) -> bool:
+    """Whether the table ever got a segment of this name, in any snapshot."""
+    return any(fs.exists(spark, f"{loc}/{snap}/{segment}") for snap in _snapshots(spark, loc))
+
+
 def commit_segment_once(df: DataFrame, loc: str, segment: str) -> bool:
     """Write ``df`` as segment ``segment`` of ``loc`` unless it was committed before.
 
@@ -125,7 +130,7 @@ def commit_segment_once(df: DataFrame, loc: str, segment: str) -> bool:
     """
     spark = df.sparkSession
     target = f"{_writable_snapshot(spark, loc)}/{segment}"
-    if any(fs.exists(spark, f"{loc}/{snap}/{segment}") for snap in _snapshots(spark, loc)):
+    if was_committed(spark, loc, segment):
         return False
     staging = f"{loc}/_staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
@@ -135,12 +140,13 @@ def commit_segment_once(df: DataFrame, loc: str, segment: str) -> bool:
     return True
 
 
-def replace_table(df: DataFrame, loc: str) -> str:
+def replace_table(df: DataFrame, loc: str, segment: str | None = None) -> str:
     """Put ``df`` in the place of the table's segments as a new snapshot.
 
     ``df`` may read from the same table.  It then replaces the segments it
     reads; any appended since stay.  Otherwise it replaces all there are at the
     start.  Of two replacements of the same segments, the later one fails.
+    ``segment`` names the new rows, for ``was_committed``.
     """
     spark = df.sparkSession
     snap = current_snapshot(spark, loc)
@@ -150,7 +156,7 @@ def replace_table(df: DataFrame, loc: str) -> str:
     if not replaced.issubset(live):
         raise RuntimeError(f"concurrent replacement of {loc}")
     staging = f"{loc}/_staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{staging}/{_segment_name('base')}")
+    df.write.mode("errorifexists").parquet(f"{staging}/{segment or _segment_name('base')}")
     if replaced:
         fs.write_names(spark, f"{staging}/{REPLACED}", sorted(replaced))
     target = f"{loc}/{SNAPSHOT_PREFIX}{n:06d}"
