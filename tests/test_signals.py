@@ -67,6 +67,15 @@ def test_nothing_is_traded_without_quotes_or_without_a_rise(spark):
     assert [r.total_gain for r in S.backtest(rise, quotes).collect()] == [0.0]
 
 
+def test_market_figures_know_nothing_later(spark):
+    # Minute means 1, 2, 4, ...; one quote a minute, 10 seconds after it began.
+    trend = spark.createDataFrame([(at(60 * m), 2.0**m) for m in range(10)], "ts timestamp, avg_ask double")
+    quotes = spark.createDataFrame([(m, at(60 * m + 10), 2.0**m, 1.5 * 2.0 ** (m - 1)) for m in range(10)], QUOTES)
+    posts = spark.createDataFrame([(1, at(5)), (2, at(60 * 7 + 9)), (3, at(60 * 7 + 10)), (4, at(60 * 2))], "post_id long, ts timestamp")
+    got = {r.post_id: r.market for r in S.market_figures(posts, quotes, trend).collect()}
+    assert got == {1: [0, 0, 0, 0], 2: [0.25, 0, 1, 31], 3: [0.25, 1, 1, 31], 4: [0.25, 0, 1, 0]}
+
+
 def test_lead_lag(spark):
     rnd = random.Random(4)
     trend = {m: rnd.choice([0.0, 1.0, 2.0, 3.5]) for m in range(90) if rnd.random() < 0.9}

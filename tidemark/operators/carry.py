@@ -55,6 +55,19 @@ def running_sum(df: DataFrame, index: str, value: Column, out: str, block_rows:
     )
 
 
+def with_latest_quote(rows: DataFrame, key: str, quotes: DataFrame, out: str = "quote", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``out`` = ask_price and bid_price of the latest quote at or before each row's ``ts``, or null.
+
+    ``quotes`` holds one instrument; of equal times, the highest quote_id counts.
+    ``key`` (a whole number) identifies a row.
+    """
+    known = quotes.select("ts", F.lit(0).alias("_asks"), F.col("quote_id").alias("_id"), F.struct("ask_price", "bid_price").alias("_known"))
+    # Rows come after quotes of the same instant.
+    asking = rows.select("ts", F.lit(1).alias("_asks"), F.col(key).alias("_id"), F.struct(*rows.columns).alias("_row"))
+    both = known.unionByName(asking, allowMissingColumns=True)
+    return carry_forward(both, ["ts", "_asks", "_id"], "_known", out, block_rows).where("_asks = 1").select("_row.*", out)
+
+
 def price_reaction(posts: DataFrame, quotes: DataFrame, horizon: str = "1 minute", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each post with the ask price at its time and ``horizon`` later, and the relative change.
 

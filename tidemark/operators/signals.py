@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS, bucket_start, shift, width_seconds
-from tidemark.operators.carry import BLOCK_ROWS, carry_forward, running_sum
+from tidemark.operators.carry import BLOCK_ROWS, running_sum, with_latest_quote
 from tidemark.operators.ids import row_index
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import cut_lineage
@@ -39,11 +39,7 @@ def backtest(posts: DataFrame, quotes: DataFrame, width: str = "1 minute", block
     open_market = F.unix_micros("at") >= F.lit(first).cast("long")  # null without quotes
     acts = turns(ends.where(open_market & (F.col("lead") != 0)).select("at", (F.col("lead") > 0).alias("buy")))
 
-    price = F.struct("ask_price", "bid_price")
-    known = quotes.select("ts", F.lit(0).alias("asks"), "quote_id", price.alias("price"), F.lit(None).cast("boolean").alias("buy"))
-    asking = acts.select(F.col("at").alias("ts"), F.lit(1).alias("asks"), F.lit(0).cast("long").alias("quote_id"),
-                         F.lit(None).cast(known.schema["price"].dataType).alias("price"), "buy")
-    told = carry_forward(known.unionByName(asking), ["ts", "asks", "quote_id"], "price", "paid", block_rows).where("asks = 1")
+    told = with_latest_quote(acts.select(F.col("at").alias("ts"), "buy", F.lit(0).cast("long").alias("id")), "id", quotes, "paid", block_rows)
 
     # Purchases and sales alternate, so each two neighbours belong together.
     pairs = row_index(told.select("ts", "buy", "paid"), ["ts"], "_i").groupBy(F.floor(F.col("_i") / F.lit(2)).alias("_trade")).agg(
@@ -53,6 +49,27 @@ def backtest(posts: DataFrame, quotes: DataFrame, width: str = "1 minute", block
     return running_sum(trades, "_trade", F.coalesce("gain", F.lit(0.0)), "total_gain", block_rows).drop("_trade")
 
 
+def market_figures(posts: DataFrame, quotes: DataFrame, trend: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Add ``market``: what the market showed when each post was published, as four relative figures.
+
+    They are the spread of the latest quote, how far its ask price lies from the
+    mean of the minute before, and that mean's change over one and over five
+    minutes.  Nothing later than the post enters; a figure that lacks a price is 0.
+    """
+    steps = (1, 2, 6)
+    # Each minute's mean is known to the posts of a few later minutes.
+    told = trend.select("avg_ask", F.explode(F.array(*[F.struct(shift("ts", width, k).alias("_minute"), F.lit(k).alias("ago")) for k in steps])).alias("t"))
+    means = cut_lineage(told.groupBy("t._minute").agg(*[F.max(F.when(F.col("t.ago") == k, F.col("avg_ask"))).alias(f"_mean{k}") for k in steps]))
+    priced = with_latest_quote(posts, "post_id", quotes, "_quote").withColumn("_minute", bucket_start("ts", width))
+    ask, bid = F.col("_quote.ask_price"), F.col("_quote.bid_price")
+
+    def change(now: Column, before: Column) -> Column:
+        return F.coalesce(F.try_divide(now - before, before), F.lit(0.0))
+
+    figures = F.array(-change(bid, ask), change(ask, F.col("_mean1")), change(F.col("_mean1"), F.col("_mean2")), change(F.col("_mean1"), F.col("_mean6")))
+    return priced.join(broadcast_if_small(means), "_minute", "left").withColumn("market", figures).select(*posts.columns, "market")
+
+
 def lead_lag(posts: DataFrame, trend: DataFrame, max_lag: int = 30, width: str = "1 minute") -> DataFrame:
     """Correlation of posting with the price moves ``lag`` minutes later, for lags of either sign.
 

@@ -5,17 +5,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import MAIN_KEYWORD, MAIN_SYMBOL
 from tidemark.functions.text import model_words
 from tidemark.functions.time import bucket_start
 from tidemark.operators import model as ML
+from tidemark.operators.filters import track_keywords
 from tidemark.operators.ids import row_index
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.labels import label_posts
 from tidemark.operators.monitor import hard_auc
+from tidemark.operators.signals import market_figures
+from tidemark.operators.trend import symbol_rows
 from tidemark.plans.common import table, table_path
 from tidemark.plans.text import training_rows
 from tidemark.plans.trend import current_trend_rows
@@ -255,3 +259,37 @@ def tune_price_model(spark: SparkSession, tables_dir: str, vector_sizes=(3, 10,
         ML.save_models(spark, models or new_workspace(spark, "models"), vectors, classifier)
     schema = "vector_size int, penalty double, train_posts long, validation_posts long, auc double, chosen boolean"
     return spark.createDataFrame([(*r, r == best) for r in found], schema)
+
+
+def compare_inputs(rows: DataFrame) -> DataFrame:
+    """AUC on later posts of models that learn from all or only ``relevant`` posts, and from text, ``market`` or both.
+
+    Each model learns from the first 70 percent of the minutes of all rows and is
+    judged on the rest.  Word vectors are learned once per choice of posts.
+    """
+    rows, n = in_time_order(rows)
+    found = []
+    for posts, chosen in (("all", rows), ("relevant", rows.where("relevant"))):
+        past, later = chosen.where(10 * F.col("_i") < 7 * n), chosen.where(10 * F.col("_i") >= 7 * n)
+        sizes = past.count(), later.count()
+        vectors = ML.fit_word_vectors(past) if sizes[0] else None
+        seen, unseen = (cut_lineage(ML.embed(part, vectors, out="_text").withColumn("text", vector_to_array("_text"))) for part in (past, later))
+        for inputs, columns in (("text", ["text"]), ("market", ["market"]), ("both", ["text", "market"])):
+            features = array_to_vector(F.concat(*columns))
+            auc = None
+            if all(sizes):
+                classifier = ML.fit_classifier(seen.select("label", features.alias("features")))
+                auc = _auc(ML.predict(unseen.select("label", features.alias("features")), classifier))
+            found.append((posts, inputs, *sizes, auc))
+    return rows.sparkSession.createDataFrame(found, "posts string, inputs string, train_posts long, validation_posts long, auc double")
+
+
+def compare_model_inputs(spark: SparkSession, tables_dir: str, keyword: str = MAIN_KEYWORD, symbol: str = MAIN_SYMBOL) -> DataFrame:
+    """What should the price model learn from: all posts or those that name the coin and repeat no other post,
+    and their text, the market before them, or both?"""
+    trend = current_trend_rows(spark, tables_dir)
+    posts = table(spark, tables_dir, "posts")
+    relevant = track_keywords(posts, [keyword]).where(~F.col("text").startswith("RT @")).select("post_id", F.lit(True).alias("_named"))
+    rows = label_posts(posts, trend).join(relevant, "post_id", "left").select(
+        "post_id", "ts", model_words(F.col("text")).alias("words"), "label", F.coalesce("_named", F.lit(False)).alias("relevant"))
+    return compare_inputs(market_figures(rows, symbol_rows(table(spark, tables_dir, "quotes"), symbol), trend))
