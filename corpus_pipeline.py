@@ -13,6 +13,9 @@ from tidemark.llm import bpe, decontaminate, jaccard_join, language, substring_d
 from tidemark.llm.components import stored
 from tidemark.llm.jobs import tokenizer_json
 
+#: From this confidence on, a text's language is taken from the text and not from its label.
+CLEAR = 0.5
+
 
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
     """Documents with column ``text`` as their text; those left without any word go."""
@@ -21,14 +24,19 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents of no language: those without text, or without a letter in it.
+    """Keep documents whose language is known, and give each the ``lang`` that its text is in.
 
-    A null ``lang`` becomes the language that the labelled documents suggest, if there are any.
+    The labelled documents teach the languages.  A text that clearly reads as another
+    language than its label, or has none, is relabelled.  Documents go if they have no
+    letter, or if the text neither confirms the label nor tells a language clearly.
+    Without any label in the corpus, all documents with a letter stay as they are.
     """
-    model = language.fit(docs, "text", "lang")
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))
-    found = F.nullif(language.identify(unnamed, model)["lang"], F.lit(language.UNDETERMINED))
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
+    found = language.identify(F.col("text"), language.fit(docs, "text", "lang"))
+    # The generator keeps Spark from identifying every text twice, for the filter and for the result.
+    docs = docs.where(F.col("text").rlike(r"\p{L}")).select("*", F.explode(F.array(found)).alias("found"))
+    unlearned = F.col("found.lang") == language.UNDETERMINED
+    known = unlearned | (F.col("found.score") >= CLEAR) | F.equal_null("found.lang", "lang")
+    return docs.where(known).withColumn("lang", F.when(unlearned, F.col("lang")).otherwise(F.col("found.lang"))).drop("found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
