@@ -3,6 +3,7 @@
 import random
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tidemark.operators import model as ML
 
@@ -49,6 +50,24 @@ def test_vectors_do_not_depend_on_the_order_of_posts(spark):
     assert a == b
 
 
+def test_many_blocks_change_nothing(spark, monkeypatch):
+    rows = planted_rows(spark, 200)
+    rows = rows.withColumn("words", F.concat("words", F.array(F.concat(F.lit("only"), "post_id")))).union(
+        spark.createDataFrame([(900, [], 1), (901, ["moon1"], None)], rows.schema))
+    probe = rows.union(spark.createDataFrame([(902, ["unseen"] * 50, 1)], rows.schema))
+
+    def learned():
+        vectors = ML.fit_word_vectors(rows, size=4)
+        embedded = ML.embed(probe, vectors)
+        return sorted(vectors.collect()), {r.post_id: r.features for r in embedded.collect()}, embedded
+
+    once, features, _ = learned()
+    monkeypatch.setattr(ML, "PAIRS_PER_BLOCK", 100)
+    again, others, _ = learned()
+    assert len(once) == 24 + 200 and len(features) == 203
+    assert again == once and others == features
+
+
 def test_split_is_layout_free_and_balanced(spark):
     df = spark.range(1, 20001).withColumnRenamed("id", "post_id")
     a = df.select("post_id", ML.split_of("post_id").alias("s"))

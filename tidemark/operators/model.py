@@ -9,20 +9,27 @@ minute's mean ask price holds or rises.
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from tidemark.operators.joins import MAX_BROADCAST_ROWS
 from tidemark.session import new_workspace
 from tidemark.sources import fs
 
+# Ship the helpers with the functions that run in tasks, so Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SPLIT_SEED = 1287638
 WORD_VECTOR_SEED = 20200914
 VECTOR_SIZE = 3
@@ -34,9 +41,8 @@ UNITS = 1 << 24
 PRIOR_POSTS = 20
 
 
-def _total(value: Column, window=None, kind: str = "long") -> Column:
-    total = F.sum(F.round(value * UNITS).cast(kind))
-    return (total if window is None else total.over(window)).cast("double") / F.lit(float(UNITS))
+#: Pairs of a post and one of its words that a task works on at a time.
+PAIRS_PER_BLOCK = 150_000
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -45,29 +51,59 @@ def _written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _units(values: np.ndarray) -> np.ndarray:
+    """``values`` in whole multiples of 1 / UNITS, still as floating-point numbers."""
+    scaled = values * UNITS
+    return np.copysign(np.floor(np.abs(scaled) + 0.5), scaled)
+
+
+def _columns(table: pa.Table | pa.RecordBatch, names: list[str]) -> np.ndarray:
+    return np.stack([table[name].to_numpy() for name in names], axis=1)
+
+
+def _group_sums(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Sums of rows by group; groups are numbered from 0 and none is empty."""
+    order = np.argsort(group, kind="stable")
+    return np.add.reduceat(values[order], np.flatnonzero(np.diff(group[order], prepend=-1)), axis=0)
+
+
 def _apart(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Vectors around zero with uncorrelated axes of variance 1, each word (``n`` times) counted."""
-    # Products of all pairs of (1, v0, v1, ...) give the count, the means and the spread in one small aggregation.
-    # Sums over all words of all posts may need more than 64 bits.
+    # Products of all pairs of (1, v0, v1, ...) give the count, the means and the spread.
     size = len(axes) + 1
-    own = vectors.select(F.col("n").cast("double").alias("n"), F.array(F.lit(1.0), *axes).alias("w"))
-    products = F.flatten(F.transform("w", lambda x, i: F.transform(F.slice("w", i + 1, F.lit(size)), lambda y: x * y * F.col("n"))))
-    sums = own.select(F.posexplode(products).alias("pair", "p")).groupBy("pair").agg(_total(F.col("p"), kind="decimal(38,0)").alias("total"))
+    upper = np.triu_indices(size)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sums over all words of all posts may need more than 64 bits, so they are kept in two parts.
+        high, low = np.zeros(len(upper[0]), np.int64), np.zeros(len(upper[0]), np.int64)
+        for batch in batches:
+            n = batch["n"].to_numpy().astype(float)
+            own = np.column_stack([np.ones(len(n)), _columns(batch, axes)])
+            for pair, (i, j) in enumerate(zip(*upper, strict=True)):
+                total = _units(own[:, i] * own[:, j] * n)
+                over = np.floor(total / 2.0**32)
+                high[pair] += over.astype(np.int64).sum()
+                low[pair] += (total - over * 2.0**32).astype(np.int64).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(high))), pa.array(high), pa.array(low)], ["pair", "high", "low"])
+
+    sums = vectors.mapInArrow(products, "pair long, high long, low long").groupBy("pair").agg(F.sum("high"), F.sum("low"))
     moments = np.zeros((size, size))
-    moments[np.triu_indices(size)] = [total for _, total in sorted(sums.collect())]
+    moments[upper] = [float((high << 32) + low) / UNITS for _, high, low in sorted(sums.collect())]
     moments /= moments[0, 0]
     centre, spread = moments[0, 1:], moments[1:, 1:]
     spread = spread + np.triu(spread, 1).T - np.outer(centre, centre)
     # A little more on the diagonal, above what rounding takes, keeps this defined with fewer words than axes.
     spread += np.eye(len(axes)) * (1e-6 * abs(np.trace(spread)) + 4 * len(axes) / UNITS)
     turn = np.linalg.inv(np.linalg.cholesky(spread))
-    moved = vectors.select("word", F.array(*[F.col(a) - F.lit(float(c)) for a, c in zip(axes, centre, strict=True)]).alias("moved"))
 
-    def turned(row: np.ndarray) -> Column:
-        terms = F.zip_with("moved", F.array(*[F.lit(float(x)) for x in row]), lambda m, x: m * x)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moved = _columns(batch, axes) - centre
+            # Added up axis by axis: a word's result must not depend on the other words of the batch.
+            new = sum(moved[:, i, None] * turn[:, i] for i in range(len(axes)))
+            yield pa.RecordBatch.from_arrays([batch["word"], *map(pa.array, new.T)], ["word", *axes])
 
-    return moved.select("word", *[turned(row).alias(a) for a, row in zip(axes, turn, strict=True)])
+    return vectors.mapInArrow(turned, "word string, " + ", ".join(f"{a} double" for a in axes))
 
 
 def fit_word_vectors(rows: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0,
@@ -83,28 +119,47 @@ def fit_word_vectors(rows: DataFrame, size: int = VECTOR_SIZE, min_count: int =
     and partitioning.
     """
     axes = [f"v{i}" for i in range(size)]
-    seen = rows.select("post_id", F.explode(words).alias("word"))
+    seen = rows.select("post_id", F.explode(words).alias("word")).where(F.col("word").isNotNull())
     if min_count > 1:
         seen = seen.join(seen.groupBy("word").count().where(F.col("count") >= min_count), "word", "left_semi")
     seen = _written(seen.groupBy("post_id", "word").agg(F.count("*").alias("times")))
-    n_rows, n_words = seen.agg(F.count("*"), F.count_distinct("word")).first()
-    if not n_rows:
+    n_pairs = seen.count()
+    if not n_pairs:
         return None
     vectors = seen.select("word").distinct().select("word", *[
         (F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "word"), F.lit(UNITS)) / (UNITS / 2) - 1).alias(a)
         for i, a in enumerate(axes)])
-    # Posts are laid out once.  Each round then moves only vectors to them, and sums per word back.
-    posts = seen.repartition(-(-n_rows // ROWS_PER_PARTITION), "post_id").sortWithinPartitions("post_id").persist()
-    post = Window.partitionBy("post_id")
-    times = F.sum("times")
+    # Posts are laid out once, in blocks with numbered words.  Each round then sends every block the vectors of its own
+    # words, once per word however often it occurs, and adds up one sum per word and block.
+    blocks = -(-n_pairs // PAIRS_PER_BLOCK)
+
+    def packed(pairs: pa.Table) -> pa.Table:
+        post, word = (pairs[name].combine_chunks().dictionary_encode(null_encoding="encode") for name in ("post_id", "word"))
+        numbers = [post.indices.to_numpy(), word.indices.to_numpy(), pairs["times"].to_numpy()]
+        return pa.table([pairs["block"][:1], *[pa.array([x.astype(np.int32).tobytes()]) for x in numbers],
+                         pa.ListArray.from_arrays([0, len(word.dictionary)], word.dictionary)], ["block", "post", "word", "times", "words"])
+
+    posts = _written(seen.withColumn("block", F.pmod(F.xxhash64("post_id"), F.lit(blocks))).groupBy("block").applyInArrow(
+        packed, "block long, post binary, word binary, times binary, words array<string>"))
+    vocabularies = posts.select(F.col("block").alias("block"), F.posexplode("words").alias("place", "word"))
+    posts = posts.drop("words").repartition(blocks, "block").persist()
+
+    def average(posts: pa.Table, near: pa.Table) -> pa.Table:
+        post, word, times = (np.frombuffer(posts[name][0].as_py(), np.int32) for name in ("post", "word", "times"))
+        near, times = near.sort_by("place"), times[:, None].astype(np.int64)
+        means = _group_sums(_units(_columns(near, axes)[word] * times).astype(np.int64), post) / UNITS / _group_sums(times, post)
+        sums = _group_sums(np.hstack([times, _units(means[post] * times).astype(np.int64)]), word)
+        return pa.table([near["word"], *map(pa.array, sums.T)], ["word", "n", *axes])
+
+    n = F.sum("n")
     for _ in range(rounds):
-        near = posts.join(F.broadcast(vectors) if n_words <= MAX_BROADCAST_ROWS else vectors, "word")
-        near = near.select("word", "times", *[(_total(F.col(a) * F.col("times"), post) / times.over(post)).alias(a) for a in axes])
-        vectors = near.groupBy("word").agg(
-            times.alias("n"), *[(_total(F.col(a) * F.col("times")) / (times + PRIOR_POSTS)).alias(a) for a in axes])
+        # A merge join, because the vectors would otherwise pass through the driver in every round.
+        near = vocabularies.join(vectors.hint("merge"), "word")
+        sums = posts.groupBy("block").cogroup(near.groupBy("block")).applyInArrow(average, "word string, n long, " + ", ".join(f"{a} long" for a in axes))
+        vectors = sums.groupBy("word").agg(n.alias("n"), *[(F.sum(a).cast("double") / F.lit(float(UNITS)) / (n + PRIOR_POSTS)).alias(a) for a in axes])
         vectors = _apart(_written(vectors), axes)
     posts.unpersist()
-    return vectors
+    return _written(vectors)
 
 
 def word_vectors(model: DataFrame | None, spark: SparkSession) -> DataFrame:
@@ -126,10 +181,13 @@ def embed(rows: DataFrame, model: DataFrame | None, words: str = "words",
     # A row travels once, with its first word; the other words carry only its key.
     each = rows.select(F.struct(*key).alias("_row"), F.struct(*rows.columns).alias("_own"), F.posexplode_outer(words).alias("_place", "word"))
     each = each.withColumn("_own", F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_own")))
+    axes = model.columns[1:]
+    vectors = model.select("word", *[F.round(F.col(a) * UNITS).cast("long").alias(a) for a in axes])
+    near = each.join(F.broadcast(vectors) if model.count() <= MAX_BROADCAST_ROWS else vectors, "word", "left")
     n = F.greatest(F.count("_place"), F.lit(1))
-    found = each.join(broadcast_if_small(model), "word", "left").groupBy("_row").agg(
+    found = near.groupBy("_row").agg(
         F.first("_own", ignorenulls=True).alias("_own"),
-        F.array(*[F.coalesce(_total(F.col(a)), F.lit(0.0)) / n for a in model.columns[1:]]).alias("_mean"))
+        F.array(*[F.coalesce(F.sum(a).cast("double") / F.lit(float(UNITS)), F.lit(0.0)) / n for a in axes]).alias("_mean"))
     return found.select("_own.*", array_to_vector("_mean").alias(out))
 
 
