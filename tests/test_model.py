@@ -50,7 +50,7 @@ def test_vectors_do_not_depend_on_the_order_of_posts(spark):
     assert a == b
 
 
-def test_many_blocks_change_nothing(spark, monkeypatch):
+def test_many_blocks_and_rare_words_change_nothing(spark, monkeypatch):
     rows = planted_rows(spark, 200)
     rows = rows.withColumn("words", F.concat("words", F.array(F.concat(F.lit("only"), "post_id")))).union(
         spark.createDataFrame([(900, [], 1), (901, ["moon1"], None)], rows.schema))
@@ -63,9 +63,13 @@ def test_many_blocks_change_nothing(spark, monkeypatch):
 
     once, features, _ = learned()
     monkeypatch.setattr(ML, "PAIRS_PER_BLOCK", 100)
-    again, others, _ = learned()
+    monkeypatch.setattr(ML, "MAX_BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(ML, "COMMON_WORDS", 50)
+    again, others, embedded = learned()
     assert len(once) == 24 + 200 and len(features) == 203
     assert again == once and others == features
+    # Only the vectors of common words are sent to every executor; the others meet their posts in a merge join.
+    assert "SortMergeJoin" in embedded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_split_is_layout_free_and_balanced(spark):

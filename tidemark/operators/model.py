@@ -23,7 +23,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import MAX_BROADCAST_ROWS
 from tidemark.session import new_workspace
 from tidemark.sources import fs
 
@@ -43,6 +42,10 @@ PRIOR_POSTS = 20
 
 #: Pairs of a post and one of its words that a task works on at a time.
 PAIRS_PER_BLOCK = 150_000
+#: Word vectors with more numbers in all than this are not sent to every executor, only those of common words.
+MAX_BROADCAST_NUMBERS = 1_000_000
+#: A word is common if it makes up more than one part in this many of all words, so there are fewer of them.
+COMMON_WORDS = 20_000
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -183,7 +186,16 @@ def embed(rows: DataFrame, model: DataFrame | None, words: str = "words",
     each = each.withColumn("_own", F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_own")))
     axes = model.columns[1:]
     vectors = model.select("word", *[F.round(F.col(a) * UNITS).cast("long").alias(a) for a in axes])
-    near = each.join(F.broadcast(vectors) if model.count() <= MAX_BROADCAST_ROWS else vectors, "word", "left")
+    if model.count() * len(axes) <= MAX_BROADCAST_NUMBERS:
+        near = each.join(F.broadcast(vectors), "word", "left")
+    else:
+        # Common words meet their vectors where they are; only the rare ones are shuffled.
+        uses = _written(each.where(F.col("word").isNotNull()).groupBy("word").count())
+        total = uses.agg(F.sum("count")).first()[0] or 0
+        common = uses.where(F.col("count") * COMMON_WORDS > total).join(vectors.hint("merge"), "word", "left")
+        near = each.join(F.broadcast(common), "word", "left")
+        rare = near.where(F.col("count").isNull()).select("word", "_row").join(vectors.hint("merge"), "word")
+        near = near.select("_row", "_own", "_place", *axes).unionByName(rare.select("_row", *axes), allowMissingColumns=True)
     n = F.greatest(F.count("_place"), F.lit(1))
     found = near.groupBy("_row").agg(
         F.first("_own", ignorenulls=True).alias("_own"),
